@@ -10,9 +10,24 @@ Run one from the command line with ``python -m bazaarflow JOB DATA_DIR``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
 
-from bazaarflow.operators import analytics, lookups, reports
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bazaarflow.operators import (
+    analytics,
+    catalog,
+    deletes,
+    integrity,
+    loading,
+    lookups,
+    orders,
+    reports,
+    reviews,
+    warehouse,
+)
+from bazaarflow.plans.storage import fresh_folder, publish, write_table
 from bazaarflow.sources.reader import read_tables
 
 
@@ -136,3 +151,355 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rfm_scores(_t(spark, data_dir))
+
+
+# -- integrity audits and deletes ---------------------------------------------
+
+
+def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.null_violations(_t(spark, data_dir))
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.primary_key_violations(_t(spark, data_dir))
+
+
+def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.unique_violations(_t(spark, data_dir))
+
+
+def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_violations(_t(spark, data_dir))
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.foreign_key_violations(_t(spark, data_dir))
+
+
+def type_bound_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.type_bound_violations(_t(spark, data_dir))
+
+
+def duplicate_emails_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.duplicate_emails_ignoring_case(_t(spark, data_dir))
+
+
+def audit_integrity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the combined integrity report as a table and return it."""
+    out_dir = out_dir or fresh_folder(spark, "audit_integrity")
+    write_table(integrity.audit_integrity(_t(spark, data_dir)), out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and shipments that block deleting the cancelled orders."""
+    t = _t(spark, data_dir)
+    return deletes.delete_blockers(t, "shop_orders", deletes.cancelled_orders(t))
+
+
+def delete_orders_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete unblocked cancelled orders and their lines; write both tables."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "delete_orders_cascade")
+    changed, summary = deletes.delete_cascade(t, "shop_orders", deletes.unblocked_cancelled_orders(t))
+    publish(spark, out_dir, {**changed, "deleted_orders": summary.select("order_id", "lines_deleted")})
+    return spark.read.parquet(f"{out_dir}/deleted_orders")
+
+
+def delete_carts_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete carts created before 2024 with their lines; write both tables."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "delete_carts_cascade")
+    changed, summary = deletes.delete_cascade(t, "carts", deletes.carts_created_before(t))
+    publish(spark, out_dir, {**changed, "deleted_carts": summary.select("cart_id", "user_id", "lines_deleted")})
+    return spark.read.parquet(f"{out_dir}/deleted_carts")
+
+
+def load_operational_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or fresh_folder(spark, "load_operational_tables")
+    return loading.load_operational_tables(spark, data_dir, out_dir)
+
+
+def write_clustered_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four indexed tables clustered by their lookup column."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "write_clustered_tables")
+    frames = []
+    for name, key in loading.CLUSTER_KEYS.items():
+        path = f"{out_dir}/{name}"
+        loading.write_clustered(t[name], path, key)
+        frames.append(
+            spark.read.parquet(path)
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("table_name"), F.lit(key).alias("cluster_key"), "row_count")
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def register_sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the SQL surface and query it by name: one row per report view
+    with its row count, plus the lookups applied to one shopper and product."""
+    t = _t(spark, data_dir)
+    catalog.register_sql_surface(spark, t)
+    catalog.register_sql_surface(spark, t)
+    return spark.sql(
+        """
+        SELECT 'v_sales_by_category' AS name, COUNT(*) AS row_count FROM v_sales_by_category
+        UNION ALL SELECT 'v_orders_by_seller_country', COUNT(*) FROM v_orders_by_seller_country
+        UNION ALL SELECT 'v_avg_rating_by_product', COUNT(*) FROM v_avg_rating_by_product
+        UNION ALL SELECT 'v_payment_type_distribution', COUNT(*) FROM v_payment_type_distribution
+        UNION ALL SELECT 'user_orders(1)', COUNT(*) FROM user_orders(1)
+        """
+    )
+
+
+# -- orders, stock and reviews ------------------------------------------------
+
+
+def stock_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return orders.stock_shortfalls(t, orders.pending_order_lines(t))
+
+
+def deduct_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write products with stock lowered by the lines of pending orders."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "deduct_stock")
+    new_products = orders.deduct_stock(t, orders.pending_order_lines(t))
+    write_table(new_products, f"{out_dir}/products")
+    return spark.read.parquet(f"{out_dir}/products").select("product_id", "stock_qty")
+
+
+def recompute_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "recompute_order_totals")
+    write_table(orders.recompute_order_totals(t), f"{out_dir}/shop_orders")
+    return spark.read.parquet(f"{out_dir}/shop_orders")
+
+
+INTAKE_CUTOFF = "2025-12-01 00:00:00"
+
+
+def split_lines_at(t, cutoff: str = INTAKE_CUTOFF):
+    """(stored lines, batch lines): the batch holds lines of orders dated on
+    or after ``cutoff``."""
+    late = t.shop_orders.filter(F.col("order_date") >= F.lit(cutoff).cast("timestamp_ntz")).select("order_id")
+    batch = t.order_lines.join(late, "order_id", "left_semi")
+    stored = t.order_lines.join(late, "order_id", "left_anti")
+    return stored, batch
+
+
+def ingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the lines of orders from December 2025 on as one arriving batch."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "ingest_order_lines")
+    stored, batch = split_lines_at(t)
+    base = t.replace(order_lines=stored)
+    result = orders.ingest_order_lines(base, batch)
+    tables = {"report": result.report}
+    if result.accepted:
+        tables.update(
+            order_lines=result.order_lines, products=result.products, shop_orders=result.shop_orders
+        )
+    publish(spark, out_dir, tables)
+    return spark.read.parquet(f"{out_dir}/report")
+
+
+def validate_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return orders.validate_order_requests(t, t.order_requests).select(
+        "request_id", "unit_price", "reject_reason"
+    )
+
+
+def place_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deductions: int = 2
+) -> DataFrame:
+    """Place every checkout request; publish the changed tables together."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "place_orders")
+    placed = orders.place_orders(t, t.order_requests, deductions)
+    publish(
+        spark,
+        out_dir,
+        {
+            "outcomes": placed.outcomes,
+            "shop_orders": placed.new_orders,
+            "order_lines": placed.new_lines,
+            "payments": placed.new_payments,
+            "shipments": placed.new_shipments,
+            "products": placed.products,
+        },
+    )
+    return spark.read.parquet(f"{out_dir}/outcomes")
+
+
+def unverified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.unverified_reviews(_t(spark, data_dir))
+
+
+def ingest_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Admit the review table as a submission batch; quarantine the rest."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "ingest_reviews")
+    outcomes, accepted, rejected = reviews.ingest_reviews(t, t.reviews, "quarantine")
+    publish(spark, out_dir, {"outcomes": outcomes, "reviews": accepted, "quarantine": rejected})
+    return spark.read.parquet(f"{out_dir}/outcomes")
+
+
+def refresh_product_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "refresh_product_ratings")
+    write_table(reviews.refresh_product_ratings(t), f"{out_dir}/products")
+    return spark.read.parquet(f"{out_dir}/products")
+
+
+# -- warehouse ----------------------------------------------------------------
+
+
+def _dimension(builder):
+    def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+        out_dir = out_dir or fresh_folder(spark, builder.__name__)
+        write_table(builder(_t(spark, data_dir)), out_dir)
+        return spark.read.parquet(out_dir)
+
+    job.__name__ = builder.__name__
+    job.__doc__ = f"Overwrite the {builder.__name__} table and return it."
+    return job
+
+
+dim_user = _dimension(warehouse.dim_user)
+dim_seller = _dimension(warehouse.dim_seller)
+dim_category = _dimension(warehouse.dim_category)
+dim_product = _dimension(warehouse.dim_product)
+dim_date = _dimension(warehouse.dim_date)
+
+
+def _lookup_and_fact(lookup_name: str):
+    def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+        out_dir = out_dir or fresh_folder(spark, lookup_name)
+        t = _t(spark, data_dir)
+        lookup = getattr(warehouse, lookup_name)(t)
+        if lookup_name == "dim_shipment_status":
+            tables = {lookup_name: lookup, "fact_shipment": warehouse.fact_shipment(t, lookup)}
+        else:
+            types = lookup if lookup_name == "dim_payment_type" else warehouse.dim_payment_type(t)
+            statuses = lookup if lookup_name == "dim_payment_status" else warehouse.dim_payment_status(t)
+            tables = {lookup_name: lookup, "fact_payment": warehouse.fact_payment(t, types, statuses)}
+        facts = [n for n in tables if n.startswith("fact_")]
+        for n in facts:
+            tables[n] = warehouse.for_writing(tables[n])
+        paths = publish(spark, out_dir, tables, {n: [warehouse.FACT_PARTITION] for n in facts})
+        return spark.read.parquet(paths[lookup_name])
+
+    job.__name__ = lookup_name
+    job.__doc__ = f"Rebuild {lookup_name} together with the facts that use its keys."
+    return job
+
+
+def load_warehouse_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Build and write all eleven tables together; facts partitioned by date."""
+    tables = warehouse.build_warehouse(_t(spark, data_dir))
+    for name in warehouse.FACTS:
+        tables[name] = warehouse.for_writing(tables[name])
+    return publish(
+        spark,
+        out_dir,
+        tables,
+        partition_by={name: [warehouse.FACT_PARTITION] for name in warehouse.FACTS},
+    )
+
+
+dim_payment_type = _lookup_and_fact("dim_payment_type")
+dim_payment_status = _lookup_and_fact("dim_payment_status")
+dim_shipment_status = _lookup_and_fact("dim_shipment_status")
+
+
+def fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or fresh_folder(spark, "fact_sales")
+    paths = load_warehouse_tables(spark, data_dir, out_dir)
+    return spark.read.parquet(paths["fact_sales"]).select(*warehouse.FACT_SALES_COLUMNS)
+
+
+def fact_payment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or fresh_folder(spark, "fact_payment")
+    paths = load_warehouse_tables(spark, data_dir, out_dir)
+    return spark.read.parquet(paths["fact_payment"]).select(
+        "payment_fact_id", "payment_id", "order_id", "payment_type_id", "payment_status_id", "date_id", "paid_amount"
+    )
+
+
+def fact_shipment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or fresh_folder(spark, "fact_shipment")
+    paths = load_warehouse_tables(spark, data_dir, out_dir)
+    return spark.read.parquet(paths["fact_shipment"]).select(
+        "shipment_fact_id", "shipment_id", "order_id", "shipment_status_id", "date_id", "delivery_days"
+    )
+
+
+def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the whole warehouse; one row per table with its row count."""
+    out_dir = out_dir or fresh_folder(spark, "load_warehouse")
+    paths = load_warehouse_tables(spark, data_dir, out_dir)
+    frames = [
+        spark.read.parquet(paths[name])
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name in warehouse.WAREHOUSE_TABLES
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def warehouse_integrity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the warehouse, then audit its keys and references."""
+    out_dir = out_dir or fresh_folder(spark, "warehouse_integrity")
+    paths = load_warehouse_tables(spark, data_dir, out_dir)
+    return warehouse.warehouse_integrity({n: spark.read.parquet(p) for n, p in paths.items()})
+
+
+def incremental_fact_sales(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = INTAKE_CUTOFF
+) -> DataFrame:
+    """Build the sales fact for orders before ``cutoff``, then append the
+    later orders' rows with keys continuing after the existing largest key.
+
+    A rerun finds the increment's orders already present and appends
+    nothing, so existing rows are never rewritten and keys stay stable.
+    """
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "incremental_fact_sales")
+    fact_path = f"{out_dir}/fact_sales"
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    early = t.replace(shop_orders=t.shop_orders.filter(F.col("order_date") < cut))
+    late_orders = t.shop_orders.filter(F.col("order_date") >= cut)
+    write_table(
+        warehouse.for_writing(warehouse.fact_sales(early)), fact_path, [warehouse.FACT_PARTITION]
+    )
+    added = append_fact_sales(spark, t.replace(shop_orders=late_orders), fact_path)
+    return added
+
+
+def append_fact_sales(spark: SparkSession, t, fact_path: str) -> DataFrame:
+    """Append sales fact rows for orders not yet in the fact at ``fact_path``.
+
+    Returns the fact rows of the given orders as stored after the append.
+    """
+    existing = spark.read.parquet(fact_path)
+    fresh_rows = warehouse.fact_sales_rows(t).join(existing.select("order_id").distinct(), "order_id", "left_anti")
+    top = existing.agg(F.max("sales_id")).first()[0] or 0
+    keyed = warehouse.fact_sales(t, first_id=top + 1, rows=fresh_rows)
+    warehouse.for_writing(keyed).write.mode("append").partitionBy(warehouse.FACT_PARTITION).parquet(
+        fact_path
+    )
+    ids = t.shop_orders.select("order_id")
+    return (
+        spark.read.parquet(fact_path)
+        .join(ids, "order_id", "left_semi")
+        .select(*warehouse.FACT_SALES_COLUMNS)
+    )

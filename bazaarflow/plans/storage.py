@@ -14,6 +14,7 @@ every generated value is derived from the inputs.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Mapping
 
@@ -27,8 +28,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     Uses the folder already set on the SparkContext, else the
-    ``spark.checkpoint.dir`` setting.  A job never invents one: a cluster
-    must name a folder that every executor can reach.
+    ``spark.checkpoint.dir`` setting.  On a cluster a job never invents one:
+    it must be a folder that every executor can reach.  Only a local-mode
+    session, whose executors all run on this machine, falls back to a new
+    temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -36,12 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all "
-            "executors for checkpoints and job output"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder shared by all "
+                "executors for checkpoints and job output"
+            )
+        configured = tempfile.mkdtemp(prefix="bazaarflow-checkpoints-")
     sc.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
