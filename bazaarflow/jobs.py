@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from bazaarflow.operators import (
     analytics,
+    approximate,
+    baskets,
+    models,
     catalog,
     deletes,
     integrity,
@@ -503,3 +506,54 @@ def append_fact_sales(spark: SparkSession, t, fact_path: str) -> DataFrame:
         .join(ids, "order_id", "left_semi")
         .select(*warehouse.FACT_SALES_COLUMNS)
     )
+
+
+# -- basket mining, sketches and models ---------------------------------------
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(_t(spark, data_dir).order_lines)
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.association_rules(_t(spark, data_dir).order_lines)
+
+
+def product_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_co_purchase_pairs(_t(spark, data_dir).order_lines)
+
+
+def product_copurchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_copurchase_components(_t(spark, data_dir).order_lines)
+
+
+def approx_distinct_buyers_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_buyers_by_product(_t(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(_t(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_products(_t(spark, data_dir))
+
+
+def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.stratified_review_sample(_t(spark, data_dir))
+
+
+def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.shopper_segments(_t(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_recommendations(_t(spark, data_dir))
+
+
+def review_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the rating model, save it, and score the held-out reviews."""
+    out_dir = out_dir or fresh_folder(spark, "review_rating_model")
+    scored = models.review_rating_model(_t(spark, data_dir), f"{out_dir}/model")
+    write_table(scored, f"{out_dir}/predictions")
+    return spark.read.parquet(f"{out_dir}/predictions")
