@@ -32,6 +32,8 @@ from bazaarflow.operators import (
 )
 from bazaarflow.plans.storage import fresh_folder, publish, write_table
 from bazaarflow.sources.reader import read_tables
+from bazaarflow.streaming import sources as stream_sources
+from bazaarflow.streaming import streams
 
 
 def _t(spark: SparkSession, data_dir: str):
@@ -557,3 +559,75 @@ def review_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None
     scored = models.review_rating_model(_t(spark, data_dir), f"{out_dir}/model")
     write_table(scored, f"{out_dir}/predictions")
     return spark.read.parquet(f"{out_dir}/predictions")
+
+
+# -- streams ------------------------------------------------------------------
+#
+# Each stream job runs its streaming query until the available input is
+# consumed (an availableNow trigger), then returns the sink's content.  The
+# same functions in bazaarflow.streaming.streams run continuously when
+# started with once=False.
+
+
+def _stream_dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
+    out_dir = out_dir or fresh_folder(spark, name)
+    return out_dir, f"{out_dir}/_checkpoint"
+
+
+def stream_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir, cp = _stream_dirs(spark, "stream_reviews", out_dir)
+    src = stream_sources.stream_table(spark, data_dir, "reviews")
+    streams.stream_reviews(src, _t(spark, data_dir), f"{out_dir}/reviews", cp).awaitTermination()
+    return spark.read.parquet(f"{out_dir}/reviews")
+
+
+def stream_dedup_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir, cp = _stream_dirs(spark, "stream_dedup_reviews", out_dir)
+    src = stream_sources.stream_table(spark, data_dir, "reviews")
+    streams.stream_dedup_reviews(src, f"{out_dir}/reviews", cp).awaitTermination()
+    return spark.read.parquet(f"{out_dir}/reviews")
+
+
+def stream_payment_type_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir, cp = _stream_dirs(spark, "stream_payment_type_counts", out_dir)
+    src = stream_sources.stream_table(spark, data_dir, "payments")
+    streams.stream_payment_type_counts(src, out_dir, cp).awaitTermination()
+    return streams.latest_counts(spark, out_dir)
+
+
+def stream_hourly_order_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir, cp = _stream_dirs(spark, "stream_hourly_order_revenue", out_dir)
+    src = stream_sources.stream_table(spark, data_dir, "shop_orders")
+    streams.stream_hourly_order_revenue(src, _t(spark, data_dir), out_dir, cp).awaitTermination()
+    return streams.latest_hours(spark, out_dir)
+
+
+def stream_product_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir, cp = _stream_dirs(spark, "stream_product_ratings", out_dir)
+    t = _t(spark, data_dir)
+    src = stream_sources.stream_table(spark, data_dir, "reviews")
+    streams.stream_product_ratings(src, t, out_dir, cp).awaitTermination()
+    return streams.latest_ratings(spark, t, out_dir)
+
+
+def stream_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines of orders from December 2025 on arrive as the stream; the
+    earlier lines are the stored table.  Returns one row per micro-batch."""
+    out_dir, cp = _stream_dirs(spark, "stream_order_lines", out_dir)
+    t = _t(spark, data_dir)
+    stored, _ = split_lines_at(t)
+    late = t.shop_orders.filter(F.col("order_date") >= F.lit(INTAKE_CUTOFF).cast("timestamp_ntz"))
+    src = stream_sources.stream_table(spark, data_dir, "order_lines").join(
+        late.select("order_id"), "order_id", "left_semi"
+    )
+    streams.stream_order_lines(src, t.replace(order_lines=stored), f"{out_dir}/state", cp).awaitTermination()
+    return spark.read.parquet(f"{out_dir}/state/_batches").select("batch_id", "lines", "accepted")
+
+
+def stream_order_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Place orders from the checkout request stream against remaining stock."""
+    out_dir, cp = _stream_dirs(spark, "stream_order_requests", out_dir)
+    t = _t(spark, data_dir)
+    src = stream_sources.stream_table(spark, data_dir, "order_requests")
+    streams.stream_order_requests(src, t, f"{out_dir}/state", cp).awaitTermination()
+    return spark.read.parquet(f"{out_dir}/state/outcomes").select("request_id", "accepted", "reject_reason", "order_id")
