@@ -27,6 +27,7 @@ from bazaarflow.operators.sales import (
     sales_rows,
 )
 from bazaarflow.plans.ranking import rank_within_all
+from bazaarflow.plans.storage import cut_lineage
 from bazaarflow.sources.reader import Tables
 
 # Reference date for recency: the day after the last day of order data.
@@ -561,12 +562,19 @@ def rfm_scores(t: Tables, as_of: str = RECENCY_AS_OF) -> DataFrame:
 
     score = 1 + floor(5 (r - 1) / n), where r is 1 + the number of shoppers
     strictly worse.  Ranks come from a histogram of distinct values with a
-    chunked running count, not from one window over every shopper.
+    chunked running count, not from one window over every shopper.  The
+    per-shopper values are materialised once, so the three ranks read them
+    instead of recomputing the purchase aggregate each time.
     """
-    rfm = shopper_rfm(t, as_of)
-    scored = rank_within_all(rfm, "recency_days", descending=True, out_col="_r")
-    scored = rank_within_all(scored, "frequency", descending=False, out_col="_f")
-    scored = rank_within_all(scored, "monetary", descending=False, out_col="_m")
+    rfm = cut_lineage(shopper_rfm(t, as_of))
+    scored = rank_within_all(
+        rfm,
+        {
+            "_r": ("recency_days", True),
+            "_f": ("frequency", False),
+            "_m": ("monetary", False),
+        },
+    )
 
     def score(r: str) -> F.Column:
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(r) - 1) / F.col("_n"))).cast("int")
