@@ -68,12 +68,18 @@ FACT_PARTITION = "date_month"
 
 
 def for_writing(fact: DataFrame) -> DataFrame:
-    """A fact laid out for its date-partitioned write."""
+    """A fact laid out for its date-partitioned write.
+
+    Range bounds include the fact's own key (its first column) after the
+    date, so the rows of one very busy day, or the undated rows of unpaid
+    payments, are split over several write tasks instead of landing in one.
+    """
     month = F.floor(F.col("date_id") / 100).cast("int")
+    key = fact.columns[0]
     return (
         fact.withColumn(FACT_PARTITION, month)
-        .repartitionByRange(FACT_PARTITION, "date_id")
-        .sortWithinPartitions("date_id")
+        .repartitionByRange(FACT_PARTITION, "date_id", key)
+        .sortWithinPartitions("date_id", key)
     )
 
 
@@ -320,3 +326,83 @@ def warehouse_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# SQL statements of the facts and of the audit over the operational tables,
+# used to cross-check the DataFrame plans.  Sales fact keys are not stated:
+# rows tied on (order_id, product_id) may differ and take their keys in any
+# order, so the sales rows are given without their key.
+
+FACT_SALES_ROWS_SQL = """
+SELECT l.order_id, l.product_id, o.user_id, p.seller_id, p.category_id,
+       CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS date_id,
+       l.quantity, l.unit_price, CAST(l.quantity * l.unit_price AS DECIMAL(21,2)) AS total_amount
+FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
+JOIN products p ON l.product_id = p.product_id
+"""
+
+FACT_PAYMENT_SQL = f"""
+WITH lt AS (SELECT order_id, SUM(unit_price * quantity) AS lines_total FROM order_lines GROUP BY order_id),
+o AS (SELECT s.order_id, COALESCE(CAST(lt.lines_total AS DECIMAL(12,2)), s.total_amount) AS order_total
+      FROM shop_orders s LEFT JOIN lt ON s.order_id = lt.order_id),
+pt AS ({DIM_PAYMENT_TYPE_SQL}),
+ps AS ({DIM_PAYMENT_STATUS_SQL})
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY p.payment_id) AS BIGINT) AS payment_fact_id,
+       p.payment_id, p.order_id, pt.payment_type_id, ps.payment_status_id,
+       CASE WHEN p.paid_at IS NOT NULL THEN CAST(strftime(p.paid_at, '%Y%m%d') AS INTEGER) END AS date_id,
+       CASE WHEN p.paid_at IS NOT NULL THEN CAST(o.order_total AS DECIMAL(12,2)) END AS paid_amount
+FROM payments p
+LEFT JOIN o ON p.order_id = o.order_id
+LEFT JOIN pt ON p.payment_type = pt.payment_type_name
+LEFT JOIN ps ON p.payment_status = ps.payment_status_name
+"""
+
+FACT_SHIPMENT_SQL = f"""
+WITH st AS ({DIM_SHIPMENT_STATUS_SQL})
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY s.shipment_id) AS BIGINT) AS shipment_fact_id,
+       s.shipment_id, s.order_id, st.shipment_status_id,
+       CASE WHEN s.shipped_at IS NOT NULL THEN CAST(strftime(s.shipped_at, '%Y%m%d') AS INTEGER) END AS date_id,
+       CASE WHEN s.shipped_at IS NOT NULL
+            THEN CAST(CAST(s.shipped_at AS DATE) - CAST(o.order_date AS DATE) AS INTEGER) END AS delivery_days
+FROM shipments s
+LEFT JOIN shop_orders o ON s.order_id = o.order_id
+LEFT JOIN st ON s.shipment_status = st.shipment_status_name
+"""
+
+
+def _integrity_sql() -> str:
+    tables = {
+        "dim_user": "SELECT user_id FROM shoppers",
+        "dim_seller": "SELECT seller_id FROM sellers",
+        "dim_category": "SELECT category_id FROM categories",
+        "dim_product": "SELECT product_id, category_id, seller_id FROM products",
+        "dim_date": DIM_DATE_SQL,
+        "dim_payment_type": DIM_PAYMENT_TYPE_SQL,
+        "dim_payment_status": DIM_PAYMENT_STATUS_SQL,
+        "dim_shipment_status": DIM_SHIPMENT_STATUS_SQL,
+        "fact_sales": "SELECT CAST(ROW_NUMBER() OVER (ORDER BY order_id, product_id) AS BIGINT) AS sales_id, * "
+        f"FROM ({FACT_SALES_ROWS_SQL})",
+        "fact_payment": FACT_PAYMENT_SQL,
+        "fact_shipment": FACT_SHIPMENT_SQL,
+    }
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in tables.items())
+    parts = [
+        f"SELECT '{name}' AS table_name, 'primary_key' AS rule, CAST({key} AS VARCHAR) AS row_key "
+        f"FROM {name} WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1"
+        for name, key in KEYS.items()
+    ]
+    for name, column, dim in REFERENCES:
+        row_key = (
+            "CAST(r.order_id AS VARCHAR) || ',' || CAST(r.product_id AS VARCHAR)"
+            if name == "fact_sales"
+            else f"CAST(r.{KEYS[name]} AS VARCHAR)"
+        )
+        parts.append(
+            f"SELECT '{name}', 'foreign_key:{column}', {row_key} FROM {name} r "
+            f"WHERE r.{column} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {dim} d WHERE d.{KEYS[dim]} = r.{column})"
+        )
+    return f"WITH {ctes}\n" + "\nUNION ALL\n".join(parts)
+
+
+WAREHOUSE_INTEGRITY_SQL = _integrity_sql()
