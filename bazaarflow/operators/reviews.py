@@ -106,3 +106,16 @@ FROM products p
 LEFT JOIN (SELECT product_id, SUM(rating) AS s, COUNT(*) AS n FROM reviews GROUP BY product_id) r
   ON p.product_id = r.product_id
 """
+
+
+INGEST_REVIEWS_SQL = """
+SELECT r.review_id,
+       COALESCE(r.rating BETWEEN 1 AND 5
+                AND EXISTS (SELECT 1 FROM shoppers s WHERE s.user_id = r.user_id)
+                AND EXISTS (SELECT 1 FROM products p WHERE p.product_id = r.product_id)
+                AND EXISTS (SELECT 1 FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
+                            WHERE o.order_status IN ('Completed','Delivered','Shipped')
+                              AND o.user_id = r.user_id AND l.product_id = r.product_id),
+                FALSE) AS accepted
+FROM (SELECT DISTINCT ON (review_id) * FROM reviews) r
+"""
