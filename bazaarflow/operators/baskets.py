@@ -72,13 +72,15 @@ def product_co_purchase_pairs(order_lines: DataFrame, min_orders: int = 5) -> Da
     )
 
 
-def product_copurchase_components(order_lines: DataFrame, max_rounds: int = 100) -> DataFrame:
+def product_copurchase_components(order_lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Each product with the smallest product id of its bought-together component.
 
     Every basket links its products to the basket's smallest product (a star,
     not all pairs), which keeps the same components.  Labels start as the
     product's own id and repeatedly take the smallest label among
-    neighbours until no label changes.
+    neighbours until no label changes, which takes at most the graph's
+    diameter plus one rounds.  ``max_rounds`` only guards a caller's budget:
+    running out of it raises rather than returning unfinished components.
     """
     members = order_lines.select("order_id", "product_id").filter(F.col("product_id").isNotNull()).distinct()
     hubs = members.groupBy("order_id").agg(F.min("product_id").alias("hub"))
@@ -92,7 +94,11 @@ def product_copurchase_components(order_lines: DataFrame, max_rounds: int = 100)
     labels = cut_lineage(
         members.select("product_id").distinct().withColumn("component_id", F.col("product_id"))
     )
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        rounds += 1
         offered = (
             edges.join(labels.withColumnRenamed("product_id", "b"), "b")
             .groupBy("a")
