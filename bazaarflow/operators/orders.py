@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.operators.sales import order_line_totals
-from bazaarflow.plans.identity import assign_dense_ids, running_sum_by_group
+from bazaarflow.plans.identity import assign_dense_ids, chunk_by_range, running_sum_in_chunks
 from bazaarflow.plans.storage import cut_lineage
 from bazaarflow.sources.reader import Tables
 
@@ -219,12 +219,14 @@ def admit_against_stock(candidates: DataFrame, stock: DataFrame) -> tuple[DataFr
     undecided = candidates.select("request_id", "product_id", "requested_at", "need")
     remaining = stock.select("product_id", "remaining")
     while True:
-        staged = cut_lineage(undecided.join(remaining, "product_id"))
+        # One materialised, range-chunked copy per round serves the outright
+        # rejections, the emptiness test and the running sum.
+        staged = cut_lineage(chunk_by_range(undecided.join(remaining, "product_id"), ["product_id"], _ORDER))
         rejected_parts.append(staged.filter(F.col("need") > F.col("remaining")).select("request_id"))
         fits = staged.filter(F.col("need") <= F.col("remaining"))
         if fits.isEmpty():
             break
-        summed = running_sum_by_group(fits, ["product_id"], _ORDER, "need", "_cum")
+        summed = running_sum_in_chunks(fits, ["product_id"], _ORDER, "need", "_cum")
         accepted_parts.append(summed.filter(F.col("_cum") <= F.col("remaining")).select("request_id"))
         over = summed.filter(F.col("_cum") > F.col("remaining"))
         first = over.groupBy("product_id").agg(

@@ -59,26 +59,30 @@ def assign_dense_ids(
     )
 
 
-def running_sum_by_group(
+def chunk_by_range(
     df: DataFrame,
     group_by: list[str],
     order_by: list[str],
-    value: str,
-    out_col: str,
     num_chunks: int | None = None,
 ) -> DataFrame:
-    """Add ``out_col`` = running sum of ``value`` within each group, in order.
+    """Range-partition ``df`` on (group_by, order_by) and tag each row with
+    its chunk.  Range bounds are sampled, so materialise the result (see
+    :func:`cut_lineage`) before reading it more than once."""
+    n = _num_chunks(df, num_chunks)
+    return df.repartitionByRange(n, *group_by, *order_by).withColumn(_CHUNK, F.spark_partition_id())
 
-    The running sum includes the current row.  Groups may be arbitrarily
-    large: each is cut into ordered chunks by range partitioning, chunks are
-    summed in parallel, and each chunk adds the total of the chunks before it.
+
+def running_sum_in_chunks(
+    staged: DataFrame,
+    group_by: list[str],
+    order_by: list[str],
+    value: str,
+    out_col: str,
+) -> DataFrame:
+    """Running sum of ``value`` per group over rows tagged by
+    :func:`chunk_by_range` and materialised.  Rows may have been filtered out
+    since: chunks stay ordered, so sums of the remaining rows are still right.
     """
-    n = _num_chunks(df, num_chunks)
-    staged = cut_lineage(
-        df.repartitionByRange(n, *group_by, *order_by).withColumn(
-            _CHUNK, F.spark_partition_id()
-        )
-    )
     within = (
         Window.partitionBy(*group_by, _CHUNK)
         .orderBy(*order_by)
@@ -101,3 +105,21 @@ def running_sum_by_group(
         .withColumn(out_col, F.col("_local") + F.col("_offset"))
         .drop(_CHUNK, "_local", "_offset")
     )
+
+
+def running_sum_by_group(
+    df: DataFrame,
+    group_by: list[str],
+    order_by: list[str],
+    value: str,
+    out_col: str,
+    num_chunks: int | None = None,
+) -> DataFrame:
+    """Add ``out_col`` = running sum of ``value`` within each group, in order.
+
+    The running sum includes the current row.  Groups may be arbitrarily
+    large: each is cut into ordered chunks by range partitioning, chunks are
+    summed in parallel, and each chunk adds the total of the chunks before it.
+    """
+    staged = cut_lineage(chunk_by_range(df, group_by, order_by, num_chunks))
+    return running_sum_in_chunks(staged, group_by, order_by, value, out_col)
