@@ -161,11 +161,12 @@ def duplicate_emails_ignoring_case(t: Tables) -> DataFrame:
     )
 
 
-def row_violation_flags(t: Tables, name: str) -> DataFrame:
+def row_violation_flags(t: Tables, name: str, keep: list[str] | None = None) -> DataFrame:
     """The table's rows, each with ``_rules``: the rules it breaks.
 
     Combines row-level rules, references, repeated keys and repeated unique
     values; used by the loader, which rejects a table holding any such row.
+    Columns named in ``keep`` are carried through beside the declared ones.
     """
     spec = SPECS[name]
     df = t[name]
@@ -188,7 +189,7 @@ def row_violation_flags(t: Tables, name: str) -> DataFrame:
         repeats = repeated_values(t[name], columns).select(*columns, F.lit(True).alias(flag))
         df = df.join(repeats, columns, "left")
         rule_cols.append(F.when(F.col(flag).isNotNull(), F.lit(rule)))
-    return df.select(*spec.column_names, F.array_compact(F.array(*rule_cols)).alias("_rules"))
+    return df.select(*spec.column_names, *(keep or []), F.array_compact(F.array(*rule_cols)).alias("_rules"))
 
 
 def _sql_key(spec: TableSpec) -> str:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaarflow.operators.integrity import row_violation_flags
+from bazaarflow.plans.identity import assign_dense_ids
 from bazaarflow.plans.storage import write_table
 from bazaarflow.sources.reader import Tables, table_path
-from bazaarflow.sources.schemas import OPERATIONAL, TableSpec
+from bazaarflow.sources.schemas import OPERATIONAL, SPECS, TableSpec
 
 
 def conform_table(df: DataFrame, spec: TableSpec, now: datetime.datetime) -> DataFrame:
@@ -53,6 +54,63 @@ def read_raw(spark: SparkSession, data_dir: str, spec: TableSpec, now: datetime.
     return conform_table(spark.read.schema(declared).parquet(path), spec, now)
 
 
+class BatchRejected(Exception):
+    """Raised when an insert batch holds a row that breaks a declared rule."""
+
+
+def append_rows(
+    t: Tables,
+    table: str,
+    rows: DataFrame,
+    now: datetime.datetime,
+    order_by: list[str] | None = None,
+    on_invalid: str = "raise",
+) -> tuple[Tables, DataFrame]:
+    """Insert ``rows`` into ``table`` as one batch.
+
+    Rows are conformed to the declared schema with defaults for omitted
+    columns.  A table with a generated key numbers rows that lack one after
+    the largest stored key, in ``order_by`` order (default: the batch's own
+    columns).  Every declared rule is then applied to the new rows: row
+    rules, references to parents, and repeats of keys or unique values among
+    the new rows and against stored ones.  Any violating row rejects the
+    whole batch: ``on_invalid='raise'`` raises :class:`BatchRejected`, and
+    ``'return'`` gives back the unchanged bundle.  Returns the bundle with
+    the table appended (or unchanged) and the violating rows with their
+    ``_rules``.
+
+    Only stored rows that share a key or unique value with the batch take
+    part in the repeat checks, so a small batch does not re-audit the table.
+    """
+    spec = SPECS[table]
+    given = set(rows.columns)
+    batch = conform_table(rows, spec, now)
+    if spec.generated_key and len(spec.key) == 1 and spec.key[0] not in given:
+        key = spec.key[0]
+        top = t[table].agg(F.max(key)).first()[0] or 0
+        batch = assign_dense_ids(
+            batch.drop(key), order_by or [c for c in spec.column_names if c in given], key, start=top + 1
+        ).select(*spec.column_names)
+    stored = t[table].select(*spec.column_names)
+    groups = [list(spec.key)] + [[c] for c in spec.unique]
+    touched = stored
+    matched = F.lit(False)
+    for i, columns in enumerate(groups):
+        flag = f"_shares_{i}"
+        values = batch.select(*columns).dropna().distinct().withColumn(flag, F.lit(True))
+        touched = touched.join(values, columns, "left")
+        matched = matched | F.col(flag).isNotNull()
+    touched = touched.filter(matched).select(*spec.column_names)
+    checked = touched.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
+    flags = row_violation_flags(t.replace(**{table: checked}), table, keep=["_new"])
+    bad = flags.filter(F.col("_new") & (F.size("_rules") > 0)).drop("_new")
+    if not bad.isEmpty():
+        if on_invalid == "raise":
+            raise BatchRejected(f"the batch for {table} breaks a declared rule")
+        return t, bad
+    return t.replace(**{table: stored.unionByName(batch)}), bad
+
+
 LOAD_SUMMARY_SCHEMA = "table_name string, input_rows bigint, violating_rows bigint, loaded boolean"
 
 

@@ -139,3 +139,60 @@ def test_sql_surface_is_repeatable_and_agrees_with_the_jobs(spark, sf_dir):
     assert_same_rows(rows_of_spark(names_sql), rows_of_spark(lookups.user_full_name(t, t.shoppers.select("user_id"))))
     history = spark.sql("SELECT * FROM user_orders(1)")
     assert_same_rows(rows_of_spark(history), rows_of_spark(reports.user_order_history(t, 1)))
+
+
+def _orders_without_payment(t, n):
+    free = t.shop_orders.join(t.payments.select("order_id"), "order_id", "left_anti")
+    return [r["order_id"] for r in free.orderBy("order_id").limit(n).collect()]
+
+
+def test_append_numbers_new_rows_and_fills_defaults(spark, sf_dir):
+    import datetime
+
+    t = read_tables(spark, sf_dir)
+    a, b = _orders_without_payment(t, 2)
+    # Two made-up payments; the status column is omitted, so it takes its default.
+    rows = spark.createDataFrame([(b, "PayPal"), (a, "Card")], "order_id long, payment_type string")
+    now = datetime.datetime(2026, 1, 1, 12, 0)
+    grown, bad = loading.append_rows(t, "payments", rows, now, order_by=["order_id"])
+    assert bad.count() == 0
+    top = t.payments.agg(F.max("payment_id")).first()[0]
+    new = grown.payments.filter(F.col("payment_id") > top).orderBy("payment_id").collect()
+    assert [(r["payment_id"], r["order_id"]) for r in new] == [(top + 1, a), (top + 2, b)]
+    assert all(r["payment_status"] == "Pending" and r["paid_at"] is None for r in new)
+    assert grown.payments.count() == t.payments.count() + 2
+
+
+def test_append_rejects_whole_batch_on_any_violation(spark, sf_dir):
+    import datetime
+
+    t = read_tables(spark, sf_dir)
+    (free,) = _orders_without_payment(t, 1)
+    taken = t.payments.orderBy("payment_id").first()["order_id"]
+    # Made-up rows: one valid payment, one for an order that already has one,
+    # and one for an order that does not exist.
+    rows = spark.createDataFrame(
+        [(free, "Card"), (taken, "Card"), (-5, "Card")], "order_id long, payment_type string"
+    )
+    now = datetime.datetime(2026, 1, 1)
+    with pytest.raises(loading.BatchRejected):
+        loading.append_rows(t, "payments", rows, now, order_by=["order_id"])
+    same, bad = loading.append_rows(t, "payments", rows, now, order_by=["order_id"], on_invalid="return")
+    assert same is t
+    rules = {r["order_id"]: set(r["_rules"]) for r in bad.collect()}
+    assert rules == {taken: {"unique:order_id"}, -5: {"foreign_key:order_id"}}
+
+
+def test_append_checks_given_keys_against_stored_rows(spark, sf_dir):
+    import datetime
+
+    t = read_tables(spark, sf_dir)
+    stored = t.reviews.filter(F.col("rating").between(1, 5)).orderBy("review_id").limit(1)
+    top = t.reviews.agg(F.max("review_id")).first()[0]
+    # Made-up reviews: a copy of a stored review (same id) and a fresh one rating 0.
+    rows = stored.unionByName(stored.withColumn("review_id", F.lit(top + 1)).withColumn("rating", F.lit(0)))
+    _, bad = loading.append_rows(t, "reviews", rows, datetime.datetime(2026, 1, 1), on_invalid="return")
+    rules = {r["review_id"]: set(r["_rules"]) for r in bad.collect()}
+    first_id = stored.first()["review_id"]
+    assert "primary_key" in rules[first_id]
+    assert "check:rating" in rules[top + 1]
