@@ -158,6 +158,14 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rfm_scores(_t(spark, data_dir))
 
 
+def seller_dispatch_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.seller_dispatch_sla(_t(spark, data_dir))
+
+
+def cart_conversion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cart_conversion_by_category(_t(spark, data_dir))
+
+
 # -- integrity audits and deletes ---------------------------------------------
 
 

@@ -604,3 +604,119 @@ SELECT user_id, recency_days, frequency, monetary,
        CAST(1 + floor(5 * (mr - 1) / n) AS INTEGER) AS m_score
 FROM r
 """
+
+
+# Days from order to dispatch that still count as prompt.
+PROMPT_DISPATCH_DAYS = 3
+
+
+def seller_dispatch_sla(t: Tables, prompt_days: int = PROMPT_DISPATCH_DAYS) -> DataFrame:
+    """Per seller: dispatched shipments of orders holding the seller's
+    products, and how many left within ``prompt_days`` days of the order.
+
+    A shipment counts once for every seller with a product on its order.
+    Days run between calendar dates; a shipment dated before its order is
+    not prompt.  Distinct (order, seller) pairs are formed first, so a
+    seller's share of lines never reaches one task whole.
+    """
+    order_sellers = (
+        t.order_lines.select("order_id", "product_id")
+        .join(t.products.select("product_id", "seller_id"), "product_id")
+        .filter(F.col("seller_id").isNotNull())
+        .select("order_id", "seller_id")
+        .distinct()
+    )
+    dispatched = (
+        t.shipments.filter(F.col("shipped_at").isNotNull())
+        .select("order_id", "shipped_at")
+        .join(t.shop_orders.select("order_id", "order_date"), "order_id")
+        .withColumn("_days", days_between_dates(F.col("order_date"), F.col("shipped_at")))
+    )
+    prompt = F.col("_days").between(0, prompt_days)
+    return (
+        dispatched.join(order_sellers, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("dispatched_shipments"),
+            F.count(F.when(prompt, 1)).alias("prompt_shipments"),
+        )
+        .withColumn(
+            "prompt_share", (F.col("prompt_shipments") / F.col("dispatched_shipments")).cast("double")
+        )
+    )
+
+
+SELLER_DISPATCH_SLA_SQL = """
+WITH os AS (
+  SELECT DISTINCT l.order_id, p.seller_id FROM order_lines l JOIN products p ON l.product_id = p.product_id
+  WHERE p.seller_id IS NOT NULL),
+d AS (
+  SELECT s.order_id, CAST(s.shipped_at AS DATE) - CAST(o.order_date AS DATE) AS days
+  FROM shipments s JOIN shop_orders o ON s.order_id = o.order_id WHERE s.shipped_at IS NOT NULL)
+SELECT os.seller_id, COUNT(*) AS dispatched_shipments,
+       COUNT(CASE WHEN d.days BETWEEN 0 AND 3 THEN 1 END) AS prompt_shipments,
+       CAST(COUNT(CASE WHEN d.days BETWEEN 0 AND 3 THEN 1 END) AS DOUBLE) / COUNT(*) AS prompt_share
+FROM d JOIN os ON d.order_id = os.order_id
+GROUP BY os.seller_id
+"""
+
+
+def cart_conversion_by_category(t: Tables) -> DataFrame:
+    """Per category: cart lines, and those whose product the cart's owner
+    bought on a purchase order dated after the cart was created.
+
+    Each (shopper, product) first gets its latest purchase time, a partial
+    aggregation; a cart line then needs one equi-join lookup, never a pair
+    of every cart line with every order of the shopper.
+    """
+    last_bought = (
+        t.order_lines.select("order_id", "product_id")
+        .join(purchase_orders(t).select("order_id", "user_id", "order_date"), "order_id")
+        .groupBy("user_id", "product_id")
+        .agg(F.max("order_date").alias("_last_bought"))
+    )
+    lines = (
+        t.cart_lines.select("cart_id", "product_id")
+        .join(t.carts.select("cart_id", "user_id", "created_date"), "cart_id")
+        .join(t.products.select("product_id", "category_id"), "product_id")
+        .filter(F.col("category_id").isNotNull())
+    )
+    converted = F.col("_last_bought") > F.col("created_date")
+    counts = (
+        lines.join(last_bought, ["user_id", "product_id"], "left")
+        .groupBy("category_id")
+        .agg(
+            F.count(F.lit(1)).alias("cart_lines"),
+            F.count(F.when(converted, 1)).alias("converted_lines"),
+        )
+    )
+    names = t.categories.select("category_id", F.col("name").alias("category_name"))
+    return counts.join(names, "category_id", "left").select(
+        "category_id",
+        "category_name",
+        "cart_lines",
+        "converted_lines",
+        (F.col("converted_lines") / F.col("cart_lines")).cast("double").alias("conversion_rate"),
+    )
+
+
+CART_CONVERSION_BY_CATEGORY_SQL = """
+WITH lb AS (
+  SELECT o.user_id, l.product_id, MAX(o.order_date) AS last_bought
+  FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
+  WHERE o.order_status IN ('Completed','Shipped','Delivered')
+  GROUP BY o.user_id, l.product_id),
+cl AS (
+  SELECT c.user_id, c.created_date, p.category_id, cl.product_id
+  FROM cart_lines cl JOIN carts c ON cl.cart_id = c.cart_id
+  JOIN products p ON cl.product_id = p.product_id
+  WHERE p.category_id IS NOT NULL),
+n AS (
+  SELECT cl.category_id, COUNT(*) AS cart_lines,
+         COUNT(CASE WHEN lb.last_bought > cl.created_date THEN 1 END) AS converted_lines
+  FROM cl LEFT JOIN lb ON cl.user_id = lb.user_id AND cl.product_id = lb.product_id
+  GROUP BY cl.category_id)
+SELECT n.category_id, k.name AS category_name, n.cart_lines, n.converted_lines,
+       CAST(n.converted_lines AS DOUBLE) / n.cart_lines AS conversion_rate
+FROM n LEFT JOIN categories k ON n.category_id = k.category_id
+"""

@@ -35,6 +35,8 @@ CASES = [
     (jobs.shopper_lifetime_value, analytics.SHOPPER_LIFETIME_VALUE_SQL),
     (jobs.cohort_retention, analytics.COHORT_RETENTION_SQL),
     (jobs.rfm_scores, analytics.RFM_SCORES_SQL),
+    (jobs.seller_dispatch_sla, analytics.SELLER_DISPATCH_SLA_SQL),
+    (jobs.cart_conversion_by_category, analytics.CART_CONVERSION_BY_CATEGORY_SQL),
 ]
 
 
