@@ -166,6 +166,10 @@ def cart_conversion_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.cart_conversion_by_category(_t(spark, data_dir))
 
 
+def review_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.review_rating_drift(_t(spark, data_dir))
+
+
 # -- integrity audits and deletes ---------------------------------------------
 
 

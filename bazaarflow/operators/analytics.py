@@ -720,3 +720,62 @@ SELECT n.category_id, k.name AS category_name, n.cart_lines, n.converted_lines,
        CAST(n.converted_lines AS DOUBLE) / n.cart_lines AS conversion_rate
 FROM n LEFT JOIN categories k ON n.category_id = k.category_id
 """
+
+
+def review_rating_drift(t: Tables) -> DataFrame:
+    """Per product and calendar month of review: that month's mean rating
+    against the mean of all the product's earlier reviews.
+
+    Copies of a review (same review_id) count once.  Reviews are first
+    summed per product and month (partial aggregation), and the running
+    totals of earlier months are a window over those monthly rows, so a
+    product's window holds one row per month however many reviews it has.
+    ``earlier_mean`` and ``drift`` are NULL in a product's first month.
+    """
+    monthly = (
+        t.reviews.dropDuplicates(["review_id"])
+        .filter(F.col("rating").isNotNull())
+        .groupBy("product_id", month_start(F.col("created_at")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("month_reviews"),
+            F.sum("rating").cast("long").alias("_sum"),
+        )
+    )
+    earlier = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    with_before = monthly.withColumn(
+        "earlier_reviews", F.coalesce(F.sum("month_reviews").over(earlier), F.lit(0))
+    ).withColumn("_earlier_sum", F.sum("_sum").over(earlier))
+    month_mean = (F.col("_sum") / F.col("month_reviews")).cast("double")
+    earlier_mean = F.when(
+        F.col("earlier_reviews") > 0, (F.col("_earlier_sum") / F.col("earlier_reviews")).cast("double")
+    )
+    return with_before.select(
+        "product_id",
+        "month",
+        "month_reviews",
+        month_mean.alias("month_mean"),
+        F.col("earlier_reviews").cast("long").alias("earlier_reviews"),
+        earlier_mean.alias("earlier_mean"),
+        (month_mean - earlier_mean).alias("drift"),
+    )
+
+
+REVIEW_RATING_DRIFT_SQL = """
+WITH r AS (SELECT DISTINCT ON (review_id) * FROM reviews),
+m AS (
+  SELECT product_id, CAST(date_trunc('month', created_at) AS DATE) AS month,
+         COUNT(*) AS month_reviews, SUM(rating) AS s
+  FROM r WHERE rating IS NOT NULL GROUP BY 1, 2),
+w AS (
+  SELECT *, COALESCE(SUM(month_reviews) OVER (PARTITION BY product_id ORDER BY month
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier_reviews,
+         SUM(s) OVER (PARTITION BY product_id ORDER BY month
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS es
+  FROM m)
+SELECT product_id, month, month_reviews, CAST(s AS DOUBLE) / month_reviews AS month_mean,
+       CAST(earlier_reviews AS BIGINT) AS earlier_reviews,
+       CASE WHEN earlier_reviews > 0 THEN CAST(es AS DOUBLE) / earlier_reviews END AS earlier_mean,
+       CAST(s AS DOUBLE) / month_reviews
+         - CASE WHEN earlier_reviews > 0 THEN CAST(es AS DOUBLE) / earlier_reviews END AS drift
+FROM w
+"""

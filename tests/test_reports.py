@@ -37,6 +37,7 @@ CASES = [
     (jobs.rfm_scores, analytics.RFM_SCORES_SQL),
     (jobs.seller_dispatch_sla, analytics.SELLER_DISPATCH_SLA_SQL),
     (jobs.cart_conversion_by_category, analytics.CART_CONVERSION_BY_CATEGORY_SQL),
+    (jobs.review_rating_drift, analytics.REVIEW_RATING_DRIFT_SQL),
 ]
 
 
