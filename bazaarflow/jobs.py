@@ -170,6 +170,10 @@ def review_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.review_rating_drift(_t(spark, data_dir))
 
 
+def repeat_purchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.repeat_purchase_gap(_t(spark, data_dir))
+
+
 # -- integrity audits and deletes ---------------------------------------------
 
 

@@ -26,6 +26,7 @@ from bazaarflow.operators.sales import (
     purchases,
     sales_rows,
 )
+from bazaarflow.plans.identity import previous_in_group
 from bazaarflow.plans.ranking import rank_within_all
 from bazaarflow.plans.storage import cut_lineage
 from bazaarflow.sources.reader import Tables
@@ -779,3 +780,66 @@ SELECT product_id, month, month_reviews, CAST(s AS DOUBLE) / month_reviews AS mo
          - CASE WHEN earlier_reviews > 0 THEN CAST(es AS DOUBLE) / earlier_reviews END AS drift
 FROM w
 """
+
+
+def _nearest_rank(share: float) -> F.Column:
+    """Smallest gap whose cumulative count reaches ceil(share x total)."""
+    return F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(share)), F.col("gap_days")))
+
+
+def repeat_purchase_gap(t: Tables) -> DataFrame:
+    """Per month of first purchase: days between a shopper's consecutive
+    purchase orders, with the exact median and 90th percentile.
+
+    Orders follow (order_date, order_id); a gap is the calendar days from
+    one purchase order to the shopper's next.  Percentiles are nearest-rank
+    over all gaps of the cohort.  Each order finds its predecessor with a
+    chunked look-back, so a shopper with a very large order history is split
+    over many tasks, and the percentiles come from a histogram of (cohort,
+    gap) counts rather than from sorting the gaps of a cohort in one task.
+    """
+    orders = purchase_orders(t).select("user_id", "order_id", "order_date")
+    linked = previous_in_group(orders, ["user_id"], ["order_date", "order_id"], "order_date", "_prev_date")
+    gaps = linked.filter(F.col("_prev_date").isNotNull()).select(
+        "user_id", days_between_dates(F.col("_prev_date"), F.col("order_date")).alias("gap_days")
+    )
+    cohorts = orders.groupBy("user_id").agg(month_start(F.min("order_date")).alias("cohort_month"))
+    hist = (
+        gaps.join(cohorts, "user_id")
+        .groupBy("cohort_month", "gap_days")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    upto = Window.partitionBy("cohort_month").orderBy("gap_days").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    whole = Window.partitionBy("cohort_month")
+    cum = hist.withColumn("_cum", F.sum("_n").over(upto)).withColumn("_total", F.sum("_n").over(whole))
+    return cum.groupBy("cohort_month").agg(
+        F.sum("_n").cast("long").alias("gaps"),
+        _nearest_rank(0.5).cast("int").alias("median_gap_days"),
+        _nearest_rank(0.9).cast("int").alias("p90_gap_days"),
+        (F.sum(F.col("gap_days") * F.col("_n")) / F.sum("_n")).cast("double").alias("mean_gap_days"),
+    )
+
+
+REPEAT_PURCHASE_GAP_SQL = """
+WITH po AS (
+  SELECT user_id, order_id, order_date FROM shop_orders
+  WHERE order_status IN ('Completed','Shipped','Delivered')),
+g AS (
+  SELECT user_id, CAST(order_date AS DATE)
+         - CAST(LAG(order_date) OVER (PARTITION BY user_id ORDER BY order_date, order_id) AS DATE) AS gap
+  FROM po),
+c AS (SELECT user_id, CAST(date_trunc('month', MIN(order_date)) AS DATE) AS cohort_month FROM po GROUP BY user_id),
+h AS (
+  SELECT c.cohort_month, g.gap, COUNT(*) AS n FROM g JOIN c ON g.user_id = c.user_id
+  WHERE g.gap IS NOT NULL GROUP BY 1, 2),
+cum AS (
+  SELECT *, SUM(n) OVER (PARTITION BY cohort_month ORDER BY gap) AS cn,
+         SUM(n) OVER (PARTITION BY cohort_month) AS tot FROM h)
+SELECT cohort_month, CAST(SUM(n) AS BIGINT) AS gaps,
+       CAST(MIN(CASE WHEN cn >= CEIL(0.5 * tot) THEN gap END) AS INTEGER) AS median_gap_days,
+       CAST(MIN(CASE WHEN cn >= CEIL(0.9 * tot) THEN gap END) AS INTEGER) AS p90_gap_days,
+       CAST(SUM(gap * n) AS DOUBLE) / SUM(n) AS mean_gap_days
+FROM cum GROUP BY cohort_month
+"""

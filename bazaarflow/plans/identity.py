@@ -1,4 +1,4 @@
-"""Gap-free keys and ordered running sums without a single-partition window.
+"""Gap-free keys, running sums and previous rows without a one-task window.
 
 A global ``row_number()`` over an ordering moves every row into one task, and
 ``monotonically_increasing_id`` alone depends on partitioning.  Both helpers
@@ -123,3 +123,36 @@ def running_sum_by_group(
     """
     staged = cut_lineage(chunk_by_range(df, group_by, order_by, num_chunks))
     return running_sum_in_chunks(staged, group_by, order_by, value, out_col)
+
+
+def previous_in_group(
+    df: DataFrame,
+    group_by: list[str],
+    order_by: list[str],
+    value: str,
+    out_col: str,
+    num_chunks: int | None = None,
+) -> DataFrame:
+    """Add ``out_col`` = ``value`` of the previous row of the same group.
+
+    ``order_by`` must order a group's rows totally.  The first row of a
+    group gets NULL.  As with :func:`running_sum_by_group`, a group may be
+    arbitrarily large: it is cut into ordered chunks, each row looks back
+    within its chunk, and the first row of a chunk takes the last value of
+    the group's previous chunk from a table with one row per group and chunk.
+    """
+    staged = cut_lineage(chunk_by_range(df, group_by, order_by, num_chunks))
+    within = Window.partitionBy(*group_by, _CHUNK).orderBy(*order_by)
+    local = staged.withColumn("_prev", F.lag(value).over(within)).withColumn(
+        "_first", F.row_number().over(within) == 1
+    )
+    lasts = staged.groupBy(*group_by, _CHUNK).agg(
+        F.max(F.struct(*[F.col(c) for c in order_by], F.col(value).alias("_v"))).alias("_last")
+    )
+    chunks = Window.partitionBy(*group_by).orderBy(_CHUNK)
+    carry = lasts.select(*group_by, _CHUNK, F.lag(F.col("_last._v")).over(chunks).alias("_carry"))
+    return (
+        local.join(carry, [*group_by, _CHUNK])
+        .withColumn(out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
+        .drop(_CHUNK, "_prev", "_first", "_carry")
+    )

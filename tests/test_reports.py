@@ -38,6 +38,7 @@ CASES = [
     (jobs.seller_dispatch_sla, analytics.SELLER_DISPATCH_SLA_SQL),
     (jobs.cart_conversion_by_category, analytics.CART_CONVERSION_BY_CATEGORY_SQL),
     (jobs.review_rating_drift, analytics.REVIEW_RATING_DRIFT_SQL),
+    (jobs.repeat_purchase_gap, analytics.REPEAT_PURCHASE_GAP_SQL),
 ]
 
 
