@@ -118,8 +118,11 @@ def stream_product_ratings(
 ) -> StreamingQuery:
     """Keep each product's stored rating current as reviews arrive.
 
-    Running sums per product live in the state store; each micro-batch
-    rewrites only the products it touched, on top of the previous ratings.
+    Running sums per product live in the state store, so a micro-batch
+    only aggregates its own reviews.  Each micro-batch then writes a new
+    version of every product's rating: the products it touched take their
+    new value, the rest keep the previous version's.  A version's size is
+    the product count, whatever the review volume.
     """
     sums = reviews.groupBy("product_id").agg(
         F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")
