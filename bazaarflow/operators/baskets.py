@@ -77,10 +77,13 @@ def product_copurchase_components(order_lines: DataFrame, max_rounds: int | None
 
     Every basket links its products to the basket's smallest product (a star,
     not all pairs), which keeps the same components.  Labels start as the
-    product's own id and repeatedly take the smallest label among
-    neighbours until no label changes, which takes at most the graph's
-    diameter plus one rounds.  ``max_rounds`` only guards a caller's budget:
-    running out of it raises rather than returning unfinished components.
+    product's own id; each round a product takes the smallest label among
+    its neighbours, then jumps to its label's own label, which halves long
+    chains, so rounds grow with the logarithm of a chain's length rather than
+    with it.  Labels only ever name a smaller product of the same component,
+    so once no label changes each component carries its smallest product id.
+    ``max_rounds`` only guards a caller's budget: running out of it raises
+    rather than returning unfinished components.
     """
     members = order_lines.select("order_id", "product_id").filter(F.col("product_id").isNotNull()).distinct()
     hubs = members.groupBy("order_id").agg(F.min("product_id").alias("hub"))
@@ -105,14 +108,21 @@ def product_copurchase_components(order_lines: DataFrame, max_rounds: int | None
             .agg(F.min("component_id").alias("_offer"))
             .withColumnRenamed("a", "product_id")
         )
+        stepped = labels.join(offered, "product_id", "left").select(
+            "product_id",
+            F.col("component_id").alias("_old"),
+            F.least("component_id", F.coalesce("_offer", "component_id")).alias("_step"),
+        )
+        stepped = cut_lineage(stepped)
+        label_of = stepped.select(F.col("product_id").alias("_step"), F.col("_step").alias("_jump"))
         updated = cut_lineage(
-            labels.join(offered, "product_id", "left").select(
+            stepped.join(label_of, "_step", "left").select(
                 "product_id",
-                F.least("component_id", F.coalesce("_offer", "component_id")).alias("component_id"),
-                (F.col("_offer") < F.col("component_id")).alias("_changed"),
+                F.least("_step", F.coalesce("_jump", "_step")).alias("component_id"),
+                "_old",
             )
         )
         labels = updated.select("product_id", "component_id")
-        if updated.filter("_changed").isEmpty():
+        if updated.filter(F.col("component_id") < F.col("_old")).isEmpty():
             break
     return labels

@@ -188,3 +188,15 @@ def test_recommendations_give_ten_known_products(spark, sf_dir, duck):
     assert per_user and set(per_user.values()) == {10}
     products = {r[0] for r in duck.execute("SELECT product_id FROM order_lines UNION SELECT product_id FROM cart_lines").fetchall()}
     assert {r.product_id for r in rows} <= products
+
+
+def test_components_settle_fast_on_a_long_chain(spark):
+    # Made-up baskets forming one chain of 1000 products: order i holds
+    # products i and i+1.  Plain label propagation would need ~1000 rounds.
+    from bazaarflow.operators import baskets
+
+    rows = [(i, i) for i in range(1, 1000)] + [(i, i + 1) for i in range(1, 1000)]
+    lines = spark.createDataFrame(rows, "order_id long, product_id long")
+    got = baskets.product_copurchase_components(lines, max_rounds=25).collect()
+    assert len(got) == 1000
+    assert {r["component_id"] for r in got} == {1}
