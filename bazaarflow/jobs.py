@@ -358,6 +358,14 @@ def place_orders(
     return spark.read.parquet(f"{out_dir}/outcomes")
 
 
+def order_request_outcomes_by_hour(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deductions: int = 2
+) -> DataFrame:
+    """Place every checkout request, then count outcomes per hour of arrival."""
+    outcomes = place_orders(spark, data_dir, out_dir, deductions)
+    return orders.request_outcomes_by_hour(outcomes, _t(spark, data_dir).order_requests)
+
+
 def unverified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.unverified_reviews(_t(spark, data_dir))
 

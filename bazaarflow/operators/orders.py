@@ -342,3 +342,21 @@ def place_orders(t: Tables, requests: DataFrame, deductions: int = 2) -> Placeme
         "stock_qty", F.col("stock_qty").cast("int")
     )
     return Placement(outcomes, new_orders, new_lines, new_payments, new_shipments, products)
+
+
+def request_outcomes_by_hour(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Checkout requests per clock hour of arrival and placement outcome.
+
+    ``outcomes`` is the per-request result of :func:`place_orders`; copies of
+    a request (same request_id) count once.  Accepted requests have a NULL
+    reason.
+    """
+    hours = requests.dropDuplicates(["request_id"]).select(
+        "request_id", F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz").alias("request_hour")
+    )
+    return (
+        outcomes.select("request_id", "accepted", "reject_reason")
+        .join(hours, "request_id")
+        .groupBy("request_hour", "accepted", "reject_reason")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )

@@ -127,3 +127,24 @@ def test_ingest_lines_rejects_whole_batch_on_shortfall(spark):
     assert ok.accepted
     assert [r.stock_qty for r in ok.products.collect()] == [2]
     assert [float(r.total_amount) for r in ok.shop_orders.collect()] == [6.0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_outcomes_by_hour_match_sequential_loop(spark, folder):
+    import os
+    from collections import Counter
+
+    data = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    t = Tables(spark, data)
+    got = {
+        (r.request_hour, r.accepted, r.reject_reason): r.requests
+        for r in jobs.order_request_outcomes_by_hour(spark, data).collect()
+    }
+    reqs = t.order_requests.toPandas()
+    expected, _ = sequential_placement(reqs, t.products.toPandas(), t.shoppers.toPandas(), 2)
+    first = reqs.drop_duplicates("request_id")
+    want = Counter(
+        (pd.Timestamp(at).floor("h").to_pydatetime(), expected[rid] is None, expected[rid])
+        for rid, at in zip(first.request_id, first.requested_at)
+    )
+    assert got == dict(want)
