@@ -149,16 +149,26 @@ def audit_integrity(t: Tables) -> DataFrame:
 
 
 def duplicate_emails_ignoring_case(t: Tables) -> DataFrame:
-    """Emails that repeat once lower-cased and stripped of trailing blanks."""
-    return (
-        t.shoppers.filter(F.col("email").isNotNull())
-        .groupBy(lower_rtrim(F.col("email")).alias("email_key"))
-        .agg(
-            F.count(F.lit(1)).alias("shopper_count"),
-            F.array_sort(F.collect_list("user_id")).alias("user_ids"),
-        )
+    """Emails that repeat once lower-cased and stripped of trailing blanks.
+
+    Keys are counted first (partial aggregation), and only shoppers whose
+    key is held twice or more have their ids gathered into the result's
+    list, so unique emails never travel as lists through the shuffle.
+    """
+    keyed = t.shoppers.filter(F.col("email").isNotNull()).select(
+        lower_rtrim(F.col("email")).alias("email_key"), "user_id"
+    )
+    repeated = (
+        keyed.groupBy("email_key")
+        .agg(F.count(F.lit(1)).alias("shopper_count"))
         .filter(F.col("shopper_count") >= 2)
     )
+    ids = (
+        keyed.join(repeated.select("email_key"), "email_key", "left_semi")
+        .groupBy("email_key")
+        .agg(F.array_sort(F.collect_list("user_id")).alias("user_ids"))
+    )
+    return repeated.join(ids, "email_key").select("email_key", "shopper_count", "user_ids")
 
 
 def row_violation_flags(t: Tables, name: str, keep: list[str] | None = None) -> DataFrame:
