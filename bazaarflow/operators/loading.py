@@ -129,21 +129,28 @@ def load_operational_tables(
     now = now or datetime.datetime(2026, 1, 1)
     frames = {s.name: read_raw(spark, data_dir, s, now) for s in OPERATIONAL}
     t = Tables(spark, None, frames)
-    summary = []
-    for spec in OPERATIONAL:
-        flagged = row_violation_flags(t, spec.name)
-        stats = flagged.agg(
+    flagged = {s.name: row_violation_flags(t, s.name) for s in OPERATIONAL}
+    # One query counts every table (eleven rows reach the driver), so the
+    # tables' audits run side by side instead of one job after another.
+    counts = None
+    for name, df in flagged.items():
+        one = df.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.size("_rules") > 0, 1)).alias("bad"),
-        ).first()
-        loaded = stats["bad"] == 0
+        ).select(F.lit(name).alias("table_name"), "rows", "bad")
+        counts = one if counts is None else counts.unionByName(one)
+    stats = {r["table_name"]: r for r in counts.collect()}
+    summary = []
+    for spec in OPERATIONAL:
+        rows, bad = int(stats[spec.name]["rows"]), int(stats[spec.name]["bad"])
+        loaded = bad == 0
         if loaded:
             write_table(frames[spec.name], f"{out_dir}/{spec.name}")
         else:
             write_table(
-                flagged.filter(F.size("_rules") > 0), f"{out_dir}/_quarantine/{spec.name}"
+                flagged[spec.name].filter(F.size("_rules") > 0), f"{out_dir}/_quarantine/{spec.name}"
             )
-        summary.append((spec.name, int(stats["rows"]), int(stats["bad"]), loaded))
+        summary.append((spec.name, rows, bad, loaded))
     return spark.createDataFrame(summary, LOAD_SUMMARY_SCHEMA)
 
 
