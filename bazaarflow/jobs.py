@@ -429,19 +429,33 @@ def _lookup_and_fact(lookup_name: str):
     return job
 
 
-def load_warehouse_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Build and write all eleven tables together; facts partitioned by date."""
-    tables = warehouse.build_warehouse(_t(spark, data_dir))
-    for name in warehouse.FACTS:
+def load_warehouse_tables(
+    spark: SparkSession, data_dir: str, out_dir: str, names: list[str] | None = None
+) -> dict[str, str]:
+    """Build and write the named tables (default: all eleven) together;
+    facts partitioned by date."""
+    tables = warehouse.build_warehouse(_t(spark, data_dir), names)
+    facts = [name for name in tables if name in warehouse.FACTS]
+    for name in facts:
         tables[name] = warehouse.for_writing(tables[name])
     return publish(
         spark,
         out_dir,
         tables,
-        partition_by={name: [warehouse.FACT_PARTITION] for name in warehouse.FACTS},
+        partition_by={name: [warehouse.FACT_PARTITION] for name in facts},
     )
 
 
+def _fact_job(spark: SparkSession, data_dir: str, out_dir: str, fact: str) -> DataFrame:
+    """Write ``fact`` with the dimensions it references, then audit them:
+    ``_reference_audit`` under ``out_dir`` lists repeated keys and fact
+    references missing from their dimension (empty when all hold)."""
+    paths = load_warehouse_tables(spark, data_dir, out_dir, warehouse.with_referenced(fact))
+    written = {n: spark.read.parquet(p) for n, p in paths.items()}
+    write_table(warehouse.warehouse_integrity(written), f"{out_dir}/_reference_audit")
+    return written[fact]
+
+
 dim_payment_type = _lookup_and_fact("dim_payment_type")
 dim_payment_status = _lookup_and_fact("dim_payment_status")
 dim_shipment_status = _lookup_and_fact("dim_shipment_status")
@@ -449,22 +463,19 @@ dim_shipment_status = _lookup_and_fact("dim_shipment_status")
 
 def fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_folder(spark, "fact_sales")
-    paths = load_warehouse_tables(spark, data_dir, out_dir)
-    return spark.read.parquet(paths["fact_sales"]).select(*warehouse.FACT_SALES_COLUMNS)
+    return _fact_job(spark, data_dir, out_dir, "fact_sales").select(*warehouse.FACT_SALES_COLUMNS)
 
 
 def fact_payment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_folder(spark, "fact_payment")
-    paths = load_warehouse_tables(spark, data_dir, out_dir)
-    return spark.read.parquet(paths["fact_payment"]).select(
+    return _fact_job(spark, data_dir, out_dir, "fact_payment").select(
         "payment_fact_id", "payment_id", "order_id", "payment_type_id", "payment_status_id", "date_id", "paid_amount"
     )
 
 
 def fact_shipment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_folder(spark, "fact_shipment")
-    paths = load_warehouse_tables(spark, data_dir, out_dir)
-    return spark.read.parquet(paths["fact_shipment"]).select(
+    return _fact_job(spark, data_dir, out_dir, "fact_shipment").select(
         "shipment_fact_id", "shipment_id", "order_id", "shipment_status_id", "date_id", "delivery_days"
     )
 

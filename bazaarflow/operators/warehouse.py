@@ -270,30 +270,45 @@ def fact_shipment(t: Tables, shipment_statuses: DataFrame | None = None) -> Data
     )
 
 
-def build_warehouse(t: Tables) -> dict[str, DataFrame]:
-    """All eleven tables; facts use the same lookup frames as the dimensions."""
+def build_warehouse(t: Tables, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The named tables (default: all eleven).  Facts use the same lookup
+    frames as the dimensions built beside them, so their keys agree."""
     payment_types = dim_payment_type(t)
     payment_statuses = dim_payment_status(t)
     shipment_statuses = dim_shipment_status(t)
-    return {
-        "dim_user": dim_user(t),
-        "dim_seller": dim_seller(t),
-        "dim_category": dim_category(t),
-        "dim_product": dim_product(t),
-        "dim_date": dim_date(t),
-        "dim_payment_type": payment_types,
-        "dim_payment_status": payment_statuses,
-        "dim_shipment_status": shipment_statuses,
-        "fact_sales": fact_sales(t),
-        "fact_payment": fact_payment(t, payment_types, payment_statuses),
-        "fact_shipment": fact_shipment(t, shipment_statuses),
+    builders = {
+        "dim_user": lambda: dim_user(t),
+        "dim_seller": lambda: dim_seller(t),
+        "dim_category": lambda: dim_category(t),
+        "dim_product": lambda: dim_product(t),
+        "dim_date": lambda: dim_date(t),
+        "dim_payment_type": lambda: payment_types,
+        "dim_payment_status": lambda: payment_statuses,
+        "dim_shipment_status": lambda: shipment_statuses,
+        "fact_sales": lambda: fact_sales(t),
+        "fact_payment": lambda: fact_payment(t, payment_types, payment_statuses),
+        "fact_shipment": lambda: fact_shipment(t, shipment_statuses),
     }
+    return {name: builders[name]() for name in (names or WAREHOUSE_TABLES)}
+
+
+def with_referenced(table: str) -> list[str]:
+    """``table`` and every dimension it references, directly or through one."""
+    names = [table]
+    for name in names:
+        for child, _, dim in REFERENCES:
+            if child == name and dim not in names:
+                names.append(dim)
+    return names
 
 
 def warehouse_integrity(tables: dict[str, DataFrame]) -> DataFrame:
-    """Repeated keys and dangling references in a built warehouse."""
+    """Repeated keys and dangling references in a built warehouse, or in
+    the part of one given: rules over tables not given are skipped."""
     frames = []
     for name, key in KEYS.items():
+        if name not in tables:
+            continue
         df = tables[name]
         frames.append(
             df.filter(F.col(key).isNotNull())
@@ -307,6 +322,8 @@ def warehouse_integrity(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     for name, column, dim in REFERENCES:
+        if name not in tables or dim not in tables:
+            continue
         df = tables[name]
         parent = tables[dim].select(F.col(KEYS[dim]).alias("_parent"))
         if name == "fact_sales":

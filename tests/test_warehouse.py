@@ -4,7 +4,7 @@ import pytest
 
 from bazaarflow import jobs
 from bazaarflow.operators import warehouse
-from bazaarflow.plans.storage import fresh_folder
+from bazaarflow.plans.storage import fresh_folder, read_published
 from bazaarflow.sources.reader import read_tables
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -122,3 +122,15 @@ def test_incremental_append_continues_keys_and_reruns_as_no_op(spark, sf_dir, du
     jobs.append_fact_sales(spark, t.replace(shop_orders=late), fact_path)
     after = rows_of_spark(spark.read.parquet(fact_path).select(*warehouse.FACT_SALES_COLUMNS))
     assert_same_rows(after, before)
+
+
+@pytest.mark.parametrize("fact", warehouse.FACTS)
+def test_fact_job_audits_its_references(spark, sf_dir, duck, fact):
+    out = fresh_folder(spark, f"test-{fact}")
+    getattr(jobs, fact)(spark, sf_dir, out_dir=out)
+    written = read_published(spark, out)
+    assert set(written) == set(warehouse.with_referenced(fact))
+    audit = spark.read.parquet(f"{out}/_reference_audit")
+    names = "', '".join(written)
+    want = rows_of_duck(duck, f"SELECT * FROM ({warehouse.WAREHOUSE_INTEGRITY_SQL}) WHERE table_name IN ('{names}')")
+    assert_same_rows(rows_of_spark(audit), want)
