@@ -148,3 +148,31 @@ def test_outcomes_by_hour_match_sequential_loop(spark, folder):
         for rid, at in zip(first.request_id, first.requested_at)
     )
     assert got == dict(want)
+
+
+def test_admission_with_one_hot_product_matches_a_fold(spark):
+    # Made-up requests: product 1 takes a third of them, so its requests span
+    # several range chunks; stock is set so that admission needs many rounds.
+    import random
+    from datetime import datetime, timedelta
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):
+        product = 1 if i % 3 == 0 else rnd.randint(2, 60)
+        at = datetime(2025, 1, 1) + timedelta(minutes=rnd.randint(0, 5000))
+        rows.append((i, product, at, rnd.randint(1, 12)))
+    stock_of = {p: rnd.randint(0, 120) for p in range(2, 61)}
+    stock_of[1] = 3000
+    cands = spark.createDataFrame(rows, "request_id bigint, product_id bigint, requested_at timestamp_ntz, need bigint")
+    stock = spark.createDataFrame(sorted(stock_of.items()), "product_id bigint, remaining bigint")
+    acc, rej = orders.admit_against_stock(cands, stock)
+    remaining = dict(stock_of)
+    want = set()
+    for rid, product, _, need in sorted(rows, key=lambda r: (r[2], r[0])):
+        if remaining[product] >= need:
+            remaining[product] -= need
+            want.add(rid)
+    got = {r.request_id for r in acc.collect()}
+    assert got == want
+    assert {r.request_id for r in rej.collect()} == {r[0] for r in rows} - want
