@@ -45,7 +45,10 @@ def stream_dedup_reviews(reviews: DataFrame, sink: str, checkpoint: str, once: b
     """Pass each review_id once; later copies are dropped however late.
 
     Seen ids live in the state store (partitioned by id across tasks) and
-    survive restarts through the checkpoint; no watermark, so nothing expires.
+    survive restarts through the checkpoint; no watermark, so nothing expires
+    and the state grows with the number of distinct reviews.  Sessions from
+    :func:`bazaarflow.session.build_session` keep it in RocksDB on executor
+    disk, not in JVM memory.
     """
     deduped = reviews.dropDuplicates(["review_id"])
     return _start(deduped.writeStream.format("parquet").outputMode("append"), checkpoint, sink, once)
