@@ -87,3 +87,33 @@ def unblocked_cancelled_orders(t: Tables) -> DataFrame:
 
 def carts_created_before(t: Tables, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
     return t.carts.filter(F.col("created_date") < F.lit(cutoff).cast("timestamp_ntz")).select("cart_id")
+
+
+# SQL statements of the delete jobs over the stored tables: blockers of
+# deleting the cancelled orders, the unblocked cancelled orders deleted, and
+# the carts created before 2024 deleted.
+
+DELETE_BLOCKERS_SQL = """
+WITH c AS (SELECT DISTINCT order_id FROM shop_orders WHERE order_status = 'Cancelled')
+SELECT p.order_id AS parent_key, 'payments' AS child_table, COUNT(*) AS child_rows
+FROM payments p JOIN c ON p.order_id = c.order_id GROUP BY p.order_id
+UNION ALL
+SELECT s.order_id, 'shipments', COUNT(*)
+FROM shipments s JOIN c ON s.order_id = c.order_id GROUP BY s.order_id
+"""
+
+DELETE_ORDERS_CASCADE_SQL = """
+SELECT o.order_id, CAST(COALESCE(n.k, 0) AS BIGINT) AS lines_deleted
+FROM shop_orders o
+LEFT JOIN (SELECT order_id, COUNT(*) AS k FROM order_lines GROUP BY order_id) n ON n.order_id = o.order_id
+WHERE o.order_status = 'Cancelled'
+  AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.order_id = o.order_id)
+  AND NOT EXISTS (SELECT 1 FROM shipments s WHERE s.order_id = o.order_id)
+"""
+
+DELETE_CARTS_CASCADE_SQL = """
+SELECT c.cart_id, c.user_id, CAST(COALESCE(n.k, 0) AS BIGINT) AS lines_deleted
+FROM carts c
+LEFT JOIN (SELECT cart_id, COUNT(*) AS k FROM cart_lines GROUP BY cart_id) n ON n.cart_id = c.cart_id
+WHERE c.created_date < TIMESTAMP '2024-01-01 00:00:00'
+"""

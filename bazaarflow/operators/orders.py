@@ -360,3 +360,21 @@ def request_outcomes_by_hour(outcomes: DataFrame, requests: DataFrame) -> DataFr
         .groupBy("request_hour", "accepted", "reject_reason")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
+
+
+# The line intake of the stored tables: lines of orders dated on or after
+# 2025-12-01 are the batch, the other lines are stored.
+INGEST_ORDER_LINES_SQL = """
+WITH b AS (
+  SELECT l.* FROM order_lines l
+  WHERE l.order_id IN (SELECT order_id FROM shop_orders WHERE order_date >= TIMESTAMP '2025-12-01 00:00:00')),
+j AS (
+  SELECT d.product_id, p.stock_qty, d.demanded
+  FROM (SELECT product_id, SUM(quantity) AS demanded FROM b GROUP BY product_id) d
+  JOIN products p ON d.product_id = p.product_id)
+SELECT product_id, stock_qty AS stock_before, CAST(demanded AS BIGINT) AS demanded,
+       CAST(CASE WHEN (SELECT COUNT(*) FROM j WHERE stock_qty < demanded) = 0
+                 THEN stock_qty - demanded ELSE stock_qty END AS BIGINT) AS stock_after,
+       (SELECT COUNT(*) FROM j WHERE stock_qty < demanded) = 0 AS batch_accepted
+FROM j
+"""

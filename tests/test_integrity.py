@@ -18,6 +18,9 @@ CASES = [
     (jobs.unique_violations, integrity.UNIQUE_VIOLATIONS_SQL),
     (jobs.unverified_reviews, reviews.UNVERIFIED_REVIEWS_SQL),
     (jobs.refresh_product_ratings, reviews.REFRESH_PRODUCT_RATINGS_SQL),
+    (jobs.delete_blockers, deletes.DELETE_BLOCKERS_SQL),
+    (jobs.delete_orders_cascade, deletes.DELETE_ORDERS_CASCADE_SQL),
+    (jobs.delete_carts_cascade, deletes.DELETE_CARTS_CASCADE_SQL),
 ]
 
 

@@ -85,6 +85,7 @@ SQL_CASES = [
     (jobs.deduct_stock, orders.DEDUCT_STOCK_SQL),
     (jobs.recompute_order_totals, orders.RECOMPUTE_ORDER_TOTALS_SQL),
     (jobs.validate_order_requests, orders.VALIDATE_ORDER_REQUESTS_SQL),
+    (jobs.ingest_order_lines, orders.INGEST_ORDER_LINES_SQL),
 ]
 
 
