@@ -235,3 +235,41 @@ def stream_order_requests(
         log.commit(batch_id, spark.createDataFrame([(True,)], "products_changed boolean"))
 
     return _start(requests.writeStream.foreachBatch(apply), checkpoint, once=once)
+
+
+# Once a stream has consumed a whole table, its sink equals a batch statement
+# over that table; these are those statements, used to cross-check the sinks.
+
+STREAM_REVIEWS_SQL = """
+SELECT r.review_id, r.user_id, r.product_id,
+       EXISTS (SELECT 1 FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
+               WHERE o.order_status IN ('Completed','Delivered','Shipped')
+                 AND o.user_id = r.user_id AND l.product_id = r.product_id) AS accepted
+FROM reviews r
+"""
+
+STREAM_DEDUP_REVIEWS_SQL = """
+SELECT DISTINCT ON (review_id) review_id, user_id, product_id, rating, comment, created_at FROM reviews
+"""
+
+STREAM_PAYMENT_TYPE_COUNTS_SQL = """
+SELECT payment_type, COUNT(*) AS payment_count FROM payments GROUP BY payment_type
+"""
+
+STREAM_HOURLY_ORDER_REVENUE_SQL = """
+SELECT CAST(date_trunc('hour', o.order_date) AS TIMESTAMP) AS window_start, COUNT(*) AS orders,
+       CAST(SUM(COALESCE(lt.t, 0)) AS DECIMAL(38,2)) AS revenue
+FROM shop_orders o
+LEFT JOIN (SELECT order_id, SUM(unit_price * quantity) AS t FROM order_lines GROUP BY order_id) lt
+  ON o.order_id = lt.order_id
+GROUP BY 1
+"""
+
+STREAM_PRODUCT_RATINGS_SQL = """
+SELECT p.product_id,
+       CASE WHEN r.n > 0 THEN CAST(((200 * r.s + r.n) // (2 * r.n)) / 100.0 AS DECIMAL(3,2))
+            ELSE p.rating_avg END AS rating_avg
+FROM products p
+LEFT JOIN (SELECT product_id, SUM(rating) AS s, COUNT(*) AS n FROM reviews GROUP BY product_id) r
+  ON p.product_id = r.product_id
+"""

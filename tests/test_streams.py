@@ -5,6 +5,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from bazaarflow import jobs
 from bazaarflow.operators import orders, reports, reviews
 from bazaarflow.sources.reader import Tables
@@ -111,3 +113,20 @@ def test_dedup_stream_drops_late_copies_across_batches(spark, sf_dir):
     streams.stream_dedup_reviews(src, f"{root}/out", f"{root}/cp").awaitTermination()
     out = spark.read.parquet(f"{root}/out")
     assert out.count() == out.select("review_id").distinct().count() == t.reviews.select("review_id").distinct().count()
+
+
+STREAM_SQL = [
+    (jobs.stream_reviews, streams.STREAM_REVIEWS_SQL),
+    (jobs.stream_dedup_reviews, streams.STREAM_DEDUP_REVIEWS_SQL),
+    (jobs.stream_payment_type_counts, streams.STREAM_PAYMENT_TYPE_COUNTS_SQL),
+    (jobs.stream_hourly_order_revenue, streams.STREAM_HOURLY_ORDER_REVENUE_SQL),
+    (jobs.stream_product_ratings, streams.STREAM_PRODUCT_RATINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_SQL, ids=[c[0].__name__ for c in STREAM_SQL])
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_stream_sinks_equal_batch_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    con = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
+    assert_same_rows(rows_of_spark(job(spark, data_dir)), rows_of_duck(con, sql))
