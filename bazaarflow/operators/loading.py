@@ -163,6 +163,13 @@ CLUSTER_KEYS = {
 }
 
 
+# Rows written per clustered table.
+WRITE_CLUSTERED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{key}' AS cluster_key, COUNT(*) AS row_count FROM {name}"
+    for name, key in CLUSTER_KEYS.items()
+)
+
+
 def write_clustered(df: DataFrame, path: str, key: str, num_files: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted on ``key``.
 

@@ -387,6 +387,21 @@ LEFT JOIN st ON s.shipment_status = st.shipment_status_name
 """
 
 
+DIM_USER_SQL = """
+SELECT user_id, first_name || ' ' || last_name AS full_name, first_name, last_name, email, phone,
+       CAST(registration_date AS DATE) AS registration_date
+FROM shoppers
+"""
+
+DIM_SELLER_SQL = "SELECT seller_id, name, country, rating_avg FROM sellers"
+
+DIM_CATEGORY_SQL = "SELECT category_id, name, description FROM categories"
+
+DIM_PRODUCT_SQL = """
+SELECT product_id, name, description, price, stock_qty, rating_avg, category_id, seller_id FROM products
+"""
+
+
 def _integrity_sql() -> str:
     tables = {
         "dim_user": "SELECT user_id FROM shoppers",
@@ -423,3 +438,26 @@ def _integrity_sql() -> str:
 
 
 WAREHOUSE_INTEGRITY_SQL = _integrity_sql()
+
+
+def _load_counts_sql() -> str:
+    tables = {
+        "dim_user": DIM_USER_SQL,
+        "dim_seller": DIM_SELLER_SQL,
+        "dim_category": DIM_CATEGORY_SQL,
+        "dim_product": DIM_PRODUCT_SQL,
+        "dim_date": DIM_DATE_SQL,
+        "dim_payment_type": DIM_PAYMENT_TYPE_SQL,
+        "dim_payment_status": DIM_PAYMENT_STATUS_SQL,
+        "dim_shipment_status": DIM_SHIPMENT_STATUS_SQL,
+        "fact_sales": FACT_SALES_ROWS_SQL,
+        "fact_payment": FACT_PAYMENT_SQL,
+        "fact_shipment": FACT_SHIPMENT_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM ({sql})" for name, sql in tables.items()
+    )
+
+
+# Rows written per warehouse table by a full load.
+LOAD_WAREHOUSE_SQL = _load_counts_sql()

@@ -196,3 +196,9 @@ def test_append_checks_given_keys_against_stored_rows(spark, sf_dir):
     first_id = stored.first()["review_id"]
     assert "primary_key" in rules[first_id]
     assert "check:rating" in rules[top + 1]
+
+
+def test_clustered_counts_match_sql(spark, sf_dir, duck):
+    out = fresh_folder(spark, "test-clustered-counts")
+    got = jobs.write_clustered_tables(spark, sf_dir, out_dir=out)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck, loading.WRITE_CLUSTERED_TABLES_SQL))

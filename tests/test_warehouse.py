@@ -13,6 +13,10 @@ ROWS_COLUMNS = warehouse.FACT_SALES_COLUMNS[1:]
 SQL_CASES = [
     ("fact_payment", warehouse.FACT_PAYMENT_SQL),
     ("fact_shipment", warehouse.FACT_SHIPMENT_SQL),
+    ("dim_user", warehouse.DIM_USER_SQL),
+    ("dim_seller", warehouse.DIM_SELLER_SQL),
+    ("dim_category", warehouse.DIM_CATEGORY_SQL),
+    ("dim_product", warehouse.DIM_PRODUCT_SQL),
     ("dim_date", warehouse.DIM_DATE_SQL),
     ("dim_payment_type", warehouse.DIM_PAYMENT_TYPE_SQL),
     ("dim_payment_status", warehouse.DIM_PAYMENT_STATUS_SQL),
@@ -134,3 +138,7 @@ def test_fact_job_audits_its_references(spark, sf_dir, duck, fact):
     names = "', '".join(written)
     want = rows_of_duck(duck, f"SELECT * FROM ({warehouse.WAREHOUSE_INTEGRITY_SQL}) WHERE table_name IN ('{names}')")
     assert_same_rows(rows_of_spark(audit), want)
+
+
+def test_load_counts_match_sql(spark, sf_dir, duck):
+    assert_same_rows(rows_of_spark(jobs.load_warehouse(spark, sf_dir)), rows_of_duck(duck, warehouse.LOAD_WAREHOUSE_SQL))
