@@ -126,3 +126,11 @@ def product_copurchase_components(order_lines: DataFrame, max_rounds: int | None
         if updated.filter(F.col("component_id") < F.col("_old")).isEmpty():
             break
     return labels
+
+
+PRODUCT_CO_PURCHASE_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL)
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders_together
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 5
+"""

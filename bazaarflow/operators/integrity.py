@@ -267,9 +267,37 @@ def _unique_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def _length_sql() -> str:
+    # Length in UTF-16 units: characters, plus one for each character outside
+    # the Basic Multilingual Plane (what remains once BMP characters go).
+    parts = [
+        f"SELECT '{s.name}' AS table_name, 'length:{c}' AS rule, {_sql_key(s)} AS row_key "
+        f"FROM {s.name} WHERE length({c}) + length(regexp_replace({c}, '[\\x{{0}}-\\x{{FFFF}}]', '', 'g')) > {n}"
+        for s in OPERATIONAL
+        for c, n in s.length_limits
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
 # The audits as plain SQL over tables registered under their own names.
 NULL_VIOLATIONS_SQL = _null_sql()
 CHECK_VIOLATIONS_SQL = _check_sql()
 FOREIGN_KEY_VIOLATIONS_SQL = _fk_sql()
 PRIMARY_KEY_VIOLATIONS_SQL = _pk_sql()
 UNIQUE_VIOLATIONS_SQL = _unique_sql()
+TYPE_BOUND_VIOLATIONS_SQL = _length_sql()
+AUDIT_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    [
+        NULL_VIOLATIONS_SQL,
+        CHECK_VIOLATIONS_SQL,
+        TYPE_BOUND_VIOLATIONS_SQL,
+        FOREIGN_KEY_VIOLATIONS_SQL,
+        f"SELECT table_name, rule, row_key FROM ({PRIMARY_KEY_VIOLATIONS_SQL})",
+        f"SELECT table_name, rule, row_key FROM ({UNIQUE_VIOLATIONS_SQL})",
+    ]
+)
+
+DUPLICATE_EMAILS_IGNORING_CASE_SQL = """
+SELECT rtrim(lower(email), ' ') AS email_key, COUNT(*) AS shopper_count, list_sort(list(user_id)) AS user_ids
+FROM shoppers WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
+"""

@@ -16,6 +16,9 @@ CASES = [
     (jobs.foreign_key_violations, integrity.FOREIGN_KEY_VIOLATIONS_SQL),
     (jobs.primary_key_violations, integrity.PRIMARY_KEY_VIOLATIONS_SQL),
     (jobs.unique_violations, integrity.UNIQUE_VIOLATIONS_SQL),
+    (jobs.type_bound_violations, integrity.TYPE_BOUND_VIOLATIONS_SQL),
+    (jobs.audit_integrity, integrity.AUDIT_INTEGRITY_SQL),
+    (jobs.duplicate_emails_ignoring_case, integrity.DUPLICATE_EMAILS_IGNORING_CASE_SQL),
     (jobs.unverified_reviews, reviews.UNVERIFIED_REVIEWS_SQL),
     (jobs.refresh_product_ratings, reviews.REFRESH_PRODUCT_RATINGS_SQL),
     (jobs.delete_blockers, deletes.DELETE_BLOCKERS_SQL),

@@ -200,3 +200,14 @@ def test_components_settle_fast_on_a_long_chain(spark):
     got = baskets.product_copurchase_components(lines, max_rounds=25).collect()
     assert len(got) == 1000
     assert {r["component_id"] for r in got} == {1}
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_pairs_match_sql(spark, request, folder):
+    from bazaarflow.operators import baskets
+    from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+
+    data_dir = request.getfixturevalue(folder)
+    con = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
+    got = jobs.product_co_purchase_pairs(spark, data_dir)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(con, baskets.PRODUCT_CO_PURCHASE_PAIRS_SQL))
