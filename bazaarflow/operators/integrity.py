@@ -216,7 +216,7 @@ def _null_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-_CHECK_SQL = {
+CHECK_SQL = {
     "check:price": "price >= 0",
     "check:stock_qty": "stock_qty >= 0",
     "check:quantity": "quantity > 0",
@@ -227,7 +227,7 @@ _CHECK_SQL = {
 def _check_sql() -> str:
     parts = [
         f"SELECT '{s.name}' AS table_name, '{c.rule}' AS rule, {_sql_key(s)} AS row_key "
-        f"FROM {s.name} WHERE NOT ({_CHECK_SQL[c.rule]})"
+        f"FROM {s.name} WHERE NOT ({CHECK_SQL[c.rule]})"
         for s in OPERATIONAL
         for c in s.checks
     ]
@@ -267,12 +267,17 @@ def _unique_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def length_sql_condition(column: str, limit: int) -> str:
+    """SQL test that text has more than ``limit`` UTF-16 units: characters,
+    plus one for each character outside the Basic Multilingual Plane (what
+    remains once BMP characters are removed)."""
+    return f"length({column}) + length(regexp_replace({column}, '[\\x{{0}}-\\x{{FFFF}}]', '', 'g')) > {limit}"
+
+
 def _length_sql() -> str:
-    # Length in UTF-16 units: characters, plus one for each character outside
-    # the Basic Multilingual Plane (what remains once BMP characters go).
     parts = [
         f"SELECT '{s.name}' AS table_name, 'length:{c}' AS rule, {_sql_key(s)} AS row_key "
-        f"FROM {s.name} WHERE length({c}) + length(regexp_replace({c}, '[\\x{{0}}-\\x{{FFFF}}]', '', 'g')) > {n}"
+        f"FROM {s.name} WHERE {length_sql_condition(c, n)}"
         for s in OPERATIONAL
         for c, n in s.length_limits
     ]

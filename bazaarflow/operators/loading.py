@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaarflow.operators.integrity import row_violation_flags
+from bazaarflow.operators.integrity import CHECK_SQL, length_sql_condition, row_violation_flags
 from bazaarflow.plans.identity import assign_dense_ids
 from bazaarflow.plans.storage import write_table
 from bazaarflow.sources.reader import Tables, table_path
@@ -179,3 +179,36 @@ def write_clustered(df: DataFrame, path: str, key: str, num_files: int | None =
     """
     n = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+
+
+def _load_summary_sql() -> str:
+    """Per table: rows, rows breaking any declared rule, and whether it loads."""
+    parts = []
+    for spec in OPERATIONAL:
+        name = spec.name
+        conds = [f"r.{c} IS NULL" for c in spec.not_null]
+        conds += [f"NOT ({CHECK_SQL[c.rule]})" for c in spec.checks]
+        conds += [length_sql_condition(f"r.{c}", n) for c, n in spec.length_limits]
+        conds += [
+            f"(r.{ref.column} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {ref.parent} p WHERE p.{ref.parent_key} = r.{ref.column}))"
+            for ref in spec.references
+        ]
+        for columns in [list(spec.key)] + [[c] for c in spec.unique]:
+            cols = ", ".join(columns)
+            present = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+            match = " AND ".join(f"d.{c} = r.{c}" for c in columns)
+            conds.append(
+                f"EXISTS (SELECT 1 FROM (SELECT {cols} FROM {name} WHERE {present} "
+                f"GROUP BY {cols} HAVING COUNT(*) > 1) d WHERE {match})"
+            )
+        bad = " OR ".join(f"COALESCE({c}, FALSE)" for c in conds)
+        parts.append(
+            f"SELECT '{name}' AS table_name, COUNT(*) AS input_rows, "
+            f"COUNT(*) FILTER (WHERE _bad) AS violating_rows, COUNT(*) FILTER (WHERE _bad) = 0 AS loaded "
+            f"FROM (SELECT {bad} AS _bad FROM {name} r)"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_OPERATIONAL_TABLES_SQL = _load_summary_sql()

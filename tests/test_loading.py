@@ -202,3 +202,11 @@ def test_clustered_counts_match_sql(spark, sf_dir, duck):
     out = fresh_folder(spark, "test-clustered-counts")
     got = jobs.write_clustered_tables(spark, sf_dir, out_dir=out)
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck, loading.WRITE_CLUSTERED_TABLES_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_load_summary_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    con = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
+    got = jobs.load_operational_tables(spark, data_dir, out_dir=fresh_folder(spark, "test-load-sql"))
+    assert_same_rows(rows_of_spark(got), rows_of_duck(con, loading.LOAD_OPERATIONAL_TABLES_SQL))
