@@ -134,3 +134,12 @@ SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders_
 FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
 GROUP BY 1, 2 HAVING COUNT(*) >= 5
 """
+
+# Components by reachability: every product reached from each product, then
+# the smallest product that reaches it.
+PRODUCT_COPURCHASE_COMPONENTS_SQL = """
+WITH RECURSIVE b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
+e AS (SELECT DISTINCT x.product_id AS a, y.product_id AS b FROM b x JOIN b y ON x.order_id = y.order_id),
+walk(p, c) AS (SELECT a, a FROM e UNION SELECT e.b, walk.c FROM walk JOIN e ON e.a = walk.p)
+SELECT p AS product_id, MIN(c) AS component_id FROM walk GROUP BY p
+"""

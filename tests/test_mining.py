@@ -211,3 +211,14 @@ def test_pairs_match_sql(spark, request, folder):
     con = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
     got = jobs.product_co_purchase_pairs(spark, data_dir)
     assert_same_rows(rows_of_spark(got), rows_of_duck(con, baskets.PRODUCT_CO_PURCHASE_PAIRS_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_components_match_sql(spark, request, folder):
+    from bazaarflow.operators import baskets
+    from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+
+    data_dir = request.getfixturevalue(folder)
+    con = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
+    got = jobs.product_copurchase_components(spark, data_dir)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(con, baskets.PRODUCT_COPURCHASE_COMPONENTS_SQL))
