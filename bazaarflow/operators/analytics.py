@@ -282,14 +282,20 @@ FROM shipments s JOIN shop_orders o ON s.order_id = o.order_id WHERE s.shipped_a
 
 def duplicate_listings(t: Tables) -> DataFrame:
     """Product names (case and outer blanks ignored) listed by several sellers."""
-    return (
+    # Two plain aggregations (per name and seller, then per name) count
+    # distinct sellers without expanding rows for a distinct aggregate.
+    per_seller = (
         t.products.withColumn("name_key", lower_trim(F.col("name")))
-        .groupBy("name_key")
+        .groupBy("name_key", "seller_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("price").alias("_lo"), F.max("price").alias("_hi"))
+    )
+    return (
+        per_seller.groupBy("name_key")
         .agg(
-            F.count(F.lit(1)).alias("products"),
-            F.count_distinct("seller_id").alias("sellers"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
+            F.sum("_n").cast("long").alias("products"),
+            F.count("seller_id").alias("sellers"),
+            F.min("_lo").alias("min_price"),
+            F.max("_hi").alias("max_price"),
         )
         .filter(F.col("sellers") >= 2)
     )
@@ -303,19 +309,22 @@ FROM products GROUP BY 1 HAVING COUNT(DISTINCT seller_id) >= 2
 
 
 def monthly_sales_by_category(t: Tables) -> DataFrame:
-    """Revenue, units and distinct orders per month and category."""
-    return (
-        sales_rows(t)
-        .groupBy(
-            F.year("order_date").alias("year"),
-            F.month("order_date").alias("month"),
-            "category_id",
-        )
-        .agg(
-            F.sum("amount").cast("decimal(38,2)").alias("revenue"),
-            F.sum("quantity").cast("long").alias("units"),
-            F.count_distinct("order_id").alias("orders"),
-        )
+    """Revenue, units and distinct orders per month and category.
+
+    Lines are first summed per (month, category, order), so the distinct
+    order count is a plain count of those rows and no row is expanded for a
+    distinct aggregate.
+    """
+    per_order = sales_rows(t).groupBy(
+        F.year("order_date").alias("year"),
+        F.month("order_date").alias("month"),
+        "category_id",
+        "order_id",
+    ).agg(F.sum("amount").alias("_revenue"), F.sum("quantity").alias("_units"))
+    return per_order.groupBy("year", "month", "category_id").agg(
+        F.sum("_revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("_units").cast("long").alias("units"),
+        F.count("order_id").alias("orders"),
     )
 
 
@@ -490,11 +499,23 @@ GROUP BY 1, 2, 3
 
 def shopper_lifetime_value(t: Tables) -> DataFrame:
     """Per shopper: purchase orders, first and last purchase, total spent."""
-    return purchase_amounts(t).groupBy("user_id").agg(
-        F.count_distinct("order_id").alias("purchase_orders"),
-        F.min("order_date").alias("first_purchase"),
-        F.max("order_date").alias("last_purchase"),
-        F.sum("amount").cast("decimal(38,2)").alias("spent"),
+    per_order = _per_purchase_order(t)
+    return per_order.groupBy("user_id").agg(
+        F.count("order_id").alias("purchase_orders"),
+        F.min("_first").alias("first_purchase"),
+        F.max("_last").alias("last_purchase"),
+        F.sum("_amount").cast("decimal(38,2)").alias("spent"),
+    )
+
+
+def _per_purchase_order(t: Tables) -> DataFrame:
+    """One row per (shopper, purchase order id): first and last order time
+    and amount.  Per-shopper reports aggregate these rows, so a distinct
+    order count is a plain count and needs no row expansion."""
+    return purchase_amounts(t).groupBy("user_id", "order_id").agg(
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("_last"),
+        F.sum("amount").alias("_amount"),
     )
 
 
@@ -551,10 +572,10 @@ GROUP BY 1, 2
 
 def shopper_rfm(t: Tables, as_of: str = RECENCY_AS_OF) -> DataFrame:
     """Per buying shopper: recency_days, frequency and monetary value."""
-    return purchase_amounts(t).groupBy("user_id").agg(
-        F.datediff(F.to_date(F.lit(as_of)), F.max(F.to_date("order_date"))).alias("recency_days"),
-        F.count_distinct("order_id").alias("frequency"),
-        F.sum("amount").cast("decimal(38,2)").alias("monetary"),
+    return _per_purchase_order(t).groupBy("user_id").agg(
+        F.datediff(F.to_date(F.lit(as_of)), F.max(F.to_date("_last"))).alias("recency_days"),
+        F.count("order_id").alias("frequency"),
+        F.sum("_amount").cast("decimal(38,2)").alias("monetary"),
     )
 
 
