@@ -55,14 +55,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and return the table read back.
 
     Used where a plan would otherwise evaluate a nondeterministic step (such
-    as sampled range partitioning) twice, or where an iterative plan would
-    grow without bound.
+    as sampled range partitioning, or ids taken from partition positions)
+    twice, or where an iterative plan would grow without bound.  Values are
+    fixed once written, so a lost executor only rereads files.  A written
+    table is computed once (an eager RDD checkpoint computes its plan a
+    second time to write it), and reading it back prunes columns and gives
+    adaptive execution real sizes.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/bazaarflow/_lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_table(
