@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.llm import decontamination, mixing, simhash, token_files, toxicity
+from bazaarflow.llm import decontamination, language_model, mixing, repeated_text, simhash, token_files, toxicity
 from bazaarflow.plans.storage import fresh_folder
 from bazaarflow.sources.reader import read_table
 
@@ -41,3 +41,15 @@ def systematic_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and group of near duplicates."""
     return simhash.simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=4, distance=4)
+
+
+def bigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability; a seventh is held out from training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a checksum of the rest."""
+    kept = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"), length=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
