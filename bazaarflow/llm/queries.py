@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.llm import decontamination, language_model, mixing, repeated_text, simhash, token_files, toxicity
+from bazaarflow.llm import decontamination, language_model, mixing, quality, repeated_text, simhash, token_files, toxicity
 from bazaarflow.plans.storage import fresh_folder
 from bazaarflow.sources.reader import read_table
 
@@ -53,3 +53,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a checksum of the rest."""
     kept = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"), length=200)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def weak_supervision_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and whether it is kept."""
+    return quality.judge_quality(read_table(spark, data_dir, "documents"))
