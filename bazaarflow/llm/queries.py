@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.llm import decontamination, language_model, mixing, quality, repeated_text, simhash, token_files, toxicity
+from bazaarflow.llm import (
+    decontamination,
+    language_model,
+    line_dedup,
+    mixing,
+    quality,
+    repeated_text,
+    simhash,
+    token_files,
+    toxicity,
+    url_rules,
+)
 from bazaarflow.plans.storage import fresh_folder
 from bazaarflow.sources.reader import read_table
 
@@ -58,3 +69,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def weak_supervision_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and whether it is kept."""
     return quality.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+#: Decisions by host and path.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def redirect_aware_url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's rule and verdict."""
+    pages = read_table(spark, data_dir, "pages")
+    return url_rules.judge_urls(pages, url_rules.page_links(pages), spark.createDataFrame(URL_RULES, url_rules.RULE_FIELDS))
+
+
+def near_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document that repeat earlier ones, up to one edit."""
+    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
