@@ -30,8 +30,8 @@ from bazaarflow.operators import (
     reviews,
     warehouse,
 )
-from bazaarflow.plans.storage import fresh_folder, publish, write_table
-from bazaarflow.sources.reader import read_tables
+from bazaarflow.plans.storage import cut_lineage, fresh_folder, is_written, publish, write_table
+from bazaarflow.sources.reader import read_tables, table_path
 from bazaarflow.streaming import sources as stream_sources
 from bazaarflow.streaming import streams
 
@@ -223,8 +223,8 @@ def delete_orders_cascade(spark: SparkSession, data_dir: str, out_dir: str | Non
     t = _t(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "delete_orders_cascade")
     changed, summary = deletes.delete_cascade(t, "shop_orders", deletes.unblocked_cancelled_orders(t))
-    publish(spark, out_dir, {**changed, "deleted_orders": summary.select("order_id", "lines_deleted")})
-    return spark.read.parquet(f"{out_dir}/deleted_orders")
+    paths = publish(spark, out_dir, {**changed, "deleted_orders": summary.select("order_id", "lines_deleted")})
+    return spark.read.parquet(paths["deleted_orders"])
 
 
 def delete_carts_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -232,8 +232,8 @@ def delete_carts_cascade(spark: SparkSession, data_dir: str, out_dir: str | None
     t = _t(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "delete_carts_cascade")
     changed, summary = deletes.delete_cascade(t, "carts", deletes.carts_created_before(t))
-    publish(spark, out_dir, {**changed, "deleted_carts": summary.select("cart_id", "user_id", "lines_deleted")})
-    return spark.read.parquet(f"{out_dir}/deleted_carts")
+    paths = publish(spark, out_dir, {**changed, "deleted_carts": summary.select("cart_id", "user_id", "lines_deleted")})
+    return spark.read.parquet(paths["deleted_carts"])
 
 
 def load_operational_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -265,7 +265,6 @@ def register_sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     with its row count, plus the lookups applied to one shopper and product."""
     t = _t(spark, data_dir)
     catalog.register_sql_surface(spark, t)
-    catalog.register_sql_surface(spark, t)
     return spark.sql(
         """
         SELECT 'v_sales_by_category' AS name, COUNT(*) AS row_count FROM v_sales_by_category
@@ -325,8 +324,7 @@ def ingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
         tables.update(
             order_lines=result.order_lines, products=result.products, shop_orders=result.shop_orders
         )
-    publish(spark, out_dir, tables)
-    return spark.read.parquet(f"{out_dir}/report")
+    return spark.read.parquet(publish(spark, out_dir, tables)["report"])
 
 
 def validate_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,11 +337,15 @@ def validate_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deductions: int = 2
 ) -> DataFrame:
-    """Place every checkout request; publish the changed tables together."""
+    """Place every checkout request; publish the changed tables together.
+
+    The new orders, lines, payments and shipments are published with the rows
+    that their tables already have."""
     t = _t(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "place_orders")
     placed = orders.place_orders(t, t.order_requests, deductions)
-    publish(
+    grown = ("shop_orders", "order_lines", "payments", "shipments")
+    paths = publish(
         spark,
         out_dir,
         {
@@ -354,16 +356,18 @@ def place_orders(
             "shipments": placed.new_shipments,
             "products": placed.products,
         },
+        stored={name: table_path(data_dir, name) for name in grown},
     )
-    return spark.read.parquet(f"{out_dir}/outcomes")
+    return spark.read.parquet(paths["outcomes"])
 
 
 def order_request_outcomes_by_hour(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deductions: int = 2
+    spark: SparkSession, data_dir: str, deductions: int = 2
 ) -> DataFrame:
-    """Place every checkout request, then count outcomes per hour of arrival."""
-    outcomes = place_orders(spark, data_dir, out_dir, deductions)
-    return orders.request_outcomes_by_hour(outcomes, _t(spark, data_dir).order_requests)
+    """Work out every checkout request's outcome, and count them per hour of arrival."""
+    t = _t(spark, data_dir)
+    outcomes = orders.place_orders(t, t.order_requests, deductions).outcomes
+    return orders.request_outcomes_by_hour(outcomes, t.order_requests)
 
 
 def unverified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,8 +379,8 @@ def ingest_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     t = _t(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "ingest_reviews")
     outcomes, accepted, rejected = reviews.ingest_reviews(t, t.reviews, "quarantine")
-    publish(spark, out_dir, {"outcomes": outcomes, "reviews": accepted, "quarantine": rejected})
-    return spark.read.parquet(f"{out_dir}/outcomes")
+    paths = publish(spark, out_dir, {"outcomes": outcomes, "reviews": accepted, "quarantine": rejected})
+    return spark.read.parquet(paths["outcomes"])
 
 
 def refresh_product_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -450,10 +454,16 @@ def _fact_job(spark: SparkSession, data_dir: str, out_dir: str, fact: str) -> Da
     """Write ``fact`` with the dimensions it references, then audit them:
     ``_reference_audit`` under ``out_dir`` lists repeated keys and fact
     references missing from their dimension (empty when all hold)."""
-    paths = load_warehouse_tables(spark, data_dir, out_dir, warehouse.with_referenced(fact))
+    return _load_and_audit(spark, data_dir, out_dir, warehouse.with_referenced(fact))[fact]
+
+
+def _load_and_audit(
+    spark: SparkSession, data_dir: str, out_dir: str, names: list[str] | None = None
+) -> dict[str, DataFrame]:
+    paths = load_warehouse_tables(spark, data_dir, out_dir, names)
     written = {n: spark.read.parquet(p) for n, p in paths.items()}
     write_table(warehouse.warehouse_integrity(written), f"{out_dir}/_reference_audit")
-    return written[fact]
+    return written
 
 
 dim_payment_type = _lookup_and_fact("dim_payment_type")
@@ -481,11 +491,14 @@ def fact_shipment(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the whole warehouse; one row per table with its row count."""
+    """Rebuild the whole warehouse; one row per table with its row count.
+
+    ``_reference_audit`` under ``out_dir`` lists repeated keys, and fact
+    references missing from their dimension."""
     out_dir = out_dir or fresh_folder(spark, "load_warehouse")
-    paths = load_warehouse_tables(spark, data_dir, out_dir)
+    written = _load_and_audit(spark, data_dir, out_dir)
     frames = [
-        spark.read.parquet(paths[name])
+        written[name]
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in warehouse.WAREHOUSE_TABLES
@@ -506,37 +519,40 @@ def warehouse_integrity(spark: SparkSession, data_dir: str, out_dir: str | None
 def incremental_fact_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = INTAKE_CUTOFF
 ) -> DataFrame:
-    """Build the sales fact for orders before ``cutoff``, then append the
-    later orders' rows with keys continuing after the existing largest key.
+    """Append the sales of orders from ``cutoff`` on to the fact, with keys
+    after its largest one.
 
-    A rerun finds the increment's orders already present and appends
-    nothing, so existing rows are never rewritten and keys stay stable.
+    Where ``out_dir`` has no fact yet, it is first built from the orders
+    before ``cutoff``.  A rerun finds all lines there and writes nothing.
     """
     t = _t(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "incremental_fact_sales")
     fact_path = f"{out_dir}/fact_sales"
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    early = t.replace(shop_orders=t.shop_orders.filter(F.col("order_date") < cut))
+    if not is_written(spark, fact_path):
+        early = t.replace(shop_orders=t.shop_orders.filter(F.col("order_date") < cut))
+        write_table(warehouse.for_writing(warehouse.fact_sales(early)), fact_path, [warehouse.FACT_PARTITION])
     late_orders = t.shop_orders.filter(F.col("order_date") >= cut)
-    write_table(
-        warehouse.for_writing(warehouse.fact_sales(early)), fact_path, [warehouse.FACT_PARTITION]
-    )
-    added = append_fact_sales(spark, t.replace(shop_orders=late_orders), fact_path)
-    return added
+    return append_fact_sales(spark, t.replace(shop_orders=late_orders), fact_path)
 
 
 def append_fact_sales(spark: SparkSession, t, fact_path: str) -> DataFrame:
-    """Append sales fact rows for orders not yet in the fact at ``fact_path``.
+    """Append the sales of ``t`` that the fact at ``fact_path`` doesn't have.
 
+    Lines are compared whole and as often as they come, so one that arrives
+    after its order is added.  Only the dates of ``t`` are read for that.
     Returns the fact rows of the given orders as stored after the append.
     """
     existing = spark.read.parquet(fact_path)
-    fresh_rows = warehouse.fact_sales_rows(t).join(existing.select("order_id").distinct(), "order_id", "left_anti")
-    top = existing.agg(F.max("sales_id")).first()[0] or 0
-    keyed = warehouse.fact_sales(t, first_id=top + 1, rows=fresh_rows)
-    warehouse.for_writing(keyed).write.mode("append").partitionBy(warehouse.FACT_PARTITION).parquet(
-        fact_path
-    )
+    rows = cut_lineage(warehouse.fact_sales_rows(t))
+    dates = [r[0] for r in rows.select("date_id").distinct().collect()]  # days of one increment
+    months = {None if d is None else d // 100 for d in dates}
+    same_days = existing.filter(F.col(warehouse.FACT_PARTITION).isin(*months) & F.col("date_id").isin(*dates)).select(rows.columns)
+    fresh_rows = cut_lineage(rows.exceptAll(same_days))
+    if not fresh_rows.isEmpty():
+        top = existing.agg(F.max("sales_id")).first()[0] or 0
+        keyed = warehouse.fact_sales(t, first_id=top + 1, rows=fresh_rows)
+        warehouse.for_writing(keyed).write.mode("append").partitionBy(warehouse.FACT_PARTITION).parquet(fact_path)
     ids = t.shop_orders.select("order_id")
     return (
         spark.read.parquet(fact_path)

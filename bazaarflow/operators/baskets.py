@@ -53,22 +53,21 @@ def association_rules(
 
 
 def product_co_purchase_pairs(order_lines: DataFrame, min_orders: int = 5) -> DataFrame:
-    """Product pairs held together by at least ``min_orders`` baskets."""
-    basket_df = cut_lineage(baskets(order_lines))
-    total = basket_df.count()
-    if total == 0:
-        return order_lines.sparkSession.createDataFrame(
-            [], "product_a bigint, product_b bigint, orders_together bigint"
-        )
-    # Half a basket below the threshold, so FP-growth's ceil() keeps exactly
-    # the sets seen on min_orders baskets or more.
-    model = _fp_model(basket_df, (min_orders - 0.5) / total)
-    pairs = model.freqItemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_orders))
-    items = F.array_sort("items")
-    return pairs.select(
-        items[0].cast("long").alias("product_a"),
-        items[1].cast("long").alias("product_b"),
-        F.col("freq").cast("long").alias("orders_together"),
+    """Product pairs that at least ``min_orders`` baskets hold together.
+
+    Products on fewer baskets can't be in such a pair and are left out before
+    baskets are joined with themselves.
+    """
+    members = cut_lineage(order_lines.select("order_id", "product_id").dropna().distinct())
+    common = members.groupBy("product_id").agg(F.count("*").alias("n")).filter(F.col("n") >= min_orders)
+    kept = members.join(common.select("product_id"), "product_id", "left_semi")
+    one, other = (kept.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    return (
+        one.join(other, "order_id")
+        .filter(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("orders_together"))
+        .filter(F.col("orders_together") >= min_orders)
     )
 
 

@@ -173,12 +173,13 @@ WRITE_CLUSTERED_TABLES_SQL = "\nUNION ALL\n".join(
 def write_clustered(df: DataFrame, path: str, key: str, num_files: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted on ``key``.
 
-    Files then hold disjoint key ranges (one hot key may span files), and
+    Files then hold key ranges that meet at one key at most, and
     Parquet min/max statistics let a lookup on ``key`` skip other files and
     row groups: the columnar stand-in for a secondary index.
     """
     n = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    # The row's hash comes after the key, so that a key with very many rows is split.
+    df.repartitionByRange(n, F.col(key), F.xxhash64(*df.columns)).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
 def _load_summary_sql() -> str:

@@ -9,7 +9,7 @@ assigned with a chunked numbering, never a single-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.functions.columns import date_id, days_between_dates
@@ -61,26 +61,28 @@ REFERENCES = (
     ("fact_shipment", "date_id", "dim_date"),
 )
 
-# Facts are written partitioned by month of their date key and sorted by the
-# date key inside each partition: a month folder holds many files at scale,
-# and Parquet min/max statistics on date_id skip the days a query excludes.
+# Facts are written in folders by month of their date key and sorted by the date
+# key in each file, so Parquet statistics on date_id skip the days that a query
+# leaves out, and a filter on the month skips folders.
 FACT_PARTITION = "date_month"
 
 
+def month_of(date_id: str | Column) -> Column:
+    """The partition of a date key."""
+    return F.floor((F.col(date_id) if isinstance(date_id, str) else date_id) / 100).cast("int")
+
+
 def for_writing(fact: DataFrame) -> DataFrame:
     """A fact laid out for its date-partitioned write.
 
     Range bounds include the fact's own key (its first column) after the
     date, so the rows of one very busy day, or the undated rows of unpaid
     payments, are split over several write tasks instead of landing in one.
+    The sort begins with the partition column, as a partitioned write sorts
+    anew by that column otherwise.
     """
-    month = F.floor(F.col("date_id") / 100).cast("int")
-    key = fact.columns[0]
-    return (
-        fact.withColumn(FACT_PARTITION, month)
-        .repartitionByRange(FACT_PARTITION, "date_id", key)
-        .sortWithinPartitions("date_id", key)
-    )
+    order = [FACT_PARTITION, "date_id", fact.columns[0]]
+    return fact.withColumn(FACT_PARTITION, month_of("date_id")).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def dim_user(t: Tables) -> DataFrame:

@@ -7,19 +7,21 @@ job goes to a folder given by the caller, or to a fresh folder under the
 checkpoint folder when none is given.
 
 Parquet has no multi-table transactions.  A job that changes several tables
-writes every table first and then writes a manifest; readers only trust a
-folder that has one.  Rerunning a job rewrites the same content, because
-every generated value is derived from the inputs.
+writes them to a new version folder and then adds the version to a manifest.
+Readers take the newest version that the manifest has, so they see all of a
+run's tables or none, and a stopped run leaves the last version as it was.
 """
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 import uuid
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 MANIFEST = "_manifest"
 
@@ -28,10 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     Uses the folder already set on the SparkContext, else the
-    ``spark.checkpoint.dir`` setting.  On a cluster a job never invents one:
-    it must be a folder that every executor can reach.  Only a local-mode
-    session, whose executors all run on this machine, falls back to a new
-    temporary folder.
+    ``spark.checkpoint.dir`` setting, else a folder in the session's warehouse,
+    which executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -39,12 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; name a folder shared by all "
-                "executors for checkpoints and job output"
-            )
-        configured = tempfile.mkdtemp(prefix="bazaarflow-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
@@ -54,6 +49,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/bazaarflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_lineage_folders: list[tuple[SparkSession, str]] = []
+
+
+@atexit.register
+def _remove_lineage_folders() -> None:
+    """Deletes what ``cut_lineage`` wrote in this process; later reads of its
+    tables end with the process."""
+    while _lineage_folders:
+        spark, folder = _lineage_folders.pop()
+        try:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        except (Py4JError, OSError):  # the JVM has gone before
+            return
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder
     and return the table read back.
@@ -68,6 +79,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/bazaarflow/_lineage/{uuid.uuid4().hex}"
+    _lineage_folders.append((spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -84,38 +96,60 @@ def write_table(
     writer.parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has a Parquet table."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+    return True
+
+
+_MANIFEST_SCHEMA = "version int, table_name string, path string"
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/{MANIFEST}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def publish(
     spark: SparkSession,
     root: str,
     tables: Mapping[str, DataFrame],
     partition_by: Mapping[str, list[str]] | None = None,
+    stored: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
-    """Write several tables under ``root`` and then a manifest naming them.
+    """Write several tables as the next version of those under ``root``.
+
+    ``stored`` names tables to which the written rows are an addition, with
+    the path of the rows that they already have; those are not written again.
+    Returns each written table's path.
 
-    The manifest is written last, so a folder with a manifest holds a
-    complete set of tables; a stop before it leaves no manifest and a rerun
-    overwrites the partial tables with identical content.
+    The manifest gets the version last, in one file.  A run that stops before
+    leaves files that no reader looks at, and the next run overwrites them.
     """
-    partition_by = partition_by or {}
-    paths = {}
+    known = _versions(spark, root)
+    version = ((known.agg({"version": "max"}).first()[0] or 0) if known is not None else 0) + 1
+    paths = {name: f"{root}/v{version}/{name}" for name in tables}
     for name, df in tables.items():
-        path = f"{root}/{name}"
-        write_table(df, path, partition_by.get(name))
-        paths[name] = path
-    manifest = spark.createDataFrame(
-        sorted(paths.items()),
-        T.StructType(
-            [
-                T.StructField("table_name", T.StringType()),
-                T.StructField("path", T.StringType()),
-            ]
-        ),
-    )
-    manifest.coalesce(1).write.mode("overwrite").json(f"{root}/{MANIFEST}")
+        write_table(df, paths[name], (partition_by or {}).get(name))
+    rows = [(version, name, path) for name, path in [*paths.items(), *(stored or {}).items()]]
+    spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/{MANIFEST}")
     return paths
 
 
 def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Tables of a folder written by :func:`publish`; fails without a manifest."""
-    manifest = spark.read.json(f"{root}/{MANIFEST}").collect()
-    return {row["table_name"]: spark.read.parquet(row["path"]) for row in manifest}
+    """The newest complete version of the tables under ``root``."""
+    known = _versions(spark, root)
+    if known is None:
+        raise FileNotFoundError(f"nothing has been published under {root}")
+    newest = known.groupBy("version", "table_name").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    last = max(row.version for row in newest)
+    return {row.table_name: spark.read.parquet(*row.paths) for row in newest if row.version == last}

@@ -1,6 +1,11 @@
 """Warehouse tables agree with SQL; keys are gap-free and stable on append."""
 
+import glob
+import os
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarflow import jobs
 from bazaarflow.operators import warehouse
@@ -80,16 +85,17 @@ def test_sales_fact_rows_and_keys_on_odd_rows(built_odd, duck_odd):
     _check_sales(built_odd["fact_sales"], duck_odd)
 
 
-def test_facts_are_partitioned_by_month(spark, sf_dir):
+def test_facts_lie_in_month_folders_sorted_by_day(spark, sf_dir):
     out = fresh_folder(spark, "test-warehouse-layout")
-    paths = jobs.load_warehouse_tables(spark, sf_dir, out)
+    jobs.load_warehouse(spark, sf_dir, out)
+    assert spark.read.parquet(f"{out}/_reference_audit").columns
     for name in warehouse.FACTS:
-        fact = spark.read.parquet(paths[name])
-        assert warehouse.FACT_PARTITION in fact.columns
-        bad = fact.filter(
-            fact[warehouse.FACT_PARTITION] != (fact["date_id"] / 100).cast("int")
-        ).count()
-        assert bad == 0
+        files = glob.glob(f"{out.removeprefix('file:')}/v1/{name}/date_month=2024*/*.parquet")
+        assert files
+        for path in files:
+            days = pq.ParquetFile(path).read(["date_id"]).column(0).to_pylist()
+            assert days == sorted(days)
+            assert {d // 100 for d in days} == {int(os.path.dirname(path)[-6:])}
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
@@ -123,9 +129,15 @@ def test_incremental_append_continues_keys_and_reruns_as_no_op(spark, sf_dir, du
     before = rows_of_spark(stored.select(*warehouse.FACT_SALES_COLUMNS))
     t = read_tables(spark, sf_dir)
     late = t.shop_orders.filter(t.shop_orders["order_date"] >= jobs.INTAKE_CUTOFF)
-    jobs.append_fact_sales(spark, t.replace(shop_orders=late), fact_path)
+    files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{fact_path}/*/*.parquet")}
+    jobs.incremental_fact_sales(spark, sf_dir, out_dir=out)
+    assert files == {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{fact_path}/*/*.parquet")}
     after = rows_of_spark(spark.read.parquet(fact_path).select(*warehouse.FACT_SALES_COLUMNS))
     assert_same_rows(after, before)
+    # A line made up for the test, of an order that the fact already has.
+    line = t.order_lines.join(late, "order_id", "left_semi").limit(1).withColumn("quantity", F.lit(77))
+    jobs.append_fact_sales(spark, t.replace(shop_orders=late, order_lines=line), fact_path)
+    assert spark.read.parquet(fact_path).count() == len(before) + 1
 
 
 @pytest.mark.parametrize("fact", warehouse.FACTS)
