@@ -29,7 +29,7 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 #: Words of which a task remembers the ids; it starts anew beyond.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 800_000
 #: Characters encoded before a task hands rows on.
 CHARS_AT_ONCE = 4 << 20
 
@@ -43,6 +43,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
+        # Spark has a task for each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.array([end_id], "<u4").tobytes()
         self.ids: dict[str, bytes] = {}
