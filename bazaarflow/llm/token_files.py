@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-#: Words of which a task remembers the ids; it starts anew beyond.
+#: Words of which a Python worker remembers the ids; it starts anew beyond.
 WORDS_KEPT = 800_000
 #: Characters encoded before a task hands rows on.
 CHARS_AT_ONCE = 4 << 20
@@ -67,9 +68,15 @@ class WordEncoder:
         return [b"".join(map(self.ids.__getitem__, words)) + self.end for words in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
+    """One for each Python worker, so that its later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_json, end_id)
+
+
 def _encoded(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = WordEncoder(tokenizer_json, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, start = _encoder(tokenizer_json, end_id), TaskContext.get().partitionId(), 0
 
         def rows(doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
             nonlocal start
