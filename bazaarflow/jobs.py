@@ -262,7 +262,7 @@ def write_clustered_tables(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def register_sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL surface and query it by name: one row per report view
-    with its row count, plus the lookups applied to one shopper and product."""
+    with its row count, and one for shopper 1's order lines."""
     t = _t(spark, data_dir)
     catalog.register_sql_surface(spark, t)
     return spark.sql(
@@ -657,7 +657,7 @@ def stream_product_ratings(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir, cp = _stream_dirs(spark, "stream_product_ratings", out_dir)
     t = _t(spark, data_dir)
     src = stream_sources.stream_table(spark, data_dir, "reviews")
-    streams.stream_product_ratings(src, t, out_dir, cp).awaitTermination()
+    streams.stream_product_ratings(src, out_dir, cp).awaitTermination()
     return streams.latest_ratings(spark, t, out_dir)
 
 

@@ -70,6 +70,8 @@ def stream_payment_type_counts(payments: DataFrame, out_root: str, checkpoint: s
 
 def latest_counts(spark, out_root: str) -> DataFrame:
     last = BatchLog(spark, out_root).last()
+    if last is None:
+        return spark.createDataFrame([], "payment_type string, payment_count long")
     return spark.read.parquet(f"{out_root}/counts/batch={last}")
 
 
@@ -113,49 +115,48 @@ def stream_hourly_order_revenue(
 
 def latest_hours(spark, out_root: str) -> DataFrame:
     last = BatchLog(spark, out_root).last()
+    if last is None:
+        return spark.createDataFrame([], "window_start timestamp_ntz, orders long, revenue decimal(38,2)")
     return spark.read.parquet(f"{out_root}/hours/batch={last}")
 
 
-def stream_product_ratings(
-    reviews: DataFrame, t: Tables, out_root: str, checkpoint: str, once: bool = True
-) -> StreamingQuery:
+def stream_product_ratings(reviews: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep each product's stored rating current as reviews arrive.
 
     Running sums per product live in the state store, so a micro-batch
-    only aggregates its own reviews.  Each micro-batch then writes a new
-    version of every product's rating: the products it touched take their
-    new value, the rest keep the previous version's.  A version's size is
-    the product count, whatever the review volume.
+    only aggregates its own reviews, and writes the new ratings of the
+    products that these are about.  :func:`latest_ratings` reads each
+    product's newest.
     """
     sums = reviews.groupBy("product_id").agg(
         F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")
     )
     spark = reviews.sparkSession
     log = BatchLog(spark, out_root)
-    base = t.products.select("product_id", "rating_avg")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        last = log.last()
-        previous = base if last is None else spark.read.parquet(f"{out_root}/ratings/batch={last}")
-        fresh = batch.select(
-            "product_id", stored_rating(F.col("rating_sum"), F.col("rating_count")).alias("_new")
-        )
-        merged = previous.join(fresh, "product_id", "left").select(
-            "product_id", F.coalesce(F.col("_new"), F.col("rating_avg")).alias("rating_avg")
+        touched = batch.select(
+            "product_id", stored_rating(F.col("rating_sum"), F.col("rating_count")).alias("rating_avg")
         )
-        write_batch_part(merged, out_root, "ratings", batch_id)
+        write_batch_part(touched, out_root, "ratings", batch_id)
         log.commit(batch_id, spark.createDataFrame([(True,)], "written boolean"))
 
     return _start(sums.writeStream.outputMode("update").foreachBatch(apply), checkpoint, once=once)
 
 
 def latest_ratings(spark, t: Tables, out_root: str) -> DataFrame:
+    """Every product's rating: the newest that the stream wrote, else the stored one."""
+    stored = t.products.select("product_id", "rating_avg")
     last = BatchLog(spark, out_root).last()
     if last is None:
-        return t.products.select("product_id", "rating_avg")
-    return spark.read.parquet(f"{out_root}/ratings/batch={last}")
+        return stored
+    written = spark.read.parquet(f"{out_root}/ratings").filter(F.col("batch") <= last)
+    newest = written.groupBy("product_id").agg(F.max_by("rating_avg", "batch").alias("_new"))
+    return stored.join(newest, "product_id", "left").select(
+        "product_id", F.coalesce("_new", "rating_avg").alias("rating_avg")
+    )
 
 
 def _products_at(spark, t: Tables, out_root: str, log: BatchLog) -> DataFrame:

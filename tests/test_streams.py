@@ -130,3 +130,19 @@ def test_stream_sinks_equal_batch_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     con = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
     assert_same_rows(rows_of_spark(job(spark, data_dir)), rows_of_duck(con, sql))
+
+
+def test_product_ratings_write_only_touched_products(spark, tmp_path):
+    # Made-up reviews in two files, so in two micro-batches.
+    land, out = str(tmp_path / "in"), str(tmp_path / "out")
+    schema = "product_id long, rating int"
+    products = spark.createDataFrame([(1, None), (2, None), (3, None)], "product_id long, rating_avg decimal(3,2)")
+    t = Tables(spark, None, {"products": products})
+    for rows in ([(1, 5), (2, 3)], [(1, 4)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(land)
+        source = spark.readStream.schema(schema).parquet(land)
+        streams.stream_product_ratings(source, out, str(tmp_path / "checkpoint")).awaitTermination()
+    written = spark.read.parquet(f"{out}/ratings")
+    assert sorted((r["batch"], r["product_id"]) for r in written.collect()) == [(0, 1), (0, 2), (1, 1)]
+    ratings = {r["product_id"]: r["rating_avg"] for r in streams.latest_ratings(spark, t, out).collect()}
+    assert {p: None if r is None else float(r) for p, r in ratings.items()} == {1: 4.5, 2: 3.0, 3: None}
