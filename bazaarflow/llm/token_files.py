@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,46 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-#: Words of which a task remembers the ids; it starts anew beyond.
-WORDS_KEPT = 800_000
-#: Characters encoded before a task hands rows on.
-CHARS_AT_ONCE = 4 << 20
+#: Words of which a Python worker remembers the ids, at about 200 bytes each; it starts anew beyond.
+WORDS_KEPT = 1_000_000
+#: Bytes encoded before a task hands rows on.
+BYTES_AT_ONCE = 4 << 20
 
 
-class WordEncoder:
-    """Ids of texts as little-endian unsigned 32-bit integers.
+class WordIds(dict[bytes, bytes]):
+    """Ids of words as little-endian unsigned 32-bit integers, worked out when first asked for.
+
+    Most words are ASCII letters, perhaps with marks at the end.  If the
+    tokenizer lower-cases letters and parts marks from them, such words go to
+    its merge table directly, without its rules for Unicode.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.plain_letters = True
+        probe = b"The QUICK brown, fox. jumps; over: LAZY! dogs?! tokenization...".split()
+        self.plain_letters = [self[x] for x in probe] == [self.of_text(x) for x in probe]
+        self.clear()
+
+    def of_text(self, text: bytes) -> bytes:
+        ids = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(b".,;:!?")
+        if not self.plain_letters or not letters.isalpha():
+            ids = self.of_text(word)
+        elif letters == word and word.islower():
+            merged = [x.id for x in self.merge(word.decode())]
+            ids = pack(f"<{len(merged)}I", *merged)
+        else:
+            ids = self[letters.lower()] + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
+        self[word] = ids
+        return ids
+
+
+class TextEncoder:
+    """Ids of UTF-8 texts as little-endian unsigned 32-bit integers.
 
     Some tokenizers drop white space and never join what it parts.  For them
     each distinct word is encoded once and looked up afterwards, which gives
@@ -45,35 +79,34 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, end_id: int):
         # Spark has a task for each core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.ids: dict[str, bytes] = {}
-        probe = ["It's", "1,234", "naïve", "a"]
-        self.by_word = self._encode([" ".join(probe), "\n" + "\n ".join(probe) + " "]) == [b"".join(self._encode(probe))] * 2
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, closed by the end id."""
+        self.words = WordIds(Tokenizer.from_str(tokenizer_json))
+        self.end = pack("<I", end_id)
+        probe = [b"It's", b"1,234", "naïve".encode(), b"a"]
+        texts = [space.join([b"", *probe, b""]) for space in (b" ", b"\n", b" \n", b"\t", b"\r", b"\x0b", b"\x0c")]
+        self.by_word = {self.words.of_text(x) for x in texts} == {b"".join(map(self.words.of_text, probe))}
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text, closed by the end id."""
         if not self.by_word:
-            return [x + self.end for x in self._encode(texts)]
-        split = [x.replace("\n", " ").split(" ") for x in texts]
-        if len(self.ids) > WORDS_KEPT:
-            self.ids = {}
-        new = list({w for words in split for w in words}.difference(self.ids))
-        self.ids.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.ids.__getitem__, words)) + self.end for words in split]
+            return self.words.of_text(text) + self.end
+        if len(self.words) > WORDS_KEPT:
+            self.words.clear()
+        return b"".join(map(self.words.__getitem__, text.split())) + self.end
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end_id: int) -> TextEncoder:
+    """One for each Python worker, so that its later tasks know the words of earlier ones."""
+    return TextEncoder(tokenizer_json, end_id)
 
 
 def _encoded(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = WordEncoder(tokenizer_json, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, start = _encoder(tokenizer_json, end_id), TaskContext.get().partitionId(), 0
 
-        def rows(doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        def rows(doc_ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
             nonlocal start
-            ids = encoder.encode(texts)
+            ids = [encoder.encode(x) for x in texts]
             ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
             flat = np.frombuffer(b"".join(ids), "<i4")
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array(flat))
@@ -84,14 +117,14 @@ def _encoded(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFram
             )
 
         for batch in batches:
-            doc_ids, column = batch.column("doc_id"), batch.column("text")
-            first, texts, chars = 0, [], 0
+            doc_ids, column = batch.column("doc_id"), batch.column("text").cast(pa.binary())
+            first, texts, size = 0, [], 0
             for i, text in enumerate(column):
-                texts.append(text.as_py() or "")
-                chars += len(texts[-1])
-                if chars >= CHARS_AT_ONCE or i + 1 == len(column):
+                texts.append(text.as_py() or b"")
+                size += len(texts[-1])
+                if size >= BYTES_AT_ONCE or i + 1 == len(column):
                     yield rows(doc_ids.slice(first, len(texts)), texts)
-                    first, texts, chars = i + 1, [], 0
+                    first, texts, size = i + 1, [], 0
 
     return documents.mapInArrow(run, "doc_id long, part int, part_start long, ids array<int>")
 
