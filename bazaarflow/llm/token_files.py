@@ -30,6 +30,7 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
+FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 #: Words of which a Python worker remembers the ids, at about 200 bytes each; it starts anew beyond.
 WORDS_KEPT = 1_000_000
 #: Bytes encoded before a task hands rows on.
@@ -107,13 +108,14 @@ def _encoded(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFram
         def rows(doc_ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
             nonlocal start
             ids = [encoder.encode(x) for x in texts]
-            ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            ends = np.cumsum(sizes)
             flat = np.frombuffer(b"".join(ids), "<i4")
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array(flat))
             starts = pa.array(start + np.concatenate(([0], ends[:-1])))
             start += int(ends[-1])
             return pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(np.full(len(ids), part, np.int32)), starts, lists], ["doc_id", "part", "part_start", "ids"]
+                [doc_ids, pa.array(np.full(len(ids), part, np.int32)), starts, pa.array(sizes), lists], ["doc_id", "part", "part_start", "n_tokens", "ids"]
             )
 
         for batch in batches:
@@ -126,7 +128,7 @@ def _encoded(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFram
                     yield rows(doc_ids.slice(first, len(texts)), texts)
                     first, texts, size = i + 1, [], 0
 
-    return documents.mapInArrow(run, "doc_id long, part int, part_start long, ids array<int>")
+    return documents.mapInArrow(run, FILE_SCHEMA)
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -149,9 +151,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, ids) of files that ``write_token_files`` wrote; ``start``
     counts the ids of all documents before this one."""
-    schema = "doc_id long, part int, part_start long, ids array<int>"
-    rows = spark.read.schema(schema).orc(path)
-    sizes = rows.groupBy("part").agg(F.max(F.col("part_start") + F.size("ids")).alias("n"))
+    rows = spark.read.schema(FILE_SCHEMA).orc(path)
+    sizes = rows.groupBy("part").agg(F.max(F.col("part_start") + F.col("n_tokens")).alias("n"))
     # One row for each part that was written, so small whatever the input.
     before = sizes.alias("p").join(
         F.broadcast(sizes.select(F.col("part").alias("earlier"), F.col("n").alias("m"))), F.col("earlier") < F.col("part"), "left"
