@@ -10,6 +10,7 @@ in parallel.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,8 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
+#: ASCII marks but the apostrophe, which can begin a token such as 's.
+MARKS = string.punctuation.replace("'", "").encode()
 #: Words of which a Python worker remembers the ids, at about 200 bytes each; it starts anew beyond.
 WORDS_KEPT = 1_000_000
 #: Bytes encoded before a task hands rows on.
@@ -40,15 +43,15 @@ BYTES_AT_ONCE = 4 << 20
 class WordIds(dict[bytes, bytes]):
     """Ids of words as little-endian unsigned 32-bit integers, worked out when first asked for.
 
-    Most words are ASCII letters, perhaps with marks at the end.  If the
-    tokenizer lower-cases letters and parts marks from them, such words go to
-    its merge table directly, without its rules for Unicode.
+    If the tokenizer lower-cases letters and parts marks from them, words are
+    looked up without the marks at their end, and those of ASCII letters alone
+    go to its merge table directly, without its rules for Unicode.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
         self.plain_letters = True
-        probe = b"The QUICK brown, fox. jumps; over: LAZY! dogs?! tokenization...".split()
+        probe = b"The QUICK brown, fox. jumps; over: LAZY! dogs?! tokenization... up-(%%% na\xc3\xafve, 12.".split()
         self.plain_letters = [self[x] for x in probe] == [self.of_text(x) for x in probe]
         self.clear()
 
@@ -57,14 +60,18 @@ class WordIds(dict[bytes, bytes]):
         return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        letters = word.rstrip(b".,;:!?")
-        if not self.plain_letters or not letters.isalpha():
+        stem = word.rstrip(MARKS)
+        if not self.plain_letters:
             ids = self.of_text(word)
-        elif letters == word and word.islower():
+        elif len(stem) < len(word) and stem[-1:].isalnum():
+            ids = self[stem] + self[word[len(stem) :]]
+        elif not word.isalpha():
+            ids = self.of_text(word)
+        elif not word.islower():
+            ids = self[word.lower()]
+        else:
             merged = [x.id for x in self.merge(word.decode())]
             ids = pack(f"<{len(merged)}I", *merged)
-        else:
-            ids = self[letters.lower()] + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
         self[word] = ids
         return ids
 
