@@ -28,6 +28,7 @@ from bazaarflow.operators import (
     orders,
     reports,
     reviews,
+    trends,
     warehouse,
 )
 from bazaarflow.plans.storage import cut_lineage, fresh_folder, is_written, publish, write_table
@@ -174,6 +175,26 @@ def repeat_purchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.repeat_purchase_gap(_t(spark, data_dir))
 
 
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.basket_size_distribution(_t(spark, data_dir))
+
+
+def seller_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.seller_cohort_revenue(_t(spark, data_dir))
+
+
+def seller_monthly_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.seller_monthly_settlement(_t(spark, data_dir))
+
+
+def product_stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.product_stockout_risk(_t(spark, data_dir))
+
+
+def warehouse_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.warehouse_monthly_scorecard(_t(spark, data_dir))
+
+
 # -- integrity audits and deletes ---------------------------------------------
 
 

@@ -220,10 +220,8 @@ def fact_sales(t: Tables, first_id: int = 1, rows: DataFrame | None = None) -> D
     return keyed.select(*FACT_SALES_COLUMNS)
 
 
-def fact_payment(t: Tables, payment_types: DataFrame | None = None, payment_statuses: DataFrame | None = None) -> DataFrame:
-    """Payments with lookup keys; dated and valued (order total) once paid."""
-    payment_types = dim_payment_type(t) if payment_types is None else payment_types
-    payment_statuses = dim_payment_status(t) if payment_statuses is None else payment_statuses
+def with_paid_amounts(t: Tables, payments: DataFrame) -> DataFrame:
+    """``payments`` with date_id and paid_amount (the order's total), both NULL until paid."""
     orders = (
         t.shop_orders.select("order_id", "total_amount")
         .join(order_line_totals(t.order_lines), "order_id", "left")
@@ -232,43 +230,48 @@ def fact_payment(t: Tables, payment_types: DataFrame | None = None, payment_stat
             F.coalesce(F.col("lines_total").cast("decimal(12,2)"), F.col("total_amount")).alias("_order_total"),
         )
     )
-    keyed = assign_dense_ids(t.payments, ["payment_id"], "payment_fact_id")
     paid = F.col("paid_at").isNotNull()
     return (
-        keyed.join(orders, "order_id", "left")
+        payments.join(orders, "order_id", "left")
+        .withColumn("date_id", F.when(paid, date_id(F.col("paid_at"))))
+        .withColumn("paid_amount", F.when(paid, F.col("_order_total")).cast("decimal(12,2)"))
+    )
+
+
+def fact_payment(t: Tables, payment_types: DataFrame | None = None, payment_statuses: DataFrame | None = None) -> DataFrame:
+    """Payments with lookup keys; dated and valued (order total) once paid."""
+    payment_types = dim_payment_type(t) if payment_types is None else payment_types
+    payment_statuses = dim_payment_status(t) if payment_statuses is None else payment_statuses
+    keyed = assign_dense_ids(t.payments, ["payment_id"], "payment_fact_id")
+    return (
+        with_paid_amounts(t, keyed)
         .join(payment_types, F.col("payment_type") == F.col("payment_type_name"), "left")
         .join(payment_statuses, F.col("payment_status") == F.col("payment_status_name"), "left")
         .select(
-            "payment_fact_id",
-            "payment_id",
-            "order_id",
-            "payment_type_id",
-            "payment_status_id",
-            F.when(paid, date_id(F.col("paid_at"))).alias("date_id"),
-            F.when(paid, F.col("_order_total")).cast("decimal(12,2)").alias("paid_amount"),
+            "payment_fact_id", "payment_id", "order_id", "payment_type_id", "payment_status_id", "date_id", "paid_amount"
         )
     )
 
 
+def with_delivery_days(t: Tables, shipments: DataFrame) -> DataFrame:
+    """``shipments`` with date_id and delivery_days (order to dispatch), both NULL until dispatched."""
+    shipped = F.col("shipped_at").isNotNull()
+    days = days_between_dates(F.col("order_date"), F.col("shipped_at"))
+    return (
+        shipments.join(t.shop_orders.select("order_id", "order_date"), "order_id", "left")
+        .withColumn("date_id", F.when(shipped, date_id(F.col("shipped_at"))))
+        .withColumn("delivery_days", F.when(shipped, days).cast("int"))
+    )
+
+
 def fact_shipment(t: Tables, shipment_statuses: DataFrame | None = None) -> DataFrame:
     """Shipments with a status key, dispatch date and days from order to dispatch."""
     shipment_statuses = dim_shipment_status(t) if shipment_statuses is None else shipment_statuses
     keyed = assign_dense_ids(t.shipments, ["shipment_id"], "shipment_fact_id")
-    orders = t.shop_orders.select("order_id", "order_date")
-    shipped = F.col("shipped_at").isNotNull()
     return (
-        keyed.join(orders, "order_id", "left")
+        with_delivery_days(t, keyed)
         .join(shipment_statuses, F.col("shipment_status") == F.col("shipment_status_name"), "left")
-        .select(
-            "shipment_fact_id",
-            "shipment_id",
-            "order_id",
-            "shipment_status_id",
-            F.when(shipped, date_id(F.col("shipped_at"))).alias("date_id"),
-            F.when(shipped, days_between_dates(F.col("order_date"), F.col("shipped_at")))
-            .cast("int")
-            .alias("delivery_days"),
-        )
+        .select("shipment_fact_id", "shipment_id", "order_id", "shipment_status_id", "date_id", "delivery_days")
     )
 
 

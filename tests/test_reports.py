@@ -3,7 +3,7 @@
 import pytest
 
 from bazaarflow import jobs
-from bazaarflow.operators import analytics, lookups, reports
+from bazaarflow.operators import analytics, lookups, reports, trends
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -39,6 +39,11 @@ CASES = [
     (jobs.cart_conversion_by_category, analytics.CART_CONVERSION_BY_CATEGORY_SQL),
     (jobs.review_rating_drift, analytics.REVIEW_RATING_DRIFT_SQL),
     (jobs.repeat_purchase_gap, analytics.REPEAT_PURCHASE_GAP_SQL),
+    (jobs.basket_size_distribution, trends.BASKET_SIZE_DISTRIBUTION_SQL),
+    (jobs.seller_cohort_revenue, trends.SELLER_COHORT_REVENUE_SQL),
+    (jobs.seller_monthly_settlement, trends.SELLER_MONTHLY_SETTLEMENT_SQL),
+    (jobs.product_stockout_risk, trends.PRODUCT_STOCKOUT_RISK_SQL),
+    (jobs.warehouse_monthly_scorecard, trends.WAREHOUSE_MONTHLY_SCORECARD_SQL),
 ]
 
 
