@@ -63,7 +63,7 @@ class WordIds(dict[bytes, bytes]):
         stem = word.rstrip(MARKS)
         if not self.plain_letters:
             ids = self.of_text(word)
-        elif len(stem) < len(word) and stem[-1:].isalnum():
+        elif len(stem) < len(word) and stem.isalnum():
             ids = self[stem] + self[word[len(stem) :]]
         elif not word.isalpha():
             ids = self.of_text(word)
