@@ -88,5 +88,5 @@ def redirect_aware_url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of each document that repeat earlier ones, up to one edit."""
+    """Lines of each document that repeat earlier ones, also with small changes."""
     return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
