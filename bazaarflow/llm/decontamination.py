@@ -2,9 +2,10 @@
 
 Texts are reduced to templates: words in lower case, with numbers, names and
 units replaced by a placeholder of their type.  Windows of five template words
-are joined by hash.  Where an item has placeholders, what fills them must
+are joined by hash.  Where a window has placeholders, what fills them must
 correspond: one value of the item always stands for the same value of the
-document, and the other way round.
+document, and the other way round.  Windows are also joined by their plain words
+in lower case, which need nothing else.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ _BREAKS = r"[\x00-/:-@\[-`{-£¥-©«-¯±-´¶-¸»¿\u2000-\u206f\u3000-\u303f
 
 
 def _marked(text: Column) -> Column:
-    """The text in lower case, with a mark before each name: a capitalised word
-    inside a sentence."""
-    return F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r" (?<=[\p{Ll},;] )(?=\p{Lu}\p{Ll})", f" {NAME}"))
+    """The text in lower case, with a mark before each name: a capitalised word.
+    At the start of a sentence other words have capitals too; taken for names,
+    they stand for themselves."""
+    return F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}])", NAME))
 
 
 def _words(marked: Column) -> Column:
@@ -43,7 +45,8 @@ def _words(marked: Column) -> Column:
 
 def _values(text: Column) -> Column:
     """The words that the template's words stand for, one for each."""
-    return _words(F.regexp_replace(_marked(text), r"([0-9])[.,](?=[0-9])", "$1"))
+    plain = F.regexp_replace(_marked(text), rf"{NAME}(?=\p{{L}})", "")
+    return _words(F.regexp_replace(plain, r"([0-9])[.,](?=[0-9])", "$1"))
 
 
 def _template(text: Column) -> Column:
@@ -57,43 +60,54 @@ def _is_slot(word: Column) -> Column:
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, window) for each window of five template words; at counts from 0."""
-    words = texts.select(key, F.transform(_template(F.col("text")), lambda w: F.xxhash64(w)).alias("t0"))
+    """(key, at, own, window, plain) for each window of five words, once as a
+    template and once with its plain words, if they differ; at counts from 0, and
+    own is the template's window."""
+    hashes = lambda words: F.transform(words, lambda w: F.xxhash64(w))
+    words = texts.select(key, hashes(_template(F.col("text"))).alias("t0"), hashes(_values(F.col("text"))).alias("v0"))
     # The words beside their successors, so that each row of the zipped arrays is a window.
-    later = [F.slice("t0", k + 1, F.greatest(F.size("t0") - k, F.lit(0))).alias(f"t{k}") for k in range(1, WINDOW_WORDS)]
-    zipped = words.select(key, "t0", *later).select(key, F.arrays_zip(*[f"t{k}" for k in range(WINDOW_WORDS)]).alias("z"))
+    later = [F.slice(f"{c}0", k + 1, F.greatest(F.size(f"{c}0") - k, F.lit(0))).alias(f"{c}{k}") for c in "tv" for k in range(1, WINDOW_WORDS)]
+    zipped = words.select(key, "t0", "v0", *later).select(key, F.arrays_zip(*[f"{c}{k}" for c in "tv" for k in range(WINDOW_WORDS)]).alias("z"))
     # The outer form, as the plain one adds a filter that works the template out again, once for each array.
     rows = zipped.select(key, F.posexplode_outer("z").alias("at", "w")).filter(F.col(f"w.t{WINDOW_WORDS - 1}").isNotNull())
-    return rows.select(key, "at", F.xxhash64(*[f"w.t{k}" for k in range(WINDOW_WORDS)]).alias("window"))
+    own, value = [F.xxhash64(*[f"w.{c}{k}" for k in range(WINDOW_WORDS)]) for c in "tv"]
+    form = lambda window, plain: F.struct(window.alias("window"), F.lit(plain).alias("plain"))
+    both = rows.select(key, "at", own.alias("own"), value.alias("value"))
+    forms = F.when(F.col("own") == F.col("value"), F.array(form(F.col("own"), True))).otherwise(F.array(form(F.col("own"), False), form(F.col("value"), True)))
+    return both.select(key, "at", "own", F.explode(forms).alias("f")).select(key, "at", "own", "f.*")
 
 
 def _crossed_slots(matches: DataFrame, documents: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, item_id, shift) of alignments whose values don't correspond.
+    """(doc_id, item_id, shift, crossed): the item's places whose values don't
+    correspond, for alignments that have any.
 
-    Only documents with a match to an item that has placeholders are read.
+    Only documents with a match that needs its placeholders are read.
     """
     both = F.struct(_values(F.col("text")).alias("w"), _template(F.col("text")).alias("t"))
-    slotted = items.select("item_id", both.alias("i")).filter(F.exists("i.t", _is_slot))
-    wanted = matches.join(slotted, "item_id").groupBy("doc_id", "item_id", "shift").agg(F.first("i").alias("i"), F.collect_set("item_at").alias("ats"))
+    where = ["doc_id", "item_id", "shift"]
+    wanted = matches.filter("NOT plain").groupBy(*where).agg(F.collect_set("item_at").alias("ats")).join(items.select("item_id", both.alias("i")), "item_id")
     found = documents.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", both.alias("d")).join(wanted, "doc_id")
     places = F.array_distinct(F.flatten(F.transform("ats", lambda at: F.sequence(at, at + WINDOW_WORDS - 1))))
-    pairs = (
-        found.select("doc_id", "item_id", "shift", "i", "d", F.explode(places).alias("at"))
+    pairs = cut_lineage(
+        found.select(*where, "i", "d", F.explode(places).alias("at"))
         .filter(_is_slot(F.get("i.t", F.col("at"))))
-        .select("doc_id", "item_id", "shift", F.get("i.w", F.col("at")).alias("theirs"), F.get("d.w", F.col("at") + F.col("shift")).alias("ours"))
+        .select(*where, "at", F.get("i.w", F.col("at")).alias("theirs"), F.get("d.w", F.col("at") + F.col("shift")).alias("ours"))
         .distinct()
     )
-    where = ["doc_id", "item_id", "shift"]
-    split = [pairs.groupBy(*where, side).count().filter("count > 1").select(where) for side in ("theirs", "ours")]
-    return split[0].unionByName(split[1]).distinct()
+    split = []
+    for side, other in (("theirs", "ours"), ("ours", "theirs")):
+        several = pairs.groupBy(*where, side).agg(F.min(other).alias("a"), F.max(other).alias("b")).filter("a != b")
+        split.append(pairs.join(several.select(*where, side), [*where, side], "left_semi").select(*where, "at"))
+    return split[0].unionByName(split[1]).groupBy(*where).agg(F.collect_set("at").alias("crossed"))
 
 
 def contaminated_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, similarity) for each document that holds a benchmark item.
 
     ``similarity`` is the share of the item's windows of five template words
-    that the document has, 0.8 or more.  Windows count only from alignments
-    in which numbers, names and units correspond.
+    that the document has, 0.8 or more.  A window counts if its plain words are
+    there, in any case, or if its numbers, names and units correspond to those of
+    the document.
 
     Items of fewer than five words, and null or empty texts on either side,
     match nothing.  Rows of ``items`` that repeat an item_id count as one
@@ -102,19 +116,21 @@ def contaminated_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
     """
     items = items.filter("item_id IS NOT NULL AND text IS NOT NULL").groupBy("item_id").agg(F.min("text").alias("text"))
     theirs = cut_lineage(_windows(items, "item_id").withColumnRenamed("at", "item_at"))
-    totals = theirs.groupBy("item_id").agg(F.count_distinct("window").alias("n"))
+    totals = theirs.groupBy("item_id").agg(F.count_distinct("own").alias("n"))
     known = F.broadcast(theirs) if theirs.count() <= BROADCAST_WINDOWS else theirs
-    ours = _windows(documents.filter("doc_id IS NOT NULL"), "doc_id")
-    matches = ours.join(known, "window").select("doc_id", "item_id", "window", "item_at", (F.col("at") - F.col("item_at")).alias("shift"))
+    ours = _windows(documents.filter("doc_id IS NOT NULL"), "doc_id").select("doc_id", "at", "window", F.col("plain").alias("ours_plain"))
+    plain, shift = F.col("plain") & F.col("ours_plain"), F.col("at") - F.col("item_at")
+    matches = ours.join(known, "window").select("doc_id", "item_id", "own", "item_at", shift.alias("shift"), plain.alias("plain"))
     matches = cut_lineage(matches)
     enough = F.col("found") >= SIMILARITY * F.col("n")
-    held = matches.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("found")).join(totals, "item_id").filter(enough)
+    held = matches.groupBy("doc_id", "item_id").agg(F.count_distinct("own").alias("found")).join(totals, "item_id").filter(enough)
     likely = cut_lineage(matches.join(held.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi"))
     crossed = _crossed_slots(likely, documents, items)
-    straight = likely.join(crossed, ["doc_id", "item_id", "shift"], "left_anti")
+    covers = F.exists("crossed", lambda at: at.between(F.col("item_at"), F.col("item_at") + WINDOW_WORDS - 1))
+    straight = likely.join(crossed, ["doc_id", "item_id", "shift"], "left").filter(F.col("plain") | F.col("crossed").isNull() | ~covers)
     return (
         straight.groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("window").alias("found"))
+        .agg(F.count_distinct("own").alias("found"))
         .join(totals, "item_id")
         .filter(enough)
         .select("doc_id", "item_id", (F.col("found") / F.col("n")).alias("similarity"))
