@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.llm import (
+    byte_tokens,
     decontamination,
     language_model,
     line_dedup,
     mixing,
     quality,
     repeated_text,
+    search,
     simhash,
     token_files,
     toxicity,
@@ -90,3 +92,21 @@ def redirect_aware_url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document that repeat earlier ones, also with small changes."""
     return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def byte_tokens_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and checksums of them and of the text decoded from them."""
+    ranks = byte_tokens.read_ranks(byte_tokens.default_ranks())
+    decoded = byte_tokens.decode(byte_tokens.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    numbers = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(numbers, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.top_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), size=50)
