@@ -18,6 +18,7 @@ from itertools import pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -32,9 +33,9 @@ CHUNK, OVERLAP = 1 << 16, 1 << 10
 #: A boundary depends on this many characters after it at most.
 LOOKAHEAD = 2
 #: Pre-tokens that a task remembers, and the length up to which it does.
-KEPT, KEPT_LENGTH = 300_000, 32
-#: UTF-8 bytes of texts encoded between two results.
-BYTES_AT_ONCE = 8 << 20
+KEPT, KEPT_LENGTH = 100_000, 32
+#: UTF-8 bytes encoded, and ids decoded, between two results.
+AT_ONCE = 4 << 20
 
 TOKENS = "doc_id long, ids array<int>"
 
@@ -71,20 +72,23 @@ def _lists(ids: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
+def _slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``AT_ONCE``, by each row's size."""
+    shares = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // AT_ONCE
+    begins = np.flatnonzero(np.diff(shares, prepend=-1)).tolist()
+    for a, b in pairwise([*begins, len(batch)]):
+        yield batch.slice(a, b - a)
+
+
 def _encode_whole(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Rows of ``TOKENS`` for texts that one task takes whole."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, split = _Encoder(ranks), regex.compile(PATTERN).findall
         for batch in batches:
-            first, ids, size = 0, [], 0
-            for i, text in enumerate(batch.column("text")):
-                text = text.as_py() or ""
-                ids.append(encoder.encode(split(text)))
-                size += len(text)
-                if size >= BYTES_AT_ONCE or i + 1 == len(batch):
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(ids)), _lists(ids)], ["doc_id", "ids"])
-                    first, ids, size = i + 1, [], 0
+            for rows in _slices(batch, pc.binary_length(batch.column("text"))):
+                ids = [encoder.encode(split(text.as_py() or "")) for text in rows.column("text")]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), _lists(ids)], ["doc_id", "ids"])
 
     return texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, TOKENS)
 
@@ -182,9 +186,10 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = {rank: token for token, rank in ranks.items()}
         for batch in batches:
-            lists = batch.column("ids").fill_null([])
-            ends, ids = lists.offsets.to_pylist(), lists.values.to_numpy()
-            texts = [b"".join(map(by_id.__getitem__, ids[a:b].tolist())) for a, b in pairwise(ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+            for rows in _slices(batch, batch.column("ids").value_lengths()):
+                lists = rows.column("ids")
+                ids, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+                texts = [b"".join(map(by_id.__getitem__, ids[a:b].tolist())) for a, b in pairwise([0, *ends.tolist()])]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, f"{TOKENS}, decoded binary")

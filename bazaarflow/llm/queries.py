@@ -19,7 +19,7 @@ from bazaarflow.llm import (
     toxicity,
     url_rules,
 )
-from bazaarflow.plans.storage import fresh_folder
+from bazaarflow.plans.storage import cut_lineage, fresh_folder
 from bazaarflow.sources.reader import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -97,7 +97,9 @@ def near_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_tokens_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, and checksums of them and of the text decoded from them."""
     ranks = byte_tokens.read_ranks(byte_tokens.default_ranks())
-    decoded = byte_tokens.decode(byte_tokens.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    # Written first, so that no executor holds the workers of both directions at once.
+    tokens = cut_lineage(byte_tokens.encode(read_table(spark, data_dir, "documents"), ranks))
+    decoded = byte_tokens.decode(tokens, ranks)
     numbers = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id",
