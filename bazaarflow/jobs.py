@@ -11,6 +11,7 @@ Run one from the command line with ``python -m bazaarflow JOB DATA_DIR``.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from bazaarflow.operators import (
     models,
     catalog,
     deletes,
+    harmonise,
+    intake,
     integrity,
     loading,
     lookups,
@@ -33,6 +36,8 @@ from bazaarflow.operators import (
 )
 from bazaarflow.plans.storage import cut_lineage, fresh_folder, is_written, publish, write_table
 from bazaarflow.sources.reader import read_tables, table_path
+from bazaarflow.sources.schemas import OPERATIONAL
+from bazaarflow.sources.warehouse_schemas import WAREHOUSE_SPECS
 from bazaarflow.streaming import sources as stream_sources
 from bazaarflow.streaming import streams
 
@@ -262,6 +267,53 @@ def load_operational_tables(spark: SparkSession, data_dir: str, out_dir: str | N
     return loading.load_operational_tables(spark, data_dir, out_dir)
 
 
+def load_valid_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every table row by row; how many rows were rejected, by table and key.
+
+    Accepted rows are published under their table's name, rejected ones with
+    their rules as ``rejected_<table>``."""
+    out_dir = out_dir or fresh_folder(spark, "load_valid_rows")
+    paths = intake.accept_tables(_t(spark, data_dir), f"{out_dir}/{uuid.uuid4().hex}")
+    publish(spark, out_dir, {}, stored=paths)
+    return intake.rejected_by_key({s.name: spark.read.parquet(paths[f"rejected_{s.name}"]) for s in OPERATIONAL})
+
+
+BATCHES_FROM = "2025-01-01 00:00:00"
+
+
+def append_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = BATCHES_FROM) -> DataFrame:
+    """Append the shoppers registered from ``cutoff`` on to those before, in daily batches.
+
+    The stored rows are published first, and then once more together with the
+    appended ones, without being written again."""
+    shoppers = _t(spark, data_dir).shoppers
+    out_dir = out_dir or fresh_folder(spark, "append_rows")
+    early = F.coalesce(F.col("registration_date") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    stored = publish(spark, out_dir, {"shoppers": shoppers.filter(early)})["shoppers"]
+    appended = intake.append_daily_batches(spark.read.parquet(stored), shoppers.filter(~early))
+    paths = publish(
+        spark, out_dir, {"outcomes": appended.outcomes, "shoppers": appended.new_rows}, stored={"shoppers": stored}
+    )
+    return spark.read.parquet(paths["outcomes"])
+
+
+def harmonise_text_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the tables with one spelling per code; every stored spelling and what it became."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "harmonise_text_codes")
+    codes = cut_lineage(harmonise.text_codes(t))
+    paths = publish(spark, out_dir, {**harmonise.with_canonical_codes(t, codes), "codes": codes})
+    return spark.read.parquet(paths["codes"])
+
+
+def merge_duplicate_shoppers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge accounts with one email; each account merged away and what moved from it."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "merge_duplicate_shoppers")
+    tables, report = harmonise.merge_accounts(t, cut_lineage(harmonise.duplicate_accounts(t)))
+    return spark.read.parquet(publish(spark, out_dir, {**tables, "merged_accounts": report})["merged_accounts"])
+
+
 def write_clustered_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four indexed tables clustered by their lookup column."""
     t = _t(spark, data_dir)
@@ -537,6 +589,15 @@ def warehouse_integrity(spark: SparkSession, data_dir: str, out_dir: str | None
     return warehouse.warehouse_integrity({n: spark.read.parquet(p) for n, p in paths.items()})
 
 
+def warehouse_schema_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the warehouse, then check each written column against its declaration.
+
+    Reading with the declared types fails if a table was written with others."""
+    out_dir = out_dir or fresh_folder(spark, "warehouse_schema_check")
+    paths = load_warehouse_tables(spark, data_dir, out_dir)
+    return warehouse.schema_check({n: spark.read.schema(WAREHOUSE_SPECS[n].schema).parquet(p) for n, p in paths.items()})
+
+
 def incremental_fact_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = INTAKE_CUTOFF
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from bazaarflow.operators.integrity import CHECK_SQL, length_sql_condition, row_violation_flags
 from bazaarflow.plans.identity import assign_dense_ids
-from bazaarflow.plans.storage import write_table
+from bazaarflow.plans.storage import publish
 from bazaarflow.sources.reader import Tables, table_path
 from bazaarflow.sources.schemas import OPERATIONAL, SPECS, TableSpec
 
@@ -122,9 +122,10 @@ def load_operational_tables(
 ) -> DataFrame:
     """Validate and write each operational table; one row per table.
 
-    A table with no violating row is written to ``out_dir/<table>`` with its
-    declared types.  A table with any is not written; its violating rows and
-    the rules they break go to ``out_dir/_quarantine/<table>``.
+    A table with no violating row is written with its declared types.  A table
+    with any is not; its violating rows and the rules that they break go to
+    ``quarantine_<table>``.  Each run publishes a new version under ``out_dir``,
+    so a table that is rejected has no rows from an earlier run either.
     """
     now = now or datetime.datetime(2026, 1, 1)
     frames = {s.name: read_raw(spark, data_dir, s, now) for s in OPERATIONAL}
@@ -139,18 +140,12 @@ def load_operational_tables(
             F.count(F.when(F.size("_rules") > 0, 1)).alias("bad"),
         ).select(F.lit(name).alias("table_name"), "rows", "bad")
         counts = one if counts is None else counts.unionByName(one)
-    stats = {r["table_name"]: r for r in counts.collect()}
-    summary = []
-    for spec in OPERATIONAL:
-        rows, bad = int(stats[spec.name]["rows"]), int(stats[spec.name]["bad"])
-        loaded = bad == 0
-        if loaded:
-            write_table(frames[spec.name], f"{out_dir}/{spec.name}")
-        else:
-            write_table(
-                flagged[spec.name].filter(F.size("_rules") > 0), f"{out_dir}/_quarantine/{spec.name}"
-            )
-        summary.append((spec.name, rows, bad, loaded))
+    summary = [(r.table_name, r.rows, r.bad, r.bad == 0) for r in counts.collect()]
+    written = {
+        name if loaded else f"quarantine_{name}": frames[name] if loaded else flagged[name].filter(F.size("_rules") > 0)
+        for name, _, _, loaded in summary
+    }
+    publish(spark, out_dir, written)
     return spark.createDataFrame(summary, LOAD_SUMMARY_SCHEMA)
 
 

@@ -9,13 +9,17 @@ assigned with a chunked numbering, never a single-partition window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarflow.functions.columns import date_id, days_between_dates
+from bazaarflow.functions.columns import date_id, days_between_dates, longer_than
+from bazaarflow.operators.integrity import length_sql_condition
 from bazaarflow.operators.sales import order_line_totals, sales_rows
 from bazaarflow.plans.identity import assign_dense_ids
 from bazaarflow.sources.reader import Tables
+from bazaarflow.sources.warehouse_schemas import WAREHOUSE_SPECS
 
 DIMENSIONS = (
     "dim_user",
@@ -350,6 +354,37 @@ def warehouse_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def schema_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of the given warehouse tables: its declared type and text length,
+    how many rows have NULL in it, and how many break its declaration.
+
+    Those are rows with text that is too long, in UTF-16 code units, or without
+    a value in the table's first column, its key.  Each table is read once.
+    """
+    frames = []
+    for name, df in tables.items():
+        spec = WAREHOUSE_SPECS[name]
+        rows = []
+        for c in spec.columns:
+            missing = F.count(F.when(F.col(c.name).isNull(), 1))
+            if c.name in spec.key:
+                broken = missing
+            else:
+                broken = F.count(F.when(longer_than(F.col(c.name), c.max_length), 1)) if c.max_length else F.lit(0).cast("long")
+            rows.append(
+                F.struct(
+                    F.lit(name).alias("table_name"),
+                    F.lit(c.name).alias("column_name"),
+                    F.lit(c.dtype.simpleString()).alias("data_type"),
+                    F.lit(c.max_length).cast("int").alias("max_length"),
+                    missing.alias("null_rows"),
+                    broken.alias("violations"),
+                )
+            )
+        frames.append(df.agg(F.array(*rows).alias("_columns")).select(F.inline("_columns")))
+    return reduce(DataFrame.unionByName, frames)
+
+
 # SQL statements of the facts and of the audit over the operational tables,
 # used to cross-check the DataFrame plans.  Sales fact keys are not stated:
 # rows tied on (order_id, product_id) may differ and take their keys in any
@@ -466,3 +501,34 @@ def _load_counts_sql() -> str:
 
 # Rows written per warehouse table by a full load.
 LOAD_WAREHOUSE_SQL = _load_counts_sql()
+
+
+def _schema_check_sql() -> str:
+    tables = {
+        "dim_user": DIM_USER_SQL,
+        "dim_seller": DIM_SELLER_SQL,
+        "dim_category": DIM_CATEGORY_SQL,
+        "dim_product": DIM_PRODUCT_SQL,
+        "dim_date": DIM_DATE_SQL,
+        "dim_payment_type": DIM_PAYMENT_TYPE_SQL,
+        "dim_payment_status": DIM_PAYMENT_STATUS_SQL,
+        "dim_shipment_status": DIM_SHIPMENT_STATUS_SQL,
+        "fact_sales": f"SELECT 1 AS sales_id, * FROM ({FACT_SALES_ROWS_SQL})",
+        "fact_payment": FACT_PAYMENT_SQL,
+        "fact_shipment": FACT_SHIPMENT_SQL,
+    }
+    parts = []
+    for name, sql in tables.items():
+        for i, c in enumerate(WAREHOUSE_SPECS[name].columns):
+            missing = f"COUNT(*) FILTER (WHERE {c.name} IS NULL)"
+            too_long = f"COUNT(*) FILTER (WHERE {length_sql_condition(c.name, c.max_length)})" if c.max_length else "0"
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{c.name}' AS column_name, '{c.dtype.simpleString()}' AS data_type, "
+                f"{c.max_length or 'NULL'} AS max_length, {missing} AS null_rows, {missing if i == 0 else too_long} AS violations "
+                f"FROM ({sql})"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Per column of a freshly built warehouse: its declaration, NULLs and violations.
+WAREHOUSE_SCHEMA_CHECK_SQL = _schema_check_sql()

@@ -98,6 +98,11 @@ def _c(name, dtype, nullable=True, max_length=None, default=None, now=False):
     return ColumnSpec(name, dtype, nullable, max_length, default, now)
 
 
+def columns(*declared: tuple) -> tuple[ColumnSpec, ...]:
+    """Columns given as (name, type[, nullable[, text length]])."""
+    return tuple(ColumnSpec(*column) for column in declared)
+
+
 SHOPPERS = TableSpec(
     "shoppers",
     (

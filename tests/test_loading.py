@@ -49,20 +49,18 @@ def test_load_rejects_exactly_the_audited_tables(spark, request, folder):
     out = fresh_folder(spark, "test-load")
     summary = {r["table_name"]: r for r in jobs.load_operational_tables(spark, data_dir, out_dir=out).collect()}
     audited = _audited_tables(spark, data_dir)
-    t = read_tables(spark, data_dir)
+    t, written = read_tables(spark, data_dir), read_published(spark, out)
     for spec in OPERATIONAL:
         row = summary[spec.name]
         assert row["input_rows"] == t[spec.name].count()
         assert row["loaded"] == (spec.name not in audited), spec.name
         assert row["loaded"] == (row["violating_rows"] == 0)
         if row["loaded"]:
-            written = spark.read.parquet(f"{out}/{spec.name}")
-            assert written.schema == spec.schema
-            assert_same_rows(rows_of_spark(written), rows_of_spark(t[spec.name].select(*spec.column_names)))
+            assert written[spec.name].schema == spec.schema
+            assert_same_rows(rows_of_spark(written[spec.name]), rows_of_spark(t[spec.name].select(*spec.column_names)))
         else:
-            assert not glob.glob(f"{out}/{spec.name}/*.parquet")
-            quarantined = spark.read.parquet(f"{out}/_quarantine/{spec.name}")
-            assert quarantined.count() == row["violating_rows"]
+            assert spec.name not in written
+            assert written[f"quarantine_{spec.name}"].count() == row["violating_rows"]
 
 
 def test_load_counts_injected_bad_rows(spark, small_dir, tmp_path):
@@ -72,7 +70,7 @@ def test_load_counts_injected_bad_rows(spark, small_dir, tmp_path):
     t = read_tables(spark, small_dir)
     for spec in OPERATIONAL:
         t[spec.name].write.parquet(f"{raw}/{spec.name}.parquet")
-    base = jobs.load_operational_tables(spark, raw, out_dir=str(tmp_path / "base"))
+    base = jobs.load_operational_tables(spark, raw, out_dir=str(tmp_path / "out"))
     before = {r["table_name"]: r["violating_rows"] for r in base.collect()}
     top = t.reviews.agg(F.max("review_id")).first()[0]
     some = t.reviews.filter(F.col("rating").between(1, 5)).orderBy("review_id").limit(1)
@@ -81,7 +79,7 @@ def test_load_counts_injected_bad_rows(spark, small_dir, tmp_path):
     )
     t.reviews.unionByName(bad).write.mode("overwrite").parquet(f"{raw}/reviews2.parquet")
     spark.read.parquet(f"{raw}/reviews2.parquet").write.mode("overwrite").parquet(f"{raw}/reviews.parquet")
-    after = {r["table_name"]: r for r in jobs.load_operational_tables(spark, raw, out_dir=str(tmp_path / "after")).collect()}
+    after = {r["table_name"]: r for r in jobs.load_operational_tables(spark, raw, out_dir=str(tmp_path / "out")).collect()}
     assert after["reviews"]["violating_rows"] == before["reviews"] + 2
     assert not after["reviews"]["loaded"]
     assert after["reviews"]["input_rows"] == t.reviews.count() + 2
