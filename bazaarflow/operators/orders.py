@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.operators.sales import order_line_totals
@@ -206,56 +206,50 @@ def admit_against_stock(candidates: DataFrame, stock: DataFrame) -> tuple[DataFr
     then lowers the stock; a rejected request takes nothing, so a later,
     smaller one may still pass.  Returns (accepted ids, rejected ids).
 
-    The fold runs in rounds, all products at once.  In a round, requests
-    whose need exceeds the remaining stock are rejected outright; the others
-    are accepted up to the first whose running need (a chunked running sum,
-    so a best seller is spread over many tasks) exceeds the stock.  That
-    request is rejected, the stock drops by what was accepted, and the
-    requests after it go to the next round.  Each round lowers the remaining
-    stock below the need of the request it stopped at, so the rounds after
-    the first only see requests smaller than the largest need.
+    Each product's requests are accepted up to the first whose running need (a
+    chunked running sum, so a best seller is spread over many tasks) exceeds the
+    stock.  What is left then is less than that one request needs.  The stock
+    never rises, so of later requests with equal needs only the first few can be
+    accepted, as many as the rest covers.  Those few are gone through in order.
     """
-    accepted_parts, rejected_parts = [], []
-    undecided = candidates.select("request_id", "product_id", "requested_at", "need")
-    remaining = stock.select("product_id", "remaining")
-    while True:
-        # One materialised, range-chunked copy per round serves the outright
-        # rejections, the emptiness test and the running sum.
-        staged = cut_lineage(chunk_by_range(undecided.join(remaining, "product_id"), ["product_id"], _ORDER))
-        rejected_parts.append(staged.filter(F.col("need") > F.col("remaining")).select("request_id"))
-        fits = staged.filter(F.col("need") <= F.col("remaining"))
-        if fits.isEmpty():
-            break
-        summed = running_sum_in_chunks(fits, ["product_id"], _ORDER, "need", "_cum")
-        accepted_parts.append(summed.filter(F.col("_cum") <= F.col("remaining")).select("request_id"))
-        over = summed.filter(F.col("_cum") > F.col("remaining"))
-        first = over.groupBy("product_id").agg(
-            F.min(F.struct(*_ORDER, "_cum", "need", "remaining")).alias("_f")
-        )
-        first = cut_lineage(first)
-        rejected_parts.append(first.select(F.col("_f.request_id").alias("request_id")))
-        remaining = first.select(
-            "product_id",
-            (F.col("_f.remaining") - (F.col("_f._cum") - F.col("_f.need"))).alias("remaining"),
-        )
-        after_first = F.struct(*_ORDER) > F.struct(
-            F.col("_f.requested_at"), F.col("_f.request_id")
-        )
-        undecided = (
-            over.join(first, "product_id")
-            .filter(after_first)
-            .select("request_id", "product_id", "requested_at", "need")
+    known = candidates.select("request_id", "product_id", "requested_at", "need").join(
+        stock.select("product_id", "remaining"), "product_id"
+    )
+    staged = cut_lineage(chunk_by_range(known, ["product_id"], _ORDER))
+    fits = staged.filter(F.col("need") <= F.col("remaining"))
+    summed = cut_lineage(running_sum_in_chunks(fits, ["product_id"], _ORDER, "need", "_cum"))
+    over = summed.filter(F.col("_cum") > F.col("remaining"))
+    first = over.groupBy("product_id").agg(F.min(F.struct(*_ORDER, "_cum", "need", "remaining")).alias("_f"))
+    left = cut_lineage(
+        first.select("product_id", (F.col("_f.remaining") - F.col("_f._cum") + F.col("_f.need")).alias("left")).filter("left > 0")
+    )
+    # The request that didn't fit needs more than what is left, so it drops out here too.
+    later = over.join(left, "product_id").filter(F.col("need") <= F.col("left"))
+    most = left.agg(F.max("left")).first()[0] or 0
+    alike = Window.partitionBy("product_id", "need").orderBy(*_ORDER)
+    few = (
+        later.withColumn("_place", F.row_number().over(alike))
+        # A constant limit is applied before the shuffle, which keeps a best seller small.
+        .filter(F.col("_place") <= most)
+        .filter(F.col("_place") * F.col("need") <= F.col("left"))
+    )
+    in_order = F.array_sort(F.collect_list(F.struct(*_ORDER, "need")))
+    start = F.struct(F.col("left"), F.array().cast("array<bigint>").alias("ids"))
+
+    def take(state, request):
+        covered = request["need"] <= state["left"]
+        return F.struct(
+            F.when(covered, state["left"] - request["need"]).otherwise(state["left"]).alias("left"),
+            F.when(covered, F.array_append(state["ids"], request["request_id"])).otherwise(state["ids"]).alias("ids"),
         )
-    spark = candidates.sparkSession
-    empty = spark.createDataFrame([], "request_id bigint")
 
-    def union(parts):
-        out = empty
-        for p in parts:
-            out = out.unionByName(p)
-        return out
-
-    return union(accepted_parts), union(rejected_parts)
+    taken = few.groupBy("product_id", "left").agg(in_order.alias("requests")).select(F.aggregate("requests", start, take).alias("end"))
+    accepted = cut_lineage(
+        summed.filter(F.col("_cum") <= F.col("remaining"))
+        .select("request_id")
+        .unionByName(taken.select(F.explode("end.ids").alias("request_id")))
+    )
+    return accepted, candidates.select("request_id").join(accepted, "request_id", "left_anti")
 
 
 @dataclass
