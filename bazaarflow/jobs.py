@@ -710,8 +710,8 @@ def _stream_dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[s
 def stream_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir, cp = _stream_dirs(spark, "stream_reviews", out_dir)
     src = stream_sources.stream_table(spark, data_dir, "reviews")
-    streams.stream_reviews(src, _t(spark, data_dir), f"{out_dir}/reviews", cp).awaitTermination()
-    return spark.read.parquet(f"{out_dir}/reviews")
+    streams.stream_reviews(src, _t(spark, data_dir), out_dir, cp).awaitTermination()
+    return streams.judged_reviews(spark, out_dir)
 
 
 def stream_dedup_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -744,17 +744,22 @@ def stream_product_ratings(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def stream_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lines of orders from December 2025 on arrive as the stream; the
-    earlier lines are the stored table.  Returns one row per micro-batch."""
+    """Every product's stock after the order lines from December 2025 on have arrived.
+
+    They arrive week by week; the stream stops after each week and goes on from
+    its checkpoint.  The earlier lines are the stored table."""
     out_dir, cp = _stream_dirs(spark, "stream_order_lines", out_dir)
     t = _t(spark, data_dir)
     stored, _ = split_lines_at(t)
-    late = t.shop_orders.filter(F.col("order_date") >= F.lit(INTAKE_CUTOFF).cast("timestamp_ntz"))
-    src = stream_sources.stream_table(spark, data_dir, "order_lines").join(
-        late.select("order_id"), "order_id", "left_semi"
-    )
-    streams.stream_order_lines(src, t.replace(order_lines=stored), f"{out_dir}/state", cp).awaitTermination()
-    return spark.read.parquet(f"{out_dir}/state/_batches").select("batch_id", "lines", "accepted")
+    week = F.floor((F.dayofmonth("order_date") - 1) / 7)
+    late = t.shop_orders.filter(F.col("order_date") >= F.lit(INTAKE_CUTOFF).cast("timestamp_ntz")).select("order_id", week.alias("week"))
+    arriving = cut_lineage(t.order_lines.join(late, "order_id"))
+    for number in range(5):
+        own = arriving.filter(F.col("week") == number).drop("week")
+        own.write.mode("append").parquet(table_path(f"{out_dir}/landing", "order_lines"))
+        src = stream_sources.stream_table(spark, f"{out_dir}/landing", "order_lines")
+        streams.stream_order_lines(src, t.replace(order_lines=stored), f"{out_dir}/state", cp).awaitTermination()
+    return streams.current_stock(spark, t, f"{out_dir}/state")
 
 
 def stream_order_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ deductions) safe under Spark's at-least-once delivery to ``foreachBatch``.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,20 +45,39 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+class OtherStream(Exception):
+    """Raised when a sink's folder belongs to a stream with another checkpoint."""
+
+
 class BatchLog:
-    """Commit markers of micro-batches that a sink has fully applied."""
+    """Commit markers of micro-batches that a sink has fully applied.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``checkpoint``, markers name its stream.  A stream whose checkpoint
+    was lost numbers its batches from 0 again, and would take them for applied;
+    it is refused instead.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, checkpoint: str | None = None):
         self.spark = spark
         self.root = root
         self.path = f"{root}/_batches"
+        self.checkpoint = checkpoint
+
+    @cached_property
+    def stream(self) -> str | None:
+        """The id that Spark gave the stream when it made the checkpoint."""
+        return self.spark.read.json(f"{self.checkpoint}/metadata").first()["id"] if self.checkpoint else None
 
     def committed(self) -> DataFrame | None:
         return read_or_none(self.spark, self.path)
 
     def is_committed(self, batch_id: int) -> bool:
         log = self.committed()
-        return log is not None and not log.filter(F.col("batch_id") == batch_id).isEmpty()
+        if log is None:
+            return False
+        if not log.filter(F.col("stream") != self.stream).isEmpty():
+            raise OtherStream(f"{self.root} was written by a stream with another checkpoint than {self.checkpoint}")
+        return not log.filter(F.col("batch_id") == batch_id).isEmpty()
 
     def last(self, where=None) -> int | None:
         log = self.committed()
@@ -68,9 +89,8 @@ class BatchLog:
 
     def commit(self, batch_id: int, summary: DataFrame) -> None:
         """Write this batch's summary row(s); their presence marks the commit."""
-        summary.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/batch={batch_id}")
+        marked = summary.withColumns({"batch_id": F.lit(batch_id).cast("long"), "stream": F.lit(self.stream)})
+        marked.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
 
 def write_batch_part(df: DataFrame, root: str, name: str, batch_id: int) -> str:

@@ -17,8 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from bazaarflow.functions.columns import stored_rating
 from bazaarflow.operators import orders
 from bazaarflow.operators.sales import order_line_totals, purchases
+from bazaarflow.plans.storage import cut_lineage
 from bazaarflow.sources.reader import Tables
-from bazaarflow.streaming.sources import BatchLog, read_or_none, read_parts, write_batch_part
+from bazaarflow.streaming.pages import PagedTable
+from bazaarflow.streaming.sources import BatchLog, read_parts, write_batch_part
 
 
 def _start(writer, checkpoint: str, path: str | None = None, once: bool = True) -> StreamingQuery:
@@ -28,17 +30,37 @@ def _start(writer, checkpoint: str, path: str | None = None, once: bool = True)
     return writer.start(path) if path else writer.start()
 
 
-def stream_reviews(reviews: DataFrame, t: Tables, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def stream_reviews(reviews: DataFrame, t: Tables, out_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append each arriving review with ``accepted`` by the verified-purchase rule.
 
-    A stream-static left join against the distinct purchases; the Parquet
-    sink's commit log makes a replayed micro-batch add nothing twice.
+    Purchases are laid out by shopper and product when the stream first
+    starts.  A micro-batch reads the pages that its reviews need; one that is
+    replayed writes the same folder again.
     """
-    bought = purchases(t).withColumn("_bought", F.lit(True))
-    marked = reviews.join(bought, ["user_id", "product_id"], "left").select(
-        "review_id", "user_id", "product_id", F.col("_bought").isNotNull().alias("accepted")
-    )
-    return _start(marked.writeStream.format("parquet").outputMode("append"), checkpoint, sink, once)
+    spark = reviews.sparkSession
+    log = BatchLog(spark, out_root, checkpoint)
+    key = ["user_id", "product_id"]
+    bought = purchases(t)
+    pages = PagedTable(spark, f"{out_root}/purchases", key, bought.schema)
+    pages.create(bought)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if log.is_committed(batch_id):
+            return
+        own = pages.read(pages.pages_of(batch)).withColumn("_bought", F.lit(True))
+        marked = batch.join(own, key, "left").select("review_id", *key, F.col("_bought").isNotNull().alias("accepted"))
+        write_batch_part(marked, out_root, "reviews", batch_id)
+        log.commit(batch_id, spark.createDataFrame([(True,)], "written boolean"))
+
+    return _start(reviews.writeStream.foreachBatch(apply), checkpoint, once=once)
+
+
+def judged_reviews(spark, out_root: str) -> DataFrame:
+    """All reviews that :func:`stream_reviews` has judged so far."""
+    judged = read_parts(spark, out_root, "reviews", BatchLog(spark, out_root).last())
+    if judged is None:
+        return spark.createDataFrame([], "review_id long, user_id long, product_id long, accepted boolean")
+    return judged.select("review_id", "user_id", "product_id", "accepted")
 
 
 def stream_dedup_reviews(reviews: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -57,7 +79,7 @@ def stream_dedup_reviews(reviews: DataFrame, sink: str, checkpoint: str, once: b
 def stream_payment_type_counts(payments: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Running payments per payment type, rewritten per micro-batch."""
     counts = payments.groupBy("payment_type").agg(F.count(F.lit(1)).alias("payment_count"))
-    log = BatchLog(payments.sparkSession, out_root)
+    log = BatchLog(payments.sparkSession, out_root, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
@@ -97,7 +119,7 @@ def stream_hourly_order_revenue(
         .select(F.col("w.start").alias("window_start"), "orders", "revenue")
     )
     spark = orders_stream.sparkSession
-    log = BatchLog(spark, out_root)
+    log = BatchLog(spark, out_root, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
@@ -132,7 +154,7 @@ def stream_product_ratings(reviews: DataFrame, out_root: str, checkpoint: str, o
         F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")
     )
     spark = reviews.sparkSession
-    log = BatchLog(spark, out_root)
+    log = BatchLog(spark, out_root, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
@@ -166,44 +188,73 @@ def _products_at(spark, t: Tables, out_root: str, log: BatchLog) -> DataFrame:
     return spark.read.parquet(f"{out_root}/products/batch={last_change}")
 
 
+def _stock(spark, t: Tables, out_root: str) -> PagedTable:
+    stock = t.products.select("product_id", "stock_qty")
+    pages = PagedTable(spark, f"{out_root}/stock", ["product_id"], stock.schema)
+    pages.create(stock)
+    return pages
+
+
+def _page_versions(log: BatchLog) -> dict[int, int]:
+    """For each page of stock that a micro-batch has changed, the last one that did."""
+    committed = log.committed()
+    if committed is None:
+        return {}
+    changed = committed.select("batch_id", F.explode("pages").alias("page")).groupBy("page").agg(F.max("batch_id").alias("last"))
+    return {row.page: row.last for row in changed.collect()}
+
+
 def stream_order_lines(
     lines: DataFrame, t: Tables, out_root: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
     """Apply each micro-batch of order lines as one intake transaction.
 
     A batch whose summed demand overdraws any product is set aside whole
-    under ``rejected``; otherwise its lines are appended, a new products
-    version holds the lowered stock, and the recomputed totals of its
-    orders are appended to ``order_totals``.  The commit marker is written
-    last, so a stop mid-batch is redone from the previous state.
+    under ``rejected``.  Otherwise its lines are appended, its products' stock
+    is lowered, and what it adds to each order is noted in ``order_totals``.
+    Only the pages of stock that hold its products are read and written, and no
+    stored line is read.  The commit marker is written last, so a stop
+    mid-batch is redone from the previous state.
     """
     spark = lines.sparkSession
-    log = BatchLog(spark, out_root)
+    log = BatchLog(spark, out_root, checkpoint)
+    stock = _stock(spark, t, out_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        last = log.last()
-        appended = read_parts(spark, out_root, "order_lines", last)
-        all_lines = t.order_lines if appended is None else t.order_lines.unionByName(appended)
-        state = t.replace(products=_products_at(spark, t, out_root, log), order_lines=all_lines)
-        result = orders.ingest_order_lines(state, batch)
-        if result.accepted:
+        demand = cut_lineage(orders.demand_by_product(batch))
+        pages = stock.pages_of(demand)
+        held = stock.read(pages, _page_versions(log)).join(demand, "product_id", "left")
+        accepted = held.filter(F.col("stock_qty") < F.col("demanded")).isEmpty()
+        if accepted:
+            left = F.col("stock_qty") - F.coalesce("demanded", F.lit(0))
             write_batch_part(batch.select(*t.order_lines.columns), out_root, "order_lines", batch_id)
-            write_batch_part(result.products, out_root, "products", batch_id)
-            touched = batch.select("order_id").distinct()
-            totals = result.shop_orders.join(touched, "order_id", "left_semi").select("order_id", "total_amount")
-            write_batch_part(totals, out_root, "order_totals", batch_id)
+            write_batch_part(order_line_totals(batch), out_root, "order_totals", batch_id)
+            stock.write(held.select("product_id", left.cast("int").alias("stock_qty")), batch_id)
         else:
             write_batch_part(batch, out_root, "rejected", batch_id)
-        summary = batch.agg(F.count(F.lit(1)).alias("lines")).select(
-            "lines", F.lit(result.accepted).alias("accepted"), F.lit(result.accepted).alias("products_changed")
-        )
-        log.commit(batch_id, summary)
+        changed = F.lit(pages if accepted else []).cast("array<int>")
+        log.commit(batch_id, batch.agg(F.count(F.lit(1)).alias("lines")).select("lines", F.lit(accepted).alias("accepted"), changed.alias("pages")))
 
     return _start(lines.writeStream.foreachBatch(apply), checkpoint, once=once)
 
 
+def current_stock(spark, t: Tables, out_root: str) -> DataFrame:
+    """Every product's stock after all micro-batches that :func:`stream_order_lines` accepted."""
+    return _stock(spark, t, out_root).read(versions=_page_versions(BatchLog(spark, out_root)))
+
+
+def current_order_totals(spark, t: Tables, out_root: str) -> DataFrame:
+    """The totals, over all their lines, of the orders that streamed lines changed."""
+    added = read_parts(spark, out_root, "order_totals", BatchLog(spark, out_root).last())
+    if added is None:
+        return spark.createDataFrame([], "order_id long, total_amount decimal(12,2)")
+    stored = order_line_totals(t.order_lines.join(added.select("order_id").distinct(), "order_id", "left_semi"))
+    sums = added.unionByName(stored).groupBy("order_id").agg(F.sum("lines_total").alias("total"))
+    return sums.select("order_id", F.col("total").cast("decimal(12,2)").alias("total_amount"))
+
+
 def stream_order_requests(
     requests: DataFrame, t: Tables, out_root: str, checkpoint: str, deductions: int = 2, once: bool = True
 ) -> StreamingQuery:
@@ -214,7 +265,7 @@ def stream_order_requests(
     an earlier batch (a resent copy) is skipped.
     """
     spark = requests.sparkSession
-    log = BatchLog(spark, out_root)
+    log = BatchLog(spark, out_root, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):

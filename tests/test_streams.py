@@ -6,11 +6,13 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from bazaarflow import jobs
 from bazaarflow.operators import orders, reports, reviews
 from bazaarflow.sources.reader import Tables
-from bazaarflow.streaming import sources, streams
+from bazaarflow.streaming import pages, sources, streams
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 
@@ -94,10 +96,10 @@ def test_line_stream_sets_aside_rejected_batch_and_survives_replay(spark):
     assert sorted(log.values()) == [False, True]
     run()  # a restart over the same checkpoint adds nothing
     assert spark.read.parquet(f"{root}/state/_batches").count() == 2
-    accepted_batch = [b for b, ok in log.items() if ok][0]
-    stock = {r.product_id: r.stock_qty for r in spark.read.parquet(f"{root}/state/products/batch={accepted_batch}").collect()}
-    assert stock == {1: 2, 2: 100}
-    totals = spark.read.parquet(f"{root}/state/order_totals").collect()
+    stock = {r.product_id: r.stock_qty for r in streams.current_stock(spark, t, f"{root}/state").collect()}
+    accepted_first = log[0]
+    assert stock == ({1: 2, 2: 100} if accepted_first else {1: 2, 2: 99})
+    totals = streams.current_order_totals(spark, t, f"{root}/state").collect()
     assert [(r.order_id, r.total_amount) for r in totals] == [(10, Decimal("6.00"))]
     assert spark.read.parquet(f"{root}/state/rejected").count() == 2
 
@@ -146,3 +148,58 @@ def test_product_ratings_write_only_touched_products(spark, tmp_path):
     assert sorted((r["batch"], r["product_id"]) for r in written.collect()) == [(0, 1), (0, 2), (1, 1)]
     ratings = {r["product_id"]: r["rating_avg"] for r in streams.latest_ratings(spark, t, out).collect()}
     assert {p: None if r is None else float(r) for p, r in ratings.items()} == {1: 4.5, 2: 3.0, 3: None}
+
+
+def test_line_stream_ends_with_the_stock_and_totals_of_a_loop(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="weeks-")
+    got = {r.product_id: r.stock_qty for r in jobs.stream_order_lines(spark, sf_dir, out_dir=out).collect()}
+    t = Tables(spark, sf_dir)
+    stock = {r.product_id: r.stock_qty for r in t.products.collect()}
+    dates = {r.order_id: r.order_date for r in t.shop_orders.collect()}
+    weeks, totals = {}, {}
+    for line in t.order_lines.collect():
+        date = dates.get(line.order_id)
+        totals[line.order_id] = totals.get(line.order_id, 0) + line.unit_price * line.quantity
+        if date and date >= datetime.datetime(2025, 12, 1):
+            weeks.setdefault((date.day - 1) // 7, []).append(line)
+    taken = set()
+    for week in sorted(weeks):
+        demand = {}
+        for line in weeks[week]:
+            demand[line.product_id] = demand.get(line.product_id, 0) + line.quantity
+        if all(stock[p] >= n for p, n in demand.items() if p in stock):
+            taken |= {line.order_id for line in weeks[week]}
+            stock.update({p: stock[p] - n for p, n in demand.items() if p in stock})
+    assert got == stock
+    stored, _ = jobs.split_lines_at(t)
+    changed = {r.order_id: r.total_amount for r in streams.current_order_totals(spark, t.replace(order_lines=stored), f"{out}/state").collect()}
+    assert changed == {order: totals[order] for order in taken}
+
+
+def test_pages_are_read_and_changed_by_key_only(spark, tmp_path):
+    rows = spark.range(1_000).select(F.col("id"), (F.col("id") * 2).alias("value"))
+    table = pages.PagedTable(spark, str(tmp_path / "pages"), ["id"], rows.schema)
+    table.create(rows, page_rows=50)
+    keys = rows.filter("id in (3, 4)").select("id")
+    numbers = table.pages_of(keys)
+    assert table.pages == 21 and 1 <= len(numbers) <= 2
+    part = table.read(numbers)
+    # Only the folders of these pages are scanned.
+    assert len(part.inputFiles()) > 0 and part.count() < 200
+    assert "PartitionFilters: [" in part._jdf.queryExecution().toString() and {3, 4} <= {r.id for r in part.collect()}
+    table.write(part.withColumn("value", F.lit(-1).cast("long")), 7)
+    changed = {r.id: r.value for r in table.read(versions=dict.fromkeys(numbers, 7)).collect()}
+    inside = {r.id for r in part.collect()}
+    assert changed == {i: -1 if i in inside else 2 * i for i in range(1_000)}
+    table.create(rows.limit(0))  # it exists, so nothing is written again
+    assert table.read().count() == 1_000
+
+
+def test_a_stream_refuses_the_folder_of_another_checkpoint(spark, tmp_path):
+    land, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame([("Card",)], "payment_type string").write.parquet(land)
+    source = spark.readStream.schema("payment_type string").parquet(land)
+    streams.stream_payment_type_counts(source, out, str(tmp_path / "first")).awaitTermination()
+    streams.stream_payment_type_counts(source, out, str(tmp_path / "first")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        streams.stream_payment_type_counts(source, out, str(tmp_path / "second")).awaitTermination()
