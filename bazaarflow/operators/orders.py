@@ -264,20 +264,30 @@ class Placement:
     products: DataFrame
 
 
-def _next_id(df: DataFrame, column: str) -> int:
-    top = df.agg(F.max(column)).first()[0]
-    return int(top or 0) + 1
+@dataclass
+class NextIds:
+    """The ids that the next order, payment and shipment get."""
+
+    order: int
+    payment: int
+    shipment: int
+
+
+def next_ids(t: Tables) -> NextIds:
+    """The ids after the largest stored ones."""
+    tables = ((t.shop_orders, "order_id"), (t.payments, "payment_id"), (t.shipments, "shipment_id"))
+    return NextIds(*((df.agg(F.max(column)).first()[0] or 0) + 1 for df, column in tables))
 
 
-def place_orders(t: Tables, requests: DataFrame, deductions: int = 2) -> Placement:
+def place_orders(t: Tables, requests: DataFrame, deductions: int = 2, first: NextIds | None = None) -> Placement:
     """Turn checkout requests into orders, admitting each against stock.
 
     ``deductions`` is how many times an accepted request's quantity leaves
     stock: 2 reproduces the source, whose line trigger and order procedure
     both deduct; 1 is the corrected behaviour.  Accepted requests become a
     Completed order dated ``requested_at`` with one line at list price, a
-    Completed payment and a Preparing shipment, numbered after the largest
-    existing ids in (requested_at, request_id) order.
+    Completed payment and a Preparing shipment, numbered from ``first`` (by
+    default after the largest existing ids) in (requested_at, request_id) order.
     """
     distinct = requests.dropDuplicates(["request_id"])
     validated = cut_lineage(validate_order_requests(t, distinct))
@@ -300,13 +310,11 @@ def place_orders(t: Tables, requests: DataFrame, deductions: int = 2) -> Placeme
         ),
     ).drop("_ok")
 
-    first_order = _next_id(t.shop_orders, "order_id")
-    first_payment = _next_id(t.payments, "payment_id")
-    first_shipment = _next_id(t.shipments, "shipment_id")
+    first = first or next_ids(t)
     numbered = assign_dense_ids(
-        judged.filter("accepted"), _ORDER, "order_id", start=first_order
+        judged.filter("accepted"), _ORDER, "order_id", start=first.order
     )
-    seq = F.col("order_id") - F.lit(first_order)
+    seq = F.col("order_id") - F.lit(first.order)
     outcomes = judged.join(numbered.select("request_id", "order_id"), "request_id", "left").select(
         "request_id", "accepted", "reject_reason", "order_id"
     )
@@ -319,14 +327,14 @@ def place_orders(t: Tables, requests: DataFrame, deductions: int = 2) -> Placeme
     )
     new_lines = numbered.select("order_id", "product_id", "unit_price", "quantity")
     new_payments = numbered.select(
-        (seq + F.lit(first_payment)).alias("payment_id"),
+        (seq + F.lit(first.payment)).alias("payment_id"),
         "order_id",
         "payment_type",
         F.lit("Completed").alias("payment_status"),
         F.col("requested_at").alias("paid_at"),
     )
     new_shipments = numbered.select(
-        (seq + F.lit(first_shipment)).alias("shipment_id"),
+        (seq + F.lit(first.shipment)).alias("shipment_id"),
         "order_id",
         F.lit(None).cast("string").alias("tracking_number"),
         F.lit("Preparing").alias("shipment_status"),

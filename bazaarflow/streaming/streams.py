@@ -102,37 +102,35 @@ def stream_hourly_order_revenue(
 ) -> StreamingQuery:
     """Orders and line revenue per clock hour of order_date, late orders included.
 
-    Windows stay in the state store without a watermark, so a backdated
-    order updates its own hour; the state holds one row per hour, bounded
-    by the time span rather than the data volume.  Each micro-batch's
-    updated windows replace their old rows in the sink table.
+    Order totals are laid out by order when the stream first starts, and a
+    micro-batch reads the pages of its own orders.  It adds them to their hours,
+    however old, and writes all hours anew: one row for each, so their number is
+    bounded by the time span rather than the data volume.
     """
-    totals = order_line_totals(t.order_lines)
-    hourly = (
-        orders_stream.select("order_id", "order_date")
-        .join(totals, "order_id", "left")
-        .groupBy(F.window("order_date", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum(F.coalesce(F.col("lines_total"), F.lit(0))).cast("decimal(38,2)").alias("revenue"),
-        )
-        .select(F.col("w.start").alias("window_start"), "orders", "revenue")
-    )
     spark = orders_stream.sparkSession
     log = BatchLog(spark, out_root, checkpoint)
+    totals = order_line_totals(t.order_lines)
+    pages = PagedTable(spark, f"{out_root}/totals", ["order_id"], totals.schema)
+    pages.create(totals)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
+        hours = (
+            batch.select("order_id", "order_date")
+            .join(pages.read(pages.pages_of(batch)), "order_id", "left")
+            .select(F.window("order_date", "1 hour")["start"].alias("window_start"), F.lit(1).alias("orders"), F.coalesce("lines_total", F.lit(0)).alias("revenue"))
+        )
         last = log.last()
-        previous = None if last is None else spark.read.parquet(f"{out_root}/hours/batch={last}")
-        merged = batch if previous is None else previous.join(
-            batch.select("window_start"), "window_start", "left_anti"
-        ).unionByName(batch)
+        if last is not None:
+            hours = hours.unionByName(spark.read.parquet(f"{out_root}/hours/batch={last}"))
+        merged = hours.groupBy("window_start").agg(
+            F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
+        )
         write_batch_part(merged, out_root, "hours", batch_id)
         log.commit(batch_id, spark.createDataFrame([(True,)], "written boolean"))
 
-    return _start(hourly.writeStream.outputMode("update").foreachBatch(apply), checkpoint, once=once)
+    return _start(orders_stream.writeStream.foreachBatch(apply), checkpoint, once=once)
 
 
 def latest_hours(spark, out_root: str) -> DataFrame:
@@ -181,13 +179,6 @@ def latest_ratings(spark, t: Tables, out_root: str) -> DataFrame:
     )
 
 
-def _products_at(spark, t: Tables, out_root: str, log: BatchLog) -> DataFrame:
-    last_change = log.last(F.col("products_changed"))
-    if last_change is None:
-        return t.products
-    return spark.read.parquet(f"{out_root}/products/batch={last_change}")
-
-
 def _stock(spark, t: Tables, out_root: str) -> PagedTable:
     stock = t.products.select("product_id", "stock_qty")
     pages = PagedTable(spark, f"{out_root}/stock", ["product_id"], stock.schema)
@@ -260,33 +251,49 @@ def stream_order_requests(
 ) -> StreamingQuery:
     """Place orders from each micro-batch of checkout requests.
 
-    Stock carries over from batch to batch; order, payment and shipment ids
-    continue after the largest ones so far; a request id already decided in
-    an earlier batch (a resent copy) is skipped.
+    Prices, stock and shoppers are laid out in pages when the stream first
+    starts; a micro-batch reads those that its requests need and writes the
+    changed stock.  Order, payment and shipment ids go on after the largest ones
+    so far, which the commit markers carry.  Resent copies of a request are
+    dropped by their id, which the state store remembers.
     """
     spark = requests.sparkSession
     log = BatchLog(spark, out_root, checkpoint)
+    offers = t.products.select("product_id", "price", "stock_qty")
+    products = PagedTable(spark, f"{out_root}/products", ["product_id"], offers.schema)
+    products.create(offers)
+    known = t.shoppers.select("user_id")
+    shoppers = PagedTable(spark, f"{out_root}/shoppers", ["user_id"], known.schema)
+    shoppers.create(known)
+
+    def next_ids() -> orders.NextIds:
+        last = log.last()
+        if last is None:
+            return orders.next_ids(t)
+        row = log.committed().filter(F.col("batch_id") == last).first()
+        return orders.NextIds(row.next_order, row.next_payment, row.next_shipment)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        last = log.last()
-        state = {"products": _products_at(spark, t, out_root, log)}
-        for name in ("shop_orders", "order_lines", "payments", "shipments"):
-            part = read_parts(spark, out_root, name, last)
-            state[name] = t[name] if part is None else t[name].unionByName(part)
-        decided = read_parts(spark, out_root, "outcomes", last)
-        fresh = batch if decided is None else batch.join(decided.select("request_id"), "request_id", "left_anti")
-        placed = orders.place_orders(t.replace(**state), fresh, deductions)
+        batch = cut_lineage(batch)
+        pages = products.pages_of(batch)
+        offered = products.read(pages, _page_versions(log))
+        first = next_ids()
+        own = t.replace(products=offered, shoppers=shoppers.read(shoppers.pages_of(batch)))
+        placed = orders.place_orders(own, batch, deductions, first)
         write_batch_part(placed.outcomes, out_root, "outcomes", batch_id)
         write_batch_part(placed.new_orders, out_root, "shop_orders", batch_id)
         write_batch_part(placed.new_lines, out_root, "order_lines", batch_id)
         write_batch_part(placed.new_payments, out_root, "payments", batch_id)
         write_batch_part(placed.new_shipments, out_root, "shipments", batch_id)
-        write_batch_part(placed.products, out_root, "products", batch_id)
-        log.commit(batch_id, spark.createDataFrame([(True,)], "products_changed boolean"))
+        products.write(placed.products, batch_id)
+        # One order, payment and shipment for each accepted request.
+        n = spark.read.parquet(f"{out_root}/outcomes/batch={batch_id}").filter("accepted").count()
+        after = (pages, first.order + n, first.payment + n, first.shipment + n)
+        log.commit(batch_id, spark.createDataFrame([after], "pages array<int>, next_order long, next_payment long, next_shipment long"))
 
-    return _start(requests.writeStream.foreachBatch(apply), checkpoint, once=once)
+    return _start(requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(apply), checkpoint, once=once)
 
 
 # Once a stream has consumed a whole table, its sink equals a batch statement

@@ -65,6 +65,23 @@ def test_request_stream_in_one_batch_equals_batch_placement(spark, sf_dir):
     assert sorted(rows_of_spark(jobs.stream_order_requests(spark, sf_dir)), key=repr) == sorted(expected, key=repr)
 
 
+def test_request_stream_carries_stock_and_ids_between_batches(spark, sf_dir, tmp_path):
+    t = Tables(spark, sf_dir)
+    requests = t.order_requests.dropDuplicates(["request_id"])
+    halves = [requests.filter("requested_at < '2025-12-15'"), requests.filter("requested_at >= '2025-12-15'")]
+    land, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for half in [*halves, halves[0]]:  # the first half is sent once more
+        half.coalesce(1).write.mode("append").parquet(land)
+        source = spark.readStream.schema(requests.schema).parquet(land)
+        streams.stream_order_requests(source, t, out, str(tmp_path / "checkpoint")).awaitTermination()
+    got = spark.read.parquet(f"{out}/outcomes").collect()
+    # Batches in order of time decide as one batch does, but for the reason given
+    # where stock has fallen below a request since the first.
+    want = {r.request_id: r for r in orders.place_orders(t, t.order_requests, 2).outcomes.collect()}
+    assert len(got) == len(want)
+    assert all((r.accepted, r.order_id) == (want[r.request_id].accepted, want[r.request_id].order_id) for r in got)
+
+
 def _tiny_tables(spark):
     products = spark.createDataFrame(
         [(1, "p1", None, Decimal("2.00"), 5, None, 1, None), (2, "p2", None, Decimal("3.00"), 100, None, 1, None)],
