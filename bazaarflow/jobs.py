@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.operators import (
+    aftersales,
     analytics,
     approximate,
     baskets,
@@ -29,12 +30,13 @@ from bazaarflow.operators import (
     loading,
     lookups,
     orders,
+    privacy,
     reports,
     reviews,
     trends,
     warehouse,
 )
-from bazaarflow.plans.storage import cut_lineage, fresh_folder, is_written, publish, write_table
+from bazaarflow.plans.storage import cut_lineage, fresh_folder, is_written, publish, publish_parts, published_paths, write_table
 from bazaarflow.sources.reader import read_tables, table_path
 from bazaarflow.sources.schemas import OPERATIONAL
 from bazaarflow.sources.warehouse_schemas import WAREHOUSE_SPECS
@@ -46,6 +48,10 @@ def _t(spark: SparkSession, data_dir: str):
     return read_tables(spark, data_dir)
 
 
+def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.category_price_elasticity(_t(spark, data_dir))
+
+
 # -- the source's reporting views and lookups --------------------------------
 
 
@@ -335,7 +341,8 @@ def write_clustered_tables(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def register_sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL surface and query it by name: one row per report view
-    with its row count, and one for shopper 1's order lines."""
+    with its row count, one for shopper 1's order lines, and one for each lookup
+    function, with how many values it gives."""
     t = _t(spark, data_dir)
     catalog.register_sql_surface(spark, t)
     return spark.sql(
@@ -345,6 +352,8 @@ def register_sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
         UNION ALL SELECT 'v_avg_rating_by_product', COUNT(*) FROM v_avg_rating_by_product
         UNION ALL SELECT 'v_payment_type_distribution', COUNT(*) FROM v_payment_type_distribution
         UNION ALL SELECT 'user_orders(1)', COUNT(*) FROM user_orders(1)
+        UNION ALL SELECT 'product_average_rating(1)', COUNT(product_average_rating(1))
+        UNION ALL SELECT 'user_full_name(1)', COUNT(user_full_name(1))
         """
     )
 
@@ -386,18 +395,19 @@ def split_lines_at(t, cutoff: str = INTAKE_CUTOFF):
 
 
 def ingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take the lines of orders from December 2025 on as one arriving batch."""
+    """Take the lines of orders from December 2025 on as one arriving batch.
+
+    The earlier lines are published first; accepted ones are added to them
+    without writing them again."""
     t = _t(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "ingest_order_lines")
-    stored, batch = split_lines_at(t)
-    base = t.replace(order_lines=stored)
-    result = orders.ingest_order_lines(base, batch)
+    earlier, batch = split_lines_at(t)
+    stored = publish(spark, out_dir, {"order_lines": earlier})["order_lines"]
+    result = orders.ingest_order_lines(t.replace(order_lines=spark.read.parquet(stored)), batch)
     tables = {"report": result.report}
     if result.accepted:
-        tables.update(
-            order_lines=result.order_lines, products=result.products, shop_orders=result.shop_orders
-        )
-    return spark.read.parquet(publish(spark, out_dir, tables)["report"])
+        tables.update(order_lines=batch.select(*earlier.columns), products=result.products, shop_orders=result.shop_orders)
+    return spark.read.parquet(publish(spark, out_dir, tables, stored={"order_lines": stored})["report"])
 
 
 def validate_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,6 +444,59 @@ def place_orders(
     return spark.read.parquet(paths["outcomes"])
 
 
+def reserve_stock_for_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reserve stock for pending orders, oldest first; publish what is reserved and what is left."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "reserve_stock_for_orders")
+    done = orders.reserve_stock(t)
+    paths = publish(spark, out_dir, {"outcomes": done.outcomes, "reserved": done.reserved, "products": done.products})
+    return spark.read.parquet(paths["outcomes"])
+
+
+def refunds_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aftersales.refunds_due(_t(spark, data_dir))
+
+
+def update_order_milestones(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = INTAKE_CUTOFF
+) -> DataFrame:
+    """Bring the stored milestones up to date with the rows dated from ``cutoff`` on.
+
+    Where ``out_dir`` has none yet, they are first built from the earlier rows.
+    The table is stored by month of order, and only months with changes are
+    written again.  A rerun finds nothing to change."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "update_order_milestones")
+    name, month = "order_milestones", F.date_format("order_date", "yyyyMM").cast("int").alias("month")
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    dated = {"shop_orders": "order_date", "payments": "paid_at", "shipments": "shipped_at"}
+    if not published_paths(spark, out_dir):
+        early = t.replace(**{table: t[table].filter(F.col(at) < cut) for table, at in dated.items()})
+        publish_parts(spark, out_dir, name, aftersales.order_milestones(early).select("*", month), "month")
+    parts = {path.rsplit("=", 1)[1]: path for path in published_paths(spark, out_dir).get(name, [])}
+    none_yet = aftersales.order_milestones(t).limit(0)
+    stored = spark.read.parquet(*parts.values()) if parts else none_yet
+    arrived = t.replace(**{table: t[table].filter(F.col(at) >= cut) for table, at in dated.items()})
+    changes = cut_lineage(aftersales.milestone_changes(stored, t, arrived).select("*", month))
+    months = [str(row.month) for row in changes.select("month").distinct().collect()]
+    if months:
+        held = [parts[m] for m in months if m in parts]
+        same = (spark.read.parquet(*held) if held else none_yet).join(changes, "order_id", "left_anti")
+        publish_parts(spark, out_dir, name, same.select("*", month).unionByName(changes.drop("change")), "month")
+    return changes.drop("month")
+
+
+def erase_inactive_shoppers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2025-07-01 00:00:00"
+) -> DataFrame:
+    """Write shoppers without the personal data of those inactive since ``cutoff``, and list these."""
+    t = _t(spark, data_dir)
+    out_dir = out_dir or fresh_folder(spark, "erase_inactive_shoppers")
+    inactive = cut_lineage(privacy.inactive_shoppers(t, cutoff))
+    paths = publish(spark, out_dir, {"shoppers": privacy.erase_shoppers(t.shoppers, inactive), "erased": inactive})
+    return spark.read.parquet(paths["erased"])
+
+
 def order_request_outcomes_by_hour(
     spark: SparkSession, data_dir: str, deductions: int = 2
 ) -> DataFrame:
@@ -686,6 +749,10 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.product_recommendations(_t(spark, data_dir))
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_demand_forecast(_t(spark, data_dir))
+
+
 def review_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the rating model, save it, and score the held-out reviews."""
     out_dir = out_dir or fresh_folder(spark, "review_rating_model")
@@ -762,6 +829,14 @@ def stream_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return streams.current_stock(spark, t, f"{out_dir}/state")
 
 
+def stream_unpaid_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders due by the start of 2026 that were not paid within a day."""
+    out_dir, cp = _stream_dirs(spark, "stream_unpaid_orders", out_dir)
+    placed, paid = (stream_sources.stream_table(spark, data_dir, name) for name in ("shop_orders", "payments"))
+    streams.stream_unpaid_orders(placed, paid, out_dir, cp).awaitTermination()
+    return streams.unpaid_orders(spark, out_dir, as_of="2026-01-01 00:00:00")
+
+
 def stream_order_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place orders from the checkout request stream against remaining stock."""
     out_dir, cp = _stream_dirs(spark, "stream_order_requests", out_dir)

@@ -8,12 +8,13 @@ becomes a batch job over whole tables of lines or requests.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.operators.sales import order_line_totals
-from bazaarflow.plans.identity import assign_dense_ids, chunk_by_range, running_sum_in_chunks
+from bazaarflow.plans.identity import assign_dense_ids, chunk_by_range, running_sum_by_group, running_sum_in_chunks
 from bazaarflow.plans.storage import cut_lineage
 from bazaarflow.sources.reader import Tables
 
@@ -364,6 +365,64 @@ def request_outcomes_by_hour(outcomes: DataFrame, requests: DataFrame) -> DataFr
     )
 
 
+@dataclass
+class Reservation:
+    """Outcome of :func:`reserve_stock`."""
+
+    #: order_id, reserved, refuse_reason (NULL if reserved).
+    outcomes: DataFrame
+    #: order_id, product_id, quantity of the reserved orders.
+    reserved: DataFrame
+    #: Products with the stock that is left.
+    products: DataFrame
+
+
+def reserve_stock(t: Tables) -> Reservation:
+    """Reserve stock for pending orders by age, each whole or not at all.
+
+    An order with a line for an unknown product, or for no units, is refused.
+    Any other is reserved if what is left of each of its products covers it;
+    a refused order takes nothing.
+
+    Only products that can't cover all their orders need an order of events.
+    Their orders are settled in rounds: one is reserved if each product covers it
+    together with all undecided orders before it, and refused if a product no
+    longer covers it alone.  The oldest undecided order is always settled.
+    """
+    by_age = ["order_date", "order_id"]
+    pending = t.shop_orders.filter(F.col("order_status") == "Pending").select(*by_age)
+    stock = t.products.select("product_id", F.col("stock_qty").cast("long").alias("stock"), F.lit(True).alias("_known"))
+    lines = t.order_lines.join(pending, "order_id").join(stock, "product_id", "left")
+    wrong = F.col("_known").isNull() | F.coalesce(F.col("quantity") <= 0, F.lit(True))
+    needs = cut_lineage(
+        lines.groupBy(*by_age, "product_id", "stock").agg(F.sum("quantity").alias("need"), F.bool_or(wrong).alias("wrong"))
+    )
+    orders = cut_lineage(needs.groupBy("order_id").agg(F.bool_or("wrong").alias("invalid")))
+    valid = needs.join(orders.filter("not invalid"), "order_id")
+    scarce = valid.groupBy("product_id", "stock").agg(F.sum("need").alias("total")).filter(F.col("total") > F.col("stock"))
+    left = cut_lineage(scarce.select("product_id", F.col("stock").alias("left")))
+    undecided = cut_lineage(valid.join(left.select("product_id"), "product_id").select(*by_age, "product_id", "need"))
+    refused = []
+    while not undecided.isEmpty():
+        summed = running_sum_by_group(undecided, ["product_id"], by_age, "need", "up_to").join(left, "product_id")
+        verdict = F.when(F.bool_or(F.col("need") > F.col("left")), False).when(F.bool_and(F.col("up_to") <= F.col("left")), True)
+        settled = cut_lineage(summed.groupBy("order_id").agg(verdict.alias("fits")).filter(F.col("fits").isNotNull()))
+        refused.append(settled.filter("not fits").select("order_id"))
+        taken = undecided.join(settled.filter("fits"), "order_id", "left_semi").groupBy("product_id").agg(F.sum("need").alias("taken"))
+        left = cut_lineage(
+            left.join(taken, "product_id", "left").select("product_id", (F.col("left") - F.coalesce("taken", F.lit(0))).alias("left"))
+        )
+        undecided = cut_lineage(undecided.join(settled, "order_id", "left_anti"))
+    short = reduce(DataFrame.unionByName, refused, orders.select("order_id").limit(0)).withColumn("_short", F.lit(True))
+    reason = F.when(F.col("invalid"), "invalid_line").when(F.col("_short"), "insufficient_stock")
+    outcomes = cut_lineage(
+        orders.join(short, "order_id", "left").select("order_id", reason.isNull().alias("reserved"), reason.alias("refuse_reason"))
+    )
+    reserved = valid.join(outcomes.filter("reserved"), "order_id", "left_semi").select("order_id", "product_id", F.col("need").alias("quantity"))
+    products = deduct_stock(t, reserved).withColumn("stock_qty", F.col("stock_qty").cast("int"))
+    return Reservation(outcomes, reserved, products)
+
+
 # The line intake of the stored tables: lines of orders dated on or after
 # 2025-12-01 are the batch, the other lines are stored.
 INGEST_ORDER_LINES_SQL = """

@@ -220,3 +220,34 @@ r AS (
   FROM m LEFT JOIN s USING (k) LEFT JOIN p USING (k) LEFT JOIN d USING (k))
 SELECT r.*, y.sales AS sales_year_ago FROM r LEFT JOIN r y ON y.month_start = r.month_start - INTERVAL 1 YEAR
 """
+
+
+def category_price_elasticity(t: Tables) -> DataFrame:
+    """Units sold per category at each sale price, in percent of the product's mean sale price.
+
+    ``price_band`` is the lower bound of a band ten points wide.  It is worked out
+    in whole cents, so a price equal to the mean is always in band 100.
+    """
+    cents = (F.col("unit_price") * 100).cast("decimal(38,0)")
+    sales = sales_rows(t).select("product_id", "category_id", "quantity", cents.alias("cents"))
+    means = sales.groupBy("product_id").agg(F.sum("cents").cast("decimal(38,0)").alias("total"), F.count("cents").alias("n"))
+    tenths = (F.col("cents") * F.col("n") * 10).cast("decimal(38,0)")
+    # A whole multiple of the total, so the division is exact.
+    band = ((tenths - F.pmod(tenths, F.col("total"))) / F.col("total")).cast("long") * 10
+    banded = sales.join(means, "product_id").withColumn("price_band", F.when(F.col("total") > 0, band))
+    return (
+        banded.groupBy("category_id", "price_band")
+        .agg(F.count(F.lit(1)).alias("sales_rows"), F.sum("quantity").alias("units"))
+        .withColumn("units_per_row", F.col("units") / F.col("sales_rows"))
+    )
+
+
+CATEGORY_PRICE_ELASTICITY_SQL = """
+WITH s AS (
+  SELECT l.product_id, p.category_id, l.quantity, CAST(l.unit_price * 100 AS HUGEINT) AS cents
+  FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id JOIN products p ON l.product_id = p.product_id),
+m AS (SELECT product_id, SUM(cents) AS total, COUNT(*) AS n FROM s GROUP BY product_id)
+SELECT category_id, CASE WHEN total > 0 THEN CAST((10 * cents * n) // total * 10 AS BIGINT) END AS price_band,
+       COUNT(*) AS sales_rows, CAST(SUM(quantity) AS BIGINT) AS units, SUM(quantity) / COUNT(*) AS units_per_row
+FROM s JOIN m USING (product_id) GROUP BY ALL
+"""

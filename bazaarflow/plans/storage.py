@@ -124,12 +124,12 @@ def publish(
     root: str,
     tables: Mapping[str, DataFrame],
     partition_by: Mapping[str, list[str]] | None = None,
-    stored: Mapping[str, str] | None = None,
+    stored: Mapping[str, str | list[str]] | None = None,
 ) -> dict[str, str]:
     """Write several tables as the next version of those under ``root``.
 
-    ``stored`` names tables to which the written rows are an addition, with
-    the path of the rows that they already have; those are not written again.
+    ``stored`` names tables to which the written rows are an addition, with the
+    path, or paths, of the rows that they already have; those are not written again.
     Returns each written table's path.
 
     The manifest gets the version last, in one file.  A run that stops before
@@ -140,16 +140,40 @@ def publish(
     paths = {name: f"{root}/v{version}/{name}" for name in tables}
     for name, df in tables.items():
         write_table(df, paths[name], (partition_by or {}).get(name))
-    rows = [(version, name, path) for name, path in [*paths.items(), *(stored or {}).items()]]
+    rows = [(version, name, path) for name, path in paths.items()]
+    for name, kept in (stored or {}).items():
+        rows += [(version, name, path) for path in ([kept] if isinstance(kept, str) else kept)]
     spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/{MANIFEST}")
     return paths
 
 
-def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The newest complete version of the tables under ``root``."""
+def published_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The paths of each table in the newest complete version under ``root``; none yet, no tables."""
     known = _versions(spark, root)
     if known is None:
-        raise FileNotFoundError(f"nothing has been published under {root}")
+        return {}
     newest = known.groupBy("version", "table_name").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
     last = max(row.version for row in newest)
-    return {row.table_name: spark.read.parquet(*row.paths) for row in newest if row.version == last}
+    return {row.table_name: row.paths for row in newest if row.version == last}
+
+
+def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The newest complete version of the tables under ``root``."""
+    paths = published_paths(spark, root)
+    if not paths:
+        raise FileNotFoundError(f"nothing has been published under {root}")
+    return {name: spark.read.parquet(*own) for name, own in paths.items()}
+
+
+def publish_parts(spark: SparkSession, root: str, name: str, rows: DataFrame, part: str) -> None:
+    """Publish ``rows`` as the new content of those parts of table ``name`` in which they lie.
+
+    A part has the rows with one value of ``part``, which isn't stored with them.
+    Other parts stay where they are and are not read.
+    """
+    folder = f"{root}/{uuid.uuid4().hex}"
+    write_table(rows, folder, [part])
+    values = spark.read.parquet(folder).select(part).distinct().collect()
+    parts = {path.rsplit("/", 1)[1]: path for path in published_paths(spark, root).get(name, [])}
+    parts.update({f"{part}={value}": f"{folder}/{part}={value}" for (value,) in values})
+    publish(spark, root, {}, stored={name: list(parts.values())})

@@ -296,6 +296,53 @@ def stream_order_requests(
     return _start(requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(apply), checkpoint, once=once)
 
 
+def stream_unpaid_orders(
+    orders_stream: DataFrame, payments: DataFrame, out_root: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Keep each order's first payment current as orders and payments arrive, in any order.
+
+    Both streams become events of an order.  The state store holds one row for
+    each order, without a watermark, so a late payment still counts; a
+    micro-batch writes the orders that it changes.  :func:`unpaid_orders` reads
+    the newest row of each.
+    """
+    spark = orders_stream.sparkSession
+    log = BatchLog(spark, out_root, checkpoint)
+    placed = orders_stream.select(
+        "order_id", F.struct("user_id", "order_date", "order_status").alias("placed"), F.lit(None).cast("timestamp_ntz").alias("paid_at")
+    )
+    paid = payments.filter((F.col("payment_status") == "Completed") & F.col("paid_at").isNotNull())
+    events = placed.unionByName(paid.select("order_id", F.lit(None).cast(placed.schema["placed"].dataType).alias("placed"), "paid_at"))
+    states = events.groupBy("order_id").agg(F.max("placed").alias("placed"), F.min("paid_at").alias("paid_at"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if log.is_committed(batch_id):
+            return
+        write_batch_part(batch, out_root, "orders", batch_id)
+        log.commit(batch_id, spark.createDataFrame([(True,)], "written boolean"))
+
+    return _start(states.writeStream.outputMode("update").foreachBatch(apply), checkpoint, once=once)
+
+
+def unpaid_orders(spark, out_root: str, as_of: str, grace_hours: int = 24) -> DataFrame:
+    """Orders that were not paid within ``grace_hours``, of those due by ``as_of``.
+
+    Cancelled orders are left out.  One paid after its deadline stays listed."""
+    last = BatchLog(spark, out_root).last()
+    if last is None:
+        return spark.createDataFrame([], "order_id long, user_id long, deadline timestamp_ntz")
+    written = spark.read.parquet(f"{out_root}/orders").filter(F.col("batch") <= last)
+    newest = written.groupBy("order_id").agg(F.max_by(F.struct("placed", "paid_at"), "batch").alias("o")).select("order_id", "o.placed.*", "o.paid_at")
+    deadline = F.col("order_date") + F.make_dt_interval(hours=F.lit(grace_hours))
+    return (
+        newest.withColumn("deadline", deadline)
+        .filter(F.col("deadline") <= F.lit(as_of).cast("timestamp_ntz"))
+        .filter(~F.col("order_status").eqNullSafe("Cancelled"))
+        .filter(F.col("paid_at").isNull() | (F.col("paid_at") > F.col("deadline")))
+        .select("order_id", "user_id", "deadline")
+    )
+
+
 # Once a stream has consumed a whole table, its sink equals a batch statement
 # over that table; these are those statements, used to cross-check the sinks.
 
@@ -332,3 +379,10 @@ FROM products p
 LEFT JOIN (SELECT product_id, SUM(rating) AS s, COUNT(*) AS n FROM reviews GROUP BY product_id) r
   ON p.product_id = r.product_id
 """
+
+STREAM_UNPAID_ORDERS_SQL = """
+SELECT order_id, user_id, order_date + INTERVAL 24 HOUR AS deadline FROM shop_orders o
+WHERE order_date + INTERVAL 24 HOUR <= TIMESTAMP '2026-01-01 00:00:00' AND order_status IS DISTINCT FROM 'Cancelled'
+  AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.order_id = o.order_id AND p.payment_status = 'Completed'
+                  AND p.paid_at <= o.order_date + INTERVAL 24 HOUR)
+"""
