@@ -19,10 +19,21 @@ _CHUNK = "_chunk"
 _POS = "_pos"
 
 
+#: Bytes of stored input for each chunk, where that gives more chunks than the session's shuffle partitions.
+CHUNK_BYTES = 256 << 20
+#: Sizes from here on stand for "unknown", as for rows made in memory.
+_UNKNOWN_SIZE = 1 << 60
+
+
 def _num_chunks(df: DataFrame, num_chunks: int | None) -> int:
+    """How many chunks to cut ``df`` into: as many as its input's size asks for,
+    and at least the session's number of shuffle partitions."""
     if num_chunks:
         return num_chunks
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    needed = sum(size for size in sizes if size < _UNKNOWN_SIZE) // CHUNK_BYTES
+    return max(needed, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def assign_dense_ids(

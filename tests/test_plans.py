@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from bazaarflow.plans import identity
 from bazaarflow.plans.identity import assign_dense_ids, previous_in_group, running_sum_by_group
 from bazaarflow.plans.ranking import rank_within_all
+from bazaarflow.sources.reader import Tables
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +66,15 @@ def test_ranks_over_whole_table_share_ties(frame, rows):
         up = 1 + sum(1 for x in values if x < v)
         down = 1 + sum(1 for x in values if x > v)
         assert got[pos] == (up, down, len(rows))
+
+
+def test_chunks_grow_with_the_input(spark, sf_dir, monkeypatch):
+    lines = Tables(spark, sf_dir).order_lines
+    setting = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert identity._num_chunks(lines, None) == setting
+    assert identity._num_chunks(spark.createDataFrame([(1,)], "a int"), None) == setting
+    monkeypatch.setattr(identity, "CHUNK_BYTES", 1_000)
+    few = identity._num_chunks(lines, None)
+    assert few > 2 * setting
+    # A join reads both inputs; its own estimated size is not what counts.
+    assert identity._num_chunks(lines.join(lines.withColumnRenamed("quantity", "q"), "order_id"), None) == pytest.approx(2 * few, abs=1)
