@@ -20,6 +20,8 @@ that can have a partner are sorted:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 
 from bazaarflow.llm import tallies
 
+#: UTF-8 bytes of text in a block, about; a task needs many times as much while it hashes them.
+BLOCK_BYTES = 8 << 20
 #: Bytes hashed at once; a longer document is hashed alone.
 SLICE_BYTES = 1 << 20
 _BASE = 0xD6E8FEB86659FD93
@@ -140,6 +144,15 @@ class Block:
         speaks[np.unique(at, return_index=True)[1]] = True
         return repeated, differ & (~repeated | (first[at] & speaks)), differ & ~repeated
 
+    def removed_runs(self, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Strings that overlap or touch within a text, joined: each run's text, begin and end."""
+        order = np.argsort(begins, kind="stable")
+        begins, reach = begins[order], np.maximum.accumulate(ends[order])
+        of = np.searchsorted(self.ends, begins, "right")
+        new = np.ones(len(begins), bool)
+        new[1:] = (begins[1:] > reach[:-1]) | (of[1:] != of[:-1])
+        return of[new], begins[new], reach[np.append(new[1:], True)[: len(new)]]
+
     def suffixes(self, chosen: np.ndarray) -> np.ndarray:
         """The starts of all suffixes of the chosen stretches."""
         count = self.count[chosen]
@@ -199,7 +212,7 @@ def remove_repeated_text(documents: DataFrame, length: int = 200) -> DataFrame:
     A null text counts as empty, and texts shorter than ``length`` stay whole.
     Rows that repeat are copies of each other.  Other columns are ignored.
     """
-    texts, ranges = tallies.in_blocks(documents.select("doc_id", "text"))
+    texts, ranges = tallies.in_blocks(documents.select("doc_id", "text"), BLOCK_BYTES)
 
     def ask(rows: pa.Table) -> pa.Table:
         block = Block(rows, length)
@@ -217,22 +230,22 @@ def remove_repeated_text(documents: DataFrame, length: int = 200) -> DataFrame:
         block = Block(rows, length)
         repeated, _, _ = block.told(found.filter(pa.compute.is_valid(found["totals"])), ranges)
         single = np.concatenate([np.frombuffer(x, np.int32) for x in found["starts"].drop_null().to_pylist()] or [np.empty(0, np.int32)])
-        edges = np.bincount(np.concatenate((block.first[repeated], single)), minlength=len(block.data) + 1).astype(np.int32)
-        ends = np.concatenate(((block.first + block.count - 1)[repeated], single)) + length
-        edges -= np.bincount(ends, minlength=len(edges)).astype(np.int32)
-        gone = np.cumsum(edges[:-1]) > 0
-        removed, spans, kept = [], [], []
-        for a, b in zip(block.begins.tolist(), block.ends.tolist()):
-            own = gone[a:b]
-            removed.append(int(np.count_nonzero(own)))
-            spans.append(int(np.count_nonzero(own[1:] > own[:-1])) + int(b > a and own[0]) if removed[-1] else 0)
-            kept.append(block.data[a:b][~own].tobytes() if removed[-1] else block.data[a:b].tobytes())
+        of, begins, ends = block.removed_runs(
+            np.concatenate((block.first[repeated], single)), np.concatenate(((block.first + block.count - 1)[repeated], single)) + length
+        )
+        n, kept = len(block.ends), rows["text"].cast(pa.binary()).fill_null(b"").to_pylist()
+        for text, runs in groupby(zip(of.tolist(), begins.tolist(), ends.tolist()), itemgetter(0)):
+            at, parts = int(block.begins[text]), []
+            for _, begin, end in runs:
+                parts.append(block.data[at:begin].tobytes())
+                at = end
+            kept[text] = b"".join([*parts, block.data[at : block.ends[text]].tobytes()])
         return pa.table(
             {
                 "doc_id": rows["doc_id"],
                 "n_bytes": (block.ends - block.begins).astype(np.int64),
-                "n_removed": pa.array(removed, pa.int64()),
-                "n_spans": pa.array(spans, pa.int64()),
+                "n_removed": np.bincount(of, ends - begins, n).astype(np.int64),
+                "n_spans": np.bincount(of, minlength=n),
                 "kept": pa.array(kept, pa.binary()),
             }
         )

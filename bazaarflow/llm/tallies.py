@@ -22,14 +22,14 @@ ASKED = "range int, block int, keys binary, counts binary"
 ANSWERED = "range int, block int, totals binary, distinct long, total long"
 
 
-def in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+def in_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """``texts`` with a column ``block``, dealt out by it, and the number of blocks.
 
     Blocks go by a hash of the whole row, so neither copies nor rows without
     an id pile up in one, but for rows that repeat in all columns.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(size // BLOCK_BYTES) + 1
+    blocks = int(size // block_bytes) + 1
     block = F.pmod(F.xxhash64(*texts.columns), F.lit(blocks)).cast("int")
     return texts.withColumn("block", block).repartition("block"), blocks
 
