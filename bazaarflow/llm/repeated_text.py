@@ -25,9 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bazaarflow.llm import tallies
 
@@ -228,7 +226,7 @@ def remove_repeated_text(documents: DataFrame, length: int = 200) -> DataFrame:
 
     def cut(rows: pa.Table, found: pa.Table) -> pa.Table:
         block = Block(rows, length)
-        repeated, _, _ = block.told(found.filter(pa.compute.is_valid(found["totals"])), ranges)
+        repeated, _, _ = block.told(found.filter(found["totals"].is_valid()), ranges)
         single = np.concatenate([np.frombuffer(x, np.int32) for x in found["starts"].drop_null().to_pylist()] or [np.empty(0, np.int32)])
         of, begins, ends = block.removed_runs(
             np.concatenate((block.first[repeated], single)), np.concatenate(((block.first + block.count - 1)[repeated], single)) + length
