@@ -10,7 +10,6 @@ Run one from the command line with ``python -m bazaarflow JOB DATA_DIR``.
 
 from __future__ import annotations
 
-import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession

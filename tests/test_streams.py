@@ -1,7 +1,6 @@
 """Streams end with the same result as the batch jobs, and replays change nothing."""
 
 import datetime
-import os
 import tempfile
 from decimal import Decimal
 
