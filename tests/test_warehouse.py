@@ -11,6 +11,7 @@ from bazaarflow import jobs
 from bazaarflow.operators import warehouse
 from bazaarflow.plans.storage import fresh_folder, read_published
 from bazaarflow.sources.reader import read_tables
+from bazaarflow.sources.warehouse_schemas import WAREHOUSE_SPECS
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 ROWS_COLUMNS = warehouse.FACT_SALES_COLUMNS[1:]
@@ -154,3 +155,18 @@ def test_fact_job_audits_its_references(spark, sf_dir, duck, fact):
 
 def test_load_counts_match_sql(spark, sf_dir, duck):
     assert_same_rows(rows_of_spark(jobs.load_warehouse(spark, sf_dir)), rows_of_duck(duck, warehouse.LOAD_WAREHOUSE_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_schema_check_matches_sql(spark, request, folder):
+    con = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
+    got = jobs.warehouse_schema_check(spark, request.getfixturevalue(folder))
+    assert_same_rows(rows_of_spark(got), rows_of_duck(con, warehouse.WAREHOUSE_SCHEMA_CHECK_SQL))
+
+
+def test_schema_check_counts_long_text_and_missing_keys(spark):
+    # Made-up sellers: an emoji counts twice, so the second name is one unit too long.
+    rows = [(1, "x" * 150, None, None), (2, "x" * 149 + "😀", "BG", None), (None, "y", "BG", None)]
+    sellers = spark.createDataFrame(rows, WAREHOUSE_SPECS["dim_seller"].schema)
+    got = {r.column_name: (r.max_length, r.null_rows, r.violations) for r in warehouse.schema_check({"dim_seller": sellers}).collect()}
+    assert got == {"seller_id": (None, 1, 1), "name": (150, 0, 1), "country": (100, 1, 0), "rating_avg": (None, 3, 0)}
