@@ -28,15 +28,44 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_query(url: Column) -> Column:
+    """The query with its question mark, up to the fragment; else empty."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1), F.lit(""))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path without ``.`` and ``..``, which stand for its own and the upper folder."""
+    parts = F.split(F.regexp_replace(path, r"/\.{1,2}$", "$0/"), "/")
+    upper = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+    step = lambda kept, part: F.when(part == "..", upper(kept)).when(part == ".", kept).otherwise(F.array_append(kept, part))
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+
+
+def resolve(target: Column, base: Column) -> Column:
+    """The whole URL that a link means on the page at ``base``; null if it leads to no page."""
+    site = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.regexp_extract(url_path(base), r"(?s)^(.*/)", 1)
+    folder = F.when(folder == "", "/").otherwise(folder)
+    return (
+        F.when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), target)
+        .when((target == "") | (site == "") | target.rlike(r"(?i)^(#|[a-z][a-z0-9+.-]*:)"), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("?"), F.concat(site, url_path(base), target))
+        .otherwise(F.concat(site, _without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) URLs of canonical links and immediate redirects in ``html``.
-    Only whole URLs count as targets."""
+    Targets that are relative are resolved against the page's own URL."""
     tags = {
         r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>": r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)",
         r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>": r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)",
     }
     found = F.array(*[F.regexp_extract(F.regexp_substr("html", F.lit(tag)), url, 1) for tag, url in tags.items()])
-    return pages.select(F.col("url").alias("source"), F.explode_outer(found).alias("target")).filter(F.col("target").contains("://"))
+    links = pages.select(F.col("url").alias("source"), F.explode(found).alias("target")).filter("target != ''")
+    return links.withColumn("target", resolve(F.col("target"), F.col("source"))).filter("target IS NOT NULL")
 
 
 def _usual_form(host: Column, path: Column) -> Column:
@@ -59,6 +88,14 @@ def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("host", "path").agg(F.max(strength).alias("best")).select("host", "path", "best.rule", "best.verdict")
 
 
+#: What tells pages apart: rules fit the host and path, but the query may name another page.
+ADDRESS = ["host", "path", "query"]
+
+
+def _address(url: str) -> list[Column]:
+    return [part(F.col(url)).alias(name) for name, part in zip(ADDRESS, (url_host, url_path, url_query))]
+
+
 def judge_urls(pages: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages``.
 
@@ -74,29 +111,24 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: DataFrame) -> DataFram
     rule, has no aliases and is allowed.  Rules and links with nulls are
     ignored.  Repeated rows each get a row.
     """
-    parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    ends = cut_lineage(
-        links.dropna(subset=["source", "target"]).select(
-            *[f(F.col(c)).alias(f"{c}_{n}") for c in ("source", "target") for n, f in (("host", url_host), ("path", url_path))]
-        )
-    )
-    linked = [ends.select(F.col(f"{c}_host").alias("host"), F.col(f"{c}_path").alias("path")) for c in ("source", "target")]
-    places = cut_lineage(parsed.select("host", "path").unionByName(linked[0]).unionByName(linked[1]).distinct())
-    ruled = _best_rules(places, rules.dropna())
-
-    place = F.concat("host", "path")
-    usual = places.filter(F.col("host") != "").select(place.alias("a"), _usual_form(F.col("host"), F.col("path")).alias("b"))
-    named = ends.filter("source_host != '' AND target_host != ''")
-    edges = usual.unionByName(named.select(F.concat("source_host", "source_path").alias("a"), F.concat("target_host", "target_path").alias("b")))
+    own = pages.select("page_id", *_address("url"))
+    ends = cut_lineage(links.dropna(subset=["source", "target"]).select(*[F.struct(*_address(c)).alias(c) for c in ("source", "target")]))
+    places = cut_lineage(own.select(*ADDRESS).unionByName(ends.select("source.*")).unionByName(ends.select("target.*")).distinct())
+    ruled = _best_rules(places.select("host", "path").distinct(), rules.dropna())
+
+    node = lambda end="": F.concat(*[end + part for part in ADDRESS])
+    usual = places.filter("host != ''").select(node().alias("a"), F.concat(_usual_form(F.col("host"), F.col("path")), "query").alias("b"))
+    named = ends.filter("source.host != '' AND target.host != ''")
+    edges = usual.unionByName(named.select(node("source.").alias("a"), node("target.").alias("b")))
     aliases = connected_components(edges, "a", "b")
 
     known = cut_lineage(
         places.join(ruled, ["host", "path"], "left")
-        .withColumn("node", place)
+        .withColumn("node", node())
         .join(aliases, "node", "left")
-        .select("host", "path", "rule", "verdict", F.coalesce("component", "node").alias("component"))
+        .select(*ADDRESS, "rule", "verdict", F.coalesce("component", "node").alias("component"))
     )
     allowed, blocked = F.max(F.col("verdict") == "allow"), F.max(F.col("verdict") == "block")
     inherited = known.groupBy("component").agg(F.when(blocked & ~F.coalesce(allowed, F.lit(False)), "block").otherwise("allow").alias("shared"))
-    decided = known.join(inherited, "component").select("host", "path", "rule", F.coalesce("verdict", "shared").alias("verdict"))
-    return parsed.join(decided, ["host", "path"]).select("page_id", "host", "path", "rule", "verdict")
+    decided = known.join(inherited, "component").select(*ADDRESS, "rule", F.coalesce("verdict", "shared").alias("verdict"))
+    return own.join(decided, ADDRESS).select("page_id", "host", "path", "rule", "verdict")
