@@ -396,16 +396,17 @@ def split_lines_at(t, cutoff: str = INTAKE_CUTOFF):
 def ingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take the lines of orders from December 2025 on as one arriving batch.
 
-    The earlier lines are published first; accepted ones are added to them
-    without writing them again."""
+    If it is accepted, the earlier lines are published first, and the batch is
+    added to them without writing them again.  If not, only the report is written."""
     t = _t(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "ingest_order_lines")
     earlier, batch = split_lines_at(t)
+    result = orders.ingest_order_lines(t.replace(order_lines=earlier), batch)
+    if not result.accepted:
+        return spark.read.parquet(publish(spark, out_dir, {"report": result.report})["report"])
     stored = publish(spark, out_dir, {"order_lines": earlier})["order_lines"]
-    result = orders.ingest_order_lines(t.replace(order_lines=spark.read.parquet(stored)), batch)
-    tables = {"report": result.report}
-    if result.accepted:
-        tables.update(order_lines=batch.select(*earlier.columns), products=result.products, shop_orders=result.shop_orders)
+    tables = {"report": result.report, "order_lines": batch.select(*earlier.columns)}
+    tables |= {"products": result.products, "shop_orders": result.shop_orders}
     return spark.read.parquet(publish(spark, out_dir, tables, stored={"order_lines": stored})["report"])
 
 

@@ -25,7 +25,7 @@ from bazaarflow.operators.sales import (
     purchases,
     sales_rows,
 )
-from bazaarflow.plans.identity import previous_in_group, running_sum_by_group
+from bazaarflow.plans.identity import previous_in_group
 from bazaarflow.plans.ranking import rank_within_all
 from bazaarflow.plans.storage import cut_lineage
 from bazaarflow.sources.reader import Tables
@@ -387,19 +387,15 @@ GROUP BY ROLLUP (year(order_date), quarter(order_date), category_id)
 def seller_revenue_ranking(t: Tables) -> DataFrame:
     """Each seller's revenue and its rank within its country (ties share).
 
-    Sellers are counted per country and revenue first, and the counts are summed
-    up in chunks, so a country with very many sellers is never sorted in one task.
+    The window sorts one short row for each seller, never their sales.
     """
-    revenue = sales_rows(t).groupBy("seller_id").agg(F.sum("amount").cast("decimal(38,2)").alias("revenue"))
-    # Sellers without a country are a group too, which joins find by the flag.
-    group = [F.col("country").isNull().alias("_none"), F.coalesce("country", F.lit("")).alias("_country")]
-    sellers = t.sellers.select("seller_id", "country", *group)
-    ranked = cut_lineage(revenue.join(sellers, "seller_id").withColumn("_less", -F.col("revenue")))
-    place = ["_none", "_country", "_less"]
-    counts = ranked.groupBy(*place).agg(F.count(F.lit(1)).alias("_n"))
-    ranks = running_sum_by_group(counts, place[:2], place[2:], "_n", "_up_to")
-    return ranked.join(ranks, place).select(
-        "seller_id", "country", "revenue", (F.col("_up_to") - F.col("_n") + 1).cast("int").alias("country_rank")
+    revenue = sales_rows(t).groupBy("seller_id").agg(
+        F.sum("amount").cast("decimal(38,2)").alias("revenue")
+    )
+    ranked = revenue.join(t.sellers.select("seller_id", "country"), "seller_id")
+    w = Window.partitionBy("country").orderBy(F.col("revenue").desc())
+    return ranked.select(
+        "seller_id", "country", "revenue", F.rank().over(w).cast("int").alias("country_rank")
     )
 
 
