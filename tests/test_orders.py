@@ -2,9 +2,11 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarflow import jobs
 from bazaarflow.operators import orders
+from bazaarflow.plans.storage import read_published
 from bazaarflow.sources.reader import Tables
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -177,3 +179,19 @@ def test_admission_with_one_hot_product_matches_a_fold(spark):
     got = {r.request_id for r in acc.collect()}
     assert got == want
     assert {r.request_id for r in rej.collect()} == {r[0] for r in rows} - want
+
+
+def test_accepted_lines_are_added_to_the_stored_ones(spark, small_dir, tmp_path):
+    # The given tables with ample stock, so that the batch is accepted.
+    raw, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    t = Tables(spark, small_dir)
+    for name in ("products", "order_lines", "shop_orders"):
+        table = t[name].withColumn("stock_qty", F.lit(1_000_000)) if name == "products" else t[name]
+        table.write.parquet(f"{raw}/{name}.parquet")
+    report = jobs.ingest_order_lines(spark, raw, out_dir=out).collect()
+    assert report and all(r.batch_accepted and r.stock_after == 1_000_000 - r.demanded for r in report)
+    written = read_published(spark, out)
+    assert_same_rows(rows_of_spark(written["order_lines"]), rows_of_spark(t.order_lines))
+    stock = {r.product_id: r.stock_qty for r in written["products"].collect()}
+    assert all(stock[r.product_id] == r.stock_after for r in report)
+    assert written["shop_orders"].count() == t.shop_orders.count()
