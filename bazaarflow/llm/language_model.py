@@ -85,7 +85,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
         counts = np.bincount(at[:, seen].ravel(), minlength=len(keys))
         return tallies.ask(rows["block"][0].as_py(), keys, counts, ranges)
 
-    counted = tallies.add_up(texts.groupBy("block").applyInArrow(count, tallies.ASKED), counted=0).repartition("block")
+    counted = tallies.add_up(texts.groupBy("block").applyInArrow(count, tallies.ASKED), ranges, counted=0).repartition("block")
     whole = counted.agg(F.struct(F.sum("distinct").alias("v"), F.sum("total").alias("n")).alias("whole")).scalar()
 
     def score(rows: pa.Table, answered: pa.Table) -> pa.Table:

@@ -249,7 +249,7 @@ def remove_repeated_text(documents: DataFrame, length: int = 200) -> DataFrame:
         )
 
     by_block = texts.groupBy("block")
-    answered = tallies.add_up(by_block.applyInArrow(ask, tallies.ASKED)).select("range", "block", "totals").repartition("block")
+    answered = tallies.add_up(by_block.applyInArrow(ask, tallies.ASKED), ranges).select("range", "block", "totals").repartition("block")
     suffixes = by_block.cogroup(answered.groupBy("block")).applyInArrow(send, "lead long, digest long, block int, start int, asks boolean")
     ordered = suffixes.repartitionByRange("lead", "digest").sortWithinPartitions("lead", "digest")
     found = answered.unionByName(_repeated_suffixes(ordered), allowMissingColumns=True)

@@ -6,24 +6,36 @@ distinct 64-bit keys, sorted and cut into ranges; each range adds up what all
 blocks sent and answers in the order asked; and each block, which can work out
 its keys again, reads the answers against them.  A key costs a few bytes each
 way, once for each block that has it, however frequent it is.
+
+Each block sends a message to each range, and both grow with the corpus.  From
+``MOST_RANGES`` blocks on, messages would get short and too many.  Keys then
+travel as rows of their own, whose number grows in proportion to the corpus,
+and Spark adds them up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaarflow.plans.storage import cut_lineage
+
 #: UTF-8 bytes of text in a block, about.
 BLOCK_BYTES = 12 << 20
+#: Blocks up to which each has a range of keys, so that a message has some hundred keys at least.
+MOST_RANGES = 4_096
 
 ASKED = "range int, block int, keys binary, counts binary"
 ANSWERED = "range int, block int, totals binary, distinct long, total long"
 
 
-def in_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """``texts`` with a column ``block``, dealt out by it, and the number of blocks.
+def in_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES, most_ranges: int = MOST_RANGES) -> tuple[DataFrame, int]:
+    """``texts`` with a column ``block``, dealt out by it, and the number of
+    ranges of keys: one for each block, or a single one where keys travel as rows.
 
     Blocks go by a hash of the whole row, so neither copies nor rows without
     an id pile up in one, but for rows that repeat in all columns.
@@ -31,7 +43,7 @@ def in_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFra
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
     block = F.pmod(F.xxhash64(*texts.columns), F.lit(blocks)).cast("int")
-    return texts.withColumn("block", block).repartition("block"), blocks
+    return texts.withColumn("block", block).repartition("block"), blocks if blocks <= most_ranges else 1
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -63,14 +75,52 @@ def ask(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Tab
     )
 
 
-def add_up(asked: DataFrame, counted: int | None = None) -> DataFrame:
+def add_up(asked: DataFrame, ranges: int, counted: int | None = None) -> DataFrame:
     """Rows of ``ANSWERED`` for rows of ``ASKED``.
 
-    Each range's first row also holds how many distinct keys have a total
-    above 0, and the sum of their totals.  With ``counted``, only keys whose
-    lowest bit has that value take part in these two.  An answer is twice the
-    total, plus 1 for the one block that is told first of a key.
+    Over all rows, ``distinct`` adds up to the number of distinct keys with a
+    total above 0, and ``total`` to the sum of their totals.  With ``counted``,
+    only keys whose lowest bit has that value take part in these two.  An answer
+    is twice the total, plus 1 for the one block that is told first of a key.
     """
+    return _add_up_rows(asked, counted) if ranges == 1 else _add_up_ranges(asked, counted)
+
+
+def _add_up_rows(asked: DataFrame, counted: int | None) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, keys, counts in zip(*(batch[c].to_pylist() for c in ("block", "keys", "counts"))):
+                key = np.frombuffer(keys, np.int64)
+                count = _unpacked(counts, len(key)).astype(np.int64)
+                yield pa.record_batch({"block": np.full(len(key), block, np.int32), "key": key, "count": count})
+
+    def pack(rows: pa.Table) -> pa.Table:
+        order = np.argsort(rows["key"].to_numpy().view(np.uint64))
+        return pa.table(
+            {
+                "range": pa.array([0], pa.int32()),
+                "block": rows["block"][:1],
+                "totals": pa.array([_packed(rows["told"].to_numpy()[order])], pa.binary()),
+                "distinct": [int(rows["distinct"].to_numpy().sum())],
+                "total": [int(rows["told_total"].to_numpy().sum())],
+            }
+        )
+
+    rows = cut_lineage(asked).mapInArrow(unpack, "block int, key long, count long")
+    totals = rows.groupBy("key").agg(F.sum("count").alias("sum"), F.min("block").alias("first"))
+    first = F.col("first") == F.col("block")
+    takes_part = first & (F.col("sum") > 0) & (F.lit(True) if counted is None else F.col("key").bitwiseAND(F.lit(1)) == counted)
+    told = rows.join(totals, "key").select(
+        "block",
+        "key",
+        (2 * F.col("sum") + first.cast("long")).alias("told"),
+        takes_part.cast("long").alias("distinct"),
+        F.when(takes_part, F.col("sum")).otherwise(0).alias("told_total"),
+    )
+    return told.groupBy("block").applyInArrow(pack, ANSWERED)
+
+
+def _add_up_ranges(asked: DataFrame, counted: int | None) -> DataFrame:
 
     def run(rows: pa.Table) -> pa.Table:
         keys = [np.frombuffer(x, np.uint64) for x in rows["keys"].to_pylist()]
