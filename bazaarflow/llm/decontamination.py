@@ -6,10 +6,16 @@ are joined by hash.  Where a window has placeholders, what fills them must
 correspond: one value of the item always stands for the same value of the
 document, and the other way round.  Windows are also joined by their plain words
 in lower case, which need nothing else.
+
+A window of placeholders alone fits any list of numbers, so it is joined only by
+what fills it.  It counts only for items that mostly consist of such windows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +29,7 @@ BROADCAST_WINDOWS = 1_000_000
 
 #: Placeholders.  Numbers in templates are all 0, and the signs count as letters.
 NAME, NUMBER, UNIT = "¤", "0", "°"
+SLOTS = (NAME, NUMBER, UNIT, NUMBER + UNIT)
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds ml l litre litres "
     "liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
@@ -56,13 +63,14 @@ def _template(text: Column) -> Column:
 
 
 def _is_slot(word: Column) -> Column:
-    return word.isin(NAME, NUMBER, UNIT, NUMBER + UNIT)
+    return word.isin(*SLOTS)
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, own, window, plain) for each window of five words, once as a
-    template and once with its plain words, if they differ; at counts from 0, and
-    own is the template's window."""
+    """(key, at, own, bare, window, plain) for each window of five words, once as
+    a template and once with its plain words, if they differ; at counts from 0, and
+    own is the template's window.  Bare ones, of placeholders alone, come with
+    their plain words only."""
     hashes = lambda words: F.transform(words, lambda w: F.xxhash64(w))
     words = texts.select(key, hashes(_template(F.col("text"))).alias("t0"), hashes(_values(F.col("text"))).alias("v0"))
     # The words beside their successors, so that each row of the zipped arrays is a window.
@@ -70,11 +78,22 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
     zipped = words.select(key, "t0", "v0", *later).select(key, F.arrays_zip(*[f"{c}{k}" for c in "tv" for k in range(WINDOW_WORDS)]).alias("z"))
     # The outer form, as the plain one adds a filter that works the template out again, once for each array.
     rows = zipped.select(key, F.posexplode_outer("z").alias("at", "w")).filter(F.col(f"w.t{WINDOW_WORDS - 1}").isNotNull())
-    own, value = [F.xxhash64(*[f"w.{c}{k}" for k in range(WINDOW_WORDS)]) for c in "tv"]
+    template, value = [F.xxhash64(*[f"w.{c}{k}" for k in range(WINDOW_WORDS)]) for c in "tv"]
+    slots = [F.xxhash64(F.lit(s)) for s in SLOTS]
+    bare = reduce(and_, [F.col(f"w.t{k}").isin(*slots) for k in range(WINDOW_WORDS)])
     form = lambda window, plain: F.struct(window.alias("window"), F.lit(plain).alias("plain"))
-    both = rows.select(key, "at", own.alias("own"), value.alias("value"))
+    both = rows.select(key, "at", F.when(bare, value).otherwise(template).alias("own"), value.alias("value"), bare.alias("bare"))
     forms = F.when(F.col("own") == F.col("value"), F.array(form(F.col("own"), True))).otherwise(F.array(form(F.col("own"), False), form(F.col("value"), True)))
-    return both.select(key, "at", "own", F.explode(forms).alias("f")).select(key, "at", "own", "f.*")
+    return both.select(key, "at", "own", "bare", F.explode(forms).alias("f")).select(key, "at", "own", "bare", "f.*")
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """The windows that count for each item."""
+    windows = cut_lineage(_windows(items, "item_id").withColumnRenamed("at", "item_at"))
+    # Each place has one plain window.
+    mostly = F.count_if(F.col("plain") & F.col("bare")) * 2 > F.count_if("plain")
+    kinds = windows.groupBy("item_id").agg(mostly.alias("mostly_bare"))
+    return cut_lineage(windows.join(kinds, "item_id").filter("mostly_bare OR NOT bare").drop("mostly_bare", "bare"))
 
 
 def _crossed_slots(matches: DataFrame, documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -107,7 +126,8 @@ def contaminated_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
     ``similarity`` is the share of the item's windows of five template words
     that the document has, 0.8 or more.  A window counts if its plain words are
     there, in any case, or if its numbers, names and units correspond to those of
-    the document.
+    the document.  Windows of numbers, names and units alone must be the same, and
+    are left out unless they are most of the item's.
 
     Items of fewer than five words, and null or empty texts on either side,
     match nothing.  Rows of ``items`` that repeat an item_id count as one
@@ -115,7 +135,7 @@ def contaminated_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
     document give one row.  Other columns are ignored.
     """
     items = items.filter("item_id IS NOT NULL AND text IS NOT NULL").groupBy("item_id").agg(F.min("text").alias("text"))
-    theirs = cut_lineage(_windows(items, "item_id").withColumnRenamed("at", "item_at"))
+    theirs = _item_windows(items)
     totals = theirs.groupBy("item_id").agg(F.count_distinct("own").alias("n"))
     known = F.broadcast(theirs) if theirs.count() <= BROADCAST_WINDOWS else theirs
     ours = _windows(documents.filter("doc_id IS NOT NULL"), "doc_id").select("doc_id", "at", "window", F.col("plain").alias("ours_plain"))
