@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from bazaarflow.plans.storage import cut_lineage
 
-#: Labelled documents to learn from at most, words to look at, and folds.
+#: Labelled documents to learn from at most, and folds.
 TRAINING_ROWS = 10_000
-TERMS = 1_000
 FOLDS = 3
+#: Steps of fitting; it ends before, once the models settle.
+MOST_STEPS = 1_000
 #: A word counts if its link to a category is stronger than chance gives once in a million words.
 LEAST_CHI_SQUARE = 24.0
 LEAST_DOCUMENTS = 5
@@ -63,13 +64,14 @@ def _predict(model: LogisticRegressionModel, rows: DataFrame, earlier: list[str]
 def _fit(rows: DataFrame, earlier: list[str], label: str) -> LogisticRegressionModel:
     learner = LogisticRegression(
         featuresCol="_chain_features", labelCol=label, rawPredictionCol="_chain_raw", probabilityCol="_chain_probability",
-        predictionCol="_chain_prediction", family="binomial", regParam=0.001, maxIter=30,
+        predictionCol="_chain_prediction", family="binomial", regParam=0.001, maxIter=MOST_STEPS,
     )
     return learner.fit(_assemble(rows, earlier))
 
 
 def _telling_terms(sample: DataFrame, labels: list[str]) -> list[str]:
-    """The words most strongly linked to a label, by chi-square; ``TERMS`` at most."""
+    """All words that are linked to a label, by chi-square, the strongest first.
+    They come from a bounded sample, so their number is bounded as well."""
     totals = sample.agg(F.count("*").alias("n"), *[F.sum(c).alias(f"n_{c}") for c in labels])
     counts = sample.select(F.explode("_chain_terms").alias("term"), *labels).groupBy("term")
     counted = counts.agg(F.count("*").alias("df"), *[F.sum(c).alias(f"df_{c}") for c in labels]).filter(F.col("df") >= LEAST_DOCUMENTS)
@@ -81,7 +83,7 @@ def _telling_terms(sample: DataFrame, labels: list[str]) -> list[str]:
         return F.when(spread > 0, n * F.pow(both * n - df * pos, 2) / spread).otherwise(0.0)
 
     strength = F.greatest(*[chi_square(c) for c in labels], F.lit(0.0))
-    best = rows.select("term", strength.alias("s")).filter(F.col("s") >= LEAST_CHI_SQUARE).orderBy(F.desc("s"), "term").limit(TERMS)
+    best = rows.select("term", strength.alias("s")).filter(F.col("s") >= LEAST_CHI_SQUARE).orderBy(F.desc("s"), "term")
     return [r.term for r in best.collect()]
 
 
