@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from bazaarflow import jobs
@@ -190,6 +191,26 @@ def test_recommendations_give_ten_known_products(spark, sf_dir, duck):
     assert {r.product_id for r in rows} <= products
 
 
+def test_best_items_match_all_scores_and_skip_short_ones(spark, monkeypatch):
+    from bazaarflow.operators import recommend
+
+    for name, value in (("PART", 60), ("LONGEST", 25), ("STEP", 16)):
+        monkeypatch.setattr(recommend, name, value)
+    rng = np.random.default_rng(5)
+    # Made-up factors.  Lengths differ much, and one user has none.
+    users = rng.normal(size=(150, 4)).astype(np.float32) * (np.arange(150) > 0)[:, None]
+    items = (rng.normal(size=(400, 4)) / np.arange(1, 401)[:, None]).astype(np.float32)
+    frames = [spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id int, features array<float>") for v in (users, items)]
+    met, meet = [], recommend._meet
+    monkeypatch.setattr(recommend, "_meet", lambda u, i, pairs, n: met.append(pairs.count()) or meet(u, i, pairs, n))
+    got = recommend.best_items(*frames, 3).orderBy("user", "rank").collect()
+    want = -np.sort(-(users @ items.T), axis=1)[:, :3]
+    assert [(r.user, r["rank"]) for r in got] == [(u, k) for u in range(150) for k in (1, 2, 3)]
+    assert np.allclose([r.score for r in got], want.ravel(), atol=1e-5)
+    assert np.allclose([r.score for r in got], [users[r.user] @ items[r.item] for r in got], atol=1e-5)
+    assert met[1] < 3 * 7
+
+
 def test_components_settle_fast_on_a_long_chain(spark):
     # Made-up baskets forming one chain of 1000 products: order i holds
     # products i and i+1.  Plain label propagation would need ~1000 rounds.
