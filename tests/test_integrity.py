@@ -4,10 +4,12 @@ import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarflow import jobs
 from bazaarflow.operators import deletes, integrity, reviews
 from bazaarflow.sources.reader import Tables
+from bazaarflow.sources.schemas import SPECS
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -103,3 +105,12 @@ def test_duplicate_emails_ignore_case_and_trailing_blanks(spark):
     t = Tables(spark, None, {"shoppers": spark.createDataFrame(rows, "user_id bigint, email string")})
     out = integrity.duplicate_emails_ignoring_case(t).collect()
     assert [(r.email_key, r.shopper_count, r.user_ids) for r in out] == [("a@x.test", 2, [1, 2])]
+
+
+def test_row_rules_are_judged_before_rows_are_joined(spark):
+    schema = SPECS["shoppers"].schema
+    shoppers = spark.createDataFrame([(None,) * len(schema)], schema)
+    flags = integrity.row_violation_flags(Tables(spark, None, {"shoppers": shoppers}), "shoppers")
+    counted = flags.agg(F.count(F.when(F.size("_rules") > 0, 1)))
+    after_joins, join, _ = counted._jdf.queryExecution().optimizedPlan().toString().partition("Join")
+    assert join and "first_name" not in after_joins and "_row_rules" in after_joins
