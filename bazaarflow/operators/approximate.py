@@ -1,7 +1,7 @@
 """Approximate aggregates and sampling.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles) merge map-side, so each task ships a fixed-size summary per group
+Sketches (HyperLogLog for distinct counts, Greenwald-Khanna summaries for
+quantiles) merge map-side, so each task ships a summary of bounded size per group
 instead of its rows; a best-selling product costs no more than any other.
 """
 
@@ -14,20 +14,24 @@ from bazaarflow.functions.columns import month_start
 from bazaarflow.operators.sales import order_line_totals
 from bazaarflow.sources.reader import Tables
 
-# Relative standard deviation of the distinct-buyer sketch: 1%, so a 5%
-# error is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the registers in a distinct-buyer sketch: a relative
+# standard deviation below 1%, so a 5% error is five of them away.
+DISTINCT_LG_K = 14
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_buyers_by_product(t: Tables) -> DataFrame:
-    """Approximate number of distinct shoppers who ordered each product."""
+    """Approximate number of distinct shoppers who ordered each product.
+
+    A sketch starts as a short list and only grows with its product's buyers,
+    so millions of products with few buyers each take little memory.
+    """
     return (
         t.order_lines.select("order_id", "product_id")
         .join(t.shop_orders.select("order_id", "user_id"), "order_id")
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", DISTINCT_LG_K)).alias("buyers_estimate"))
     )
 
 

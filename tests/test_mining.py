@@ -243,3 +243,10 @@ def test_components_match_sql(spark, request, folder):
     con = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
     got = jobs.product_copurchase_components(spark, data_dir)
     assert_same_rows(rows_of_spark(got), rows_of_duck(con, baskets.PRODUCT_COPURCHASE_COMPONENTS_SQL))
+
+
+def test_distinct_buyer_sketches_start_small(spark, sf_dir, capsys):
+    """A sketch of fixed size for each product would fill a task's memory."""
+    jobs.approx_distinct_buyers_by_product(spark, sf_dir).explain()
+    plan = capsys.readouterr().out
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
