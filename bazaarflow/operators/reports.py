@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions.columns import truncated_mean
+from bazaarflow.plans.parts import num_parts
 from bazaarflow.sources.reader import Tables
 
 
@@ -54,8 +55,11 @@ def orders_by_seller_country(t: Tables) -> DataFrame:
         t.order_lines.select("order_id", "product_id")
         .join(products, "product_id")
         .join(sellers, "seller_id")
+        .select("country", "order_id")
+        .repartition(num_parts(t.order_lines), "order_id")
+        .distinct()
         .groupBy("country")
-        .agg(F.count_distinct("order_id").alias("orders_count"))
+        .agg(F.count("order_id").alias("orders_count"))
     )
 
 
