@@ -26,6 +26,7 @@ from bazaarflow.operators.sales import (
     sales_rows,
 )
 from bazaarflow.plans.identity import previous_in_group
+from bazaarflow.plans.parts import num_parts
 from bazaarflow.plans.ranking import rank_within_all
 from bazaarflow.plans.storage import cut_lineage
 from bazaarflow.sources.reader import Tables
@@ -314,7 +315,8 @@ def monthly_sales_by_category(t: Tables) -> DataFrame:
     order count is a plain count of those rows and no row is expanded for a
     distinct aggregate.
     """
-    per_order = sales_rows(t).groupBy(
+    sales = sales_rows(t).select("order_id", "order_date", "category_id", "amount", "quantity")
+    per_order = sales.repartition(num_parts(t.order_lines), "order_id").groupBy(
         F.year("order_date").alias("year"),
         F.month("order_date").alias("month"),
         "category_id",
