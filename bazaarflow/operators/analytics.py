@@ -645,17 +645,20 @@ def seller_dispatch_sla(t: Tables, prompt_days: int = PROMPT_DISPATCH_DAYS) -> D
     not prompt.  Distinct (order, seller) pairs are formed first, so a
     seller's share of lines never reaches one task whole.
     """
+    parts = num_parts(t.order_lines, t.shipments, t.shop_orders)
     order_sellers = (
         t.order_lines.select("order_id", "product_id")
         .join(t.products.select("product_id", "seller_id"), "product_id")
         .filter(F.col("seller_id").isNotNull())
         .select("order_id", "seller_id")
+        .repartition(parts, "order_id")
         .distinct()
     )
     dispatched = (
         t.shipments.filter(F.col("shipped_at").isNotNull())
         .select("order_id", "shipped_at")
-        .join(t.shop_orders.select("order_id", "order_date"), "order_id")
+        .repartition(parts, "order_id")
+        .join(t.shop_orders.select("order_id", "order_date").repartition(parts, "order_id"), "order_id")
         .withColumn("_days", days_between_dates(F.col("order_date"), F.col("shipped_at")))
     )
     prompt = F.col("_days").between(0, prompt_days)
