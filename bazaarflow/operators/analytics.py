@@ -249,11 +249,13 @@ GROUP BY p.category_id
 
 def timeline_anomalies(t: Tables) -> DataFrame:
     """Payments and shipments dated before their order."""
-    orders = t.shop_orders.select("order_id", "order_date")
+    parts = num_parts(t.shop_orders, t.payments, t.shipments)
+    orders = t.shop_orders.select("order_id", "order_date").repartition(parts, "order_id")
 
     def early(df: DataFrame, kind: str, id_col: str, time_col: str) -> DataFrame:
         return (
             df.select(id_col, "order_id", time_col)
+            .repartition(parts, "order_id")
             .join(orders, "order_id")
             .filter(F.col(time_col) < F.col("order_date"))
             .select(
