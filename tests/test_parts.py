@@ -19,6 +19,7 @@ from bazaarflow.plans import parts
         "primary_key_violations",
         "timeline_anomalies",
         "foreign_key_violations",
+        "audit_integrity",
     ],
 )
 def test_tables_are_dealt_into_more_parts_as_they_grow(spark, sf_dir, monkeypatch, capsys, name):
