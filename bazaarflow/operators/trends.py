@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bazaarflow.functions.columns import line_amount, month_start
 from bazaarflow.operators import warehouse
 from bazaarflow.operators.sales import sales_rows
+from bazaarflow.plans.parts import num_parts
 from bazaarflow.sources.reader import Tables
 
 VALUE_BANDS = (0, 25, 50, 100, 250, 500, 1000)
@@ -22,8 +23,10 @@ def basket_size_distribution(t: Tables) -> DataFrame:
 
     A band is named by its lower bound; negative values fall in band 0.
     """
+    parts = num_parts(t.order_lines, t.shop_orders)
     baskets = (
-        t.order_lines.groupBy("order_id", "product_id")
+        t.order_lines.repartition(parts, "order_id")
+        .groupBy("order_id", "product_id")
         .agg(F.sum(line_amount(F.col("unit_price"), F.col("quantity"))).alias("amount"))
         .groupBy("order_id")
         .agg(F.count("product_id").alias("products"), F.sum("amount").alias("amount"))
@@ -31,6 +34,7 @@ def basket_size_distribution(t: Tables) -> DataFrame:
     bands = [F.when(F.col("amount") >= bound, bound).otherwise(0) for bound in VALUE_BANDS]
     return (
         t.shop_orders.select("order_id", month_start(F.col("order_date")).alias("month_start"))
+        .repartition(parts, "order_id")
         .join(baskets, "order_id")
         .groupBy("month_start", "products", F.greatest(*bands).alias("value_band"))
         .agg(F.count(F.lit(1)).alias("orders"))
