@@ -96,20 +96,28 @@ def seller_monthly_settlement(t: Tables) -> DataFrame:
     An order counts once, in the month of its first completed payment, unless
     it was cancelled.
     """
-    kept = t.shop_orders.filter(~F.col("order_status").eqNullSafe("Cancelled")).select("order_id")
+    parts = num_parts(t.order_lines, t.payments, t.shop_orders, t.shipments)
+    kept = t.shop_orders.filter(~F.col("order_status").eqNullSafe("Cancelled")).select("order_id").repartition(parts, "order_id")
     settled = (
         t.payments.filter((F.col("payment_status") == "Completed") & F.col("paid_at").isNotNull())
+        .select("order_id", "paid_at")
+        .repartition(parts, "order_id")
         .groupBy("order_id")
         .agg(month_start(F.min("paid_at")).alias("month_start"))
         .join(kept, "order_id", "left_semi")
     )
     returned = (
-        t.shipments.filter(F.col("shipment_status") == "Returned").select("order_id").distinct().withColumn("_returned", F.lit(True))
+        t.shipments.filter(F.col("shipment_status") == "Returned")
+        .select("order_id")
+        .repartition(parts, "order_id")
+        .distinct()
+        .withColumn("_returned", F.lit(True))
     )
     amount = F.col("amount")
     return (
-        t.order_lines.join(settled, "order_id")
-        .join(t.products.select("product_id", "seller_id"), "product_id")
+        t.order_lines.join(t.products.select("product_id", "seller_id"), "product_id")
+        .repartition(parts, "order_id")
+        .join(settled, "order_id")
         .groupBy("seller_id", "month_start", "order_id")
         .agg(F.sum(line_amount(F.col("unit_price"), F.col("quantity"))).alias("amount"))
         .join(returned, "order_id", "left")

@@ -21,6 +21,7 @@ from bazaarflow.plans import parts
         "foreign_key_violations",
         "audit_integrity",
         "basket_size_distribution",
+        "seller_monthly_settlement",
     ],
 )
 def test_tables_are_dealt_into_more_parts_as_they_grow(spark, sf_dir, monkeypatch, capsys, name):
