@@ -7,7 +7,14 @@ import re
 import pytest
 
 from bazaarflow import jobs
+from bazaarflow.operators import integrity
 from bazaarflow.plans import parts
+from bazaarflow.sources.reader import read_tables
+
+
+def _most_parts(plan: str) -> int:
+    dealt = re.findall(r"hashpartitioning\([^()]*, (\d+)\), REPARTITION_BY_NUM", plan)
+    return max(map(int, dealt), default=0)
 
 
 @pytest.mark.parametrize(
@@ -19,7 +26,6 @@ from bazaarflow.plans import parts
         "primary_key_violations",
         "timeline_anomalies",
         "foreign_key_violations",
-        "audit_integrity",
         "basket_size_distribution",
         "seller_monthly_settlement",
     ],
@@ -27,5 +33,10 @@ from bazaarflow.plans import parts
 def test_tables_are_dealt_into_more_parts_as_they_grow(spark, sf_dir, monkeypatch, capsys, name):
     monkeypatch.setattr(parts, "PART_BYTES", 1_000)
     getattr(jobs, name)(spark, sf_dir).explain()
-    dealt = re.findall(r"hashpartitioning\([^()]*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
-    assert max(map(int, dealt), default=0) > 100
+    assert _most_parts(capsys.readouterr().out) > 100
+
+
+def test_the_joint_audit_deals_tables_into_more_parts_as_they_grow(spark, sf_dir, monkeypatch, capsys):
+    monkeypatch.setattr(parts, "PART_BYTES", 1_000)
+    integrity.audit_integrity(read_tables(spark, sf_dir)).explain()
+    assert _most_parts(capsys.readouterr().out) > 100
