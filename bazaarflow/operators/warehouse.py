@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarflow.functions.columns import date_id, days_between_dates, longer_than
+from bazaarflow.functions.columns import date_id, days_between_dates, line_amount, longer_than
 from bazaarflow.operators.integrity import length_sql_condition
 from bazaarflow.operators.sales import order_line_totals, sales_rows
 from bazaarflow.plans.identity import assign_dense_ids
@@ -220,8 +220,10 @@ def fact_sales(t: Tables, first_id: int = 1, rows: DataFrame | None = None) -> D
     """One row per order line with a known order and product, keyed in
     (order_id, product_id) order from ``first_id``."""
     rows = fact_sales_rows(t) if rows is None else rows
-    keyed = assign_dense_ids(rows, ["order_id", "product_id"], "sales_id", start=first_id)
-    return keyed.select(*FACT_SALES_COLUMNS)
+    # The amount follows from price and quantity, so it needn't be moved and written with the keys.
+    keyed = assign_dense_ids(rows.drop("total_amount"), ["order_id", "product_id"], "sales_id", start=first_id)
+    amount = line_amount(F.col("unit_price"), F.col("quantity")).cast("decimal(21,2)")
+    return keyed.withColumn("total_amount", amount).select(*FACT_SALES_COLUMNS)
 
 
 def with_paid_amounts(t: Tables, payments: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarflow import jobs
-from bazaarflow.operators import integrity
+from bazaarflow.operators import integrity, warehouse
 from bazaarflow.plans import parts
 from bazaarflow.sources.reader import read_tables
 
@@ -40,3 +41,16 @@ def test_the_joint_audit_deals_tables_into_more_parts_as_they_grow(spark, sf_dir
     monkeypatch.setattr(parts, "PART_BYTES", 1_000)
     integrity.audit_integrity(read_tables(spark, sf_dir)).explain()
     assert _most_parts(capsys.readouterr().out) > 100
+
+
+def _columns_to_number(monkeypatch, build) -> list[str]:
+    """Columns of the rows that ``build`` has numbered."""
+    given = []
+    monkeypatch.setattr(warehouse, "assign_dense_ids", lambda df, _, id_col, **__: given.extend(df.columns) or df.withColumn(id_col, F.lit(1)))
+    build()
+    return given
+
+
+def test_sales_are_numbered_without_their_amount(spark, sf_dir, monkeypatch):
+    columns = _columns_to_number(monkeypatch, lambda: warehouse.fact_sales(read_tables(spark, sf_dir)))
+    assert "unit_price" in columns and "total_amount" not in columns
