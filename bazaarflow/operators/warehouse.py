@@ -273,7 +273,8 @@ def with_delivery_days(t: Tables, shipments: DataFrame) -> DataFrame:
 def fact_shipment(t: Tables, shipment_statuses: DataFrame | None = None) -> DataFrame:
     """Shipments with a status key, dispatch date and days from order to dispatch."""
     shipment_statuses = dim_shipment_status(t) if shipment_statuses is None else shipment_statuses
-    keyed = assign_dense_ids(t.shipments, ["shipment_id"], "shipment_fact_id")
+    shipments = t.shipments.select("shipment_id", "order_id", "shipment_status", "shipped_at")
+    keyed = assign_dense_ids(shipments, ["shipment_id"], "shipment_fact_id")
     return (
         with_delivery_days(t, keyed)
         .join(shipment_statuses, F.col("shipment_status") == F.col("shipment_status_name"), "left")

@@ -54,3 +54,8 @@ def _columns_to_number(monkeypatch, build) -> list[str]:
 def test_sales_are_numbered_without_their_amount(spark, sf_dir, monkeypatch):
     columns = _columns_to_number(monkeypatch, lambda: warehouse.fact_sales(read_tables(spark, sf_dir)))
     assert "unit_price" in columns and "total_amount" not in columns
+
+
+def test_shipments_are_numbered_without_tracking_numbers(spark, sf_dir, monkeypatch):
+    columns = _columns_to_number(monkeypatch, lambda: warehouse.fact_shipment(read_tables(spark, sf_dir)))
+    assert "shipped_at" in columns and "tracking_number" not in columns
