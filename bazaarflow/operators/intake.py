@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaarflow.operators.integrity import check_rules, length_rules, null_rules, repeated_values
+from bazaarflow.operators.integrity import check_rules, length_rules, missing_parents, null_rules, repeated_values
 from bazaarflow.plans.admission import admit_in_order
 from bazaarflow.plans.identity import assign_dense_ids
 from bazaarflow.plans.storage import cut_lineage, write_table
@@ -31,11 +31,11 @@ def _with_rules(rows: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame]
     """``rows`` with ``_rules``: the row rules that each breaks, and its references to no accepted row."""
     broken = _broken_rules(spec)
     for ref in spec.references:
-        # Accepted keys are unique, so the join adds no rows.
-        found = f"_has_{ref.column}"
-        parents = accepted[ref.parent].select(F.col(ref.parent_key).alias(ref.column), F.lit(True).alias(found))
-        rows = rows.join(parents, ref.column, "left")
-        broken.append(F.when(F.col(ref.column).isNotNull() & F.col(found).isNull(), F.lit(f"foreign_key:{ref.column}")))
+        missing = f"_no_{ref.column}"
+        # Stored first: Spark then sees how few they are, and sends them to the rows instead of moving all rows.
+        orphaned = cut_lineage(missing_parents(rows, ref, accepted[ref.parent]))
+        rows = rows.join(orphaned.withColumn(missing, F.lit(True)), ref.column, "left")
+        broken.append(F.when(F.col(missing), F.lit(f"foreign_key:{ref.column}")))
     return rows.select(*spec.column_names, F.array_compact(F.array(*broken)).alias("_rules"))
 
 
@@ -47,13 +47,13 @@ def accept_rows(rows: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame]
     equal rows it stands for.  Of several valid rows with one key, the order
     among them is that of a hash of the whole row.
     """
-    checked = cut_lineage(_with_rules(rows, spec, accepted))
+    checked = _with_rules(rows, spec, accepted)
     single = {"primary_key": list(spec.key)} | {f"unique:{c}": [c] for c in spec.unique}
     valid = checked.filter(F.size("_rules") == 0)
     shares = F.lit(False)
     for i, columns in enumerate(single.values()):
-        repeated = repeated_values(checked.filter(F.size("_rules") == 0), columns)
-        valid = valid.join(repeated.select(*columns, F.lit(True).alias(f"_shares_{i}")), columns, "left")
+        repeated = cut_lineage(repeated_values(checked.filter(F.size("_rules") == 0), columns).select(*columns))
+        valid = valid.join(repeated.withColumn(f"_shares_{i}", F.lit(True)), columns, "left")
         shares = shares | F.col(f"_shares_{i}").isNotNull()
     valid = valid.select(*spec.column_names, shares.alias("_shares"))
     # Equal rows are counted, so that one repeated very often stays one row.

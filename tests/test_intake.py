@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow import jobs
 from bazaarflow.functions.columns import lower_rtrim
-from bazaarflow.operators import harmonise, integrity
+from bazaarflow.operators import harmonise, intake, integrity
 from bazaarflow.plans.admission import admit_in_order
 from bazaarflow.plans.storage import fresh_folder, read_published
 from bazaarflow.sources.reader import Tables, read_tables
@@ -73,6 +73,17 @@ def test_valid_rows_are_those_of_a_loop_and_pass_all_audits(spark, request, fold
         assert reasons.filter(F.size("_rules") == 0).count() == 0
 
 
+def test_references_are_judged_without_moving_the_rows(spark, sf_dir, capsys):
+    t = read_tables(spark, sf_dir)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")  # less than the keys of all orders
+    try:
+        intake._with_rules(t.order_lines, SPECS["order_lines"], t).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_a_rejected_row_frees_its_values(spark):
     # Made-up claims: 2 loses to 1, so 3 gets what 2 wanted, and 4 loses to 3.
     claims = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "c"), (4, "c"), (5, "d"), (5, "d")]
