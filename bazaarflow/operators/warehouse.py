@@ -18,6 +18,7 @@ from bazaarflow.functions.columns import date_id, days_between_dates, line_amoun
 from bazaarflow.operators.integrity import length_sql_condition
 from bazaarflow.operators.sales import order_line_totals, sales_rows
 from bazaarflow.plans.identity import assign_dense_ids
+from bazaarflow.plans.storage import cut_lineage
 from bazaarflow.sources.reader import Tables
 from bazaarflow.sources.warehouse_schemas import WAREHOUSE_SPECS
 
@@ -33,6 +34,8 @@ DIMENSIONS = (
 )
 FACTS = ("fact_sales", "fact_payment", "fact_shipment")
 WAREHOUSE_TABLES = DIMENSIONS + FACTS
+#: Dimensions that can be too large to send to every task.
+GROWING = ("dim_user", "dim_product")
 
 # First column of each table is its key.
 KEYS = {
@@ -76,6 +79,10 @@ def month_of(date_id: str | Column) -> Column:
     return F.floor((F.col(date_id) if isinstance(date_id, str) else date_id) / 100).cast("int")
 
 
+def _total_amount() -> Column:
+    return line_amount(F.col("unit_price"), F.col("quantity")).cast("decimal(21,2)")
+
+
 def for_writing(fact: DataFrame) -> DataFrame:
     """A fact laid out for its date-partitioned write.
 
@@ -83,10 +90,16 @@ def for_writing(fact: DataFrame) -> DataFrame:
     date, so the rows of one very busy day, or the undated rows of unpaid
     payments, are split over several write tasks instead of landing in one.
     The sort begins with the partition column, as a partitioned write sorts
-    anew by that column otherwise.
+    anew by that column otherwise.  The month and the amount follow from other
+    columns, so they are worked out where the rows have arrived.
     """
-    order = [FACT_PARTITION, "date_id", fact.columns[0]]
-    return fact.withColumn(FACT_PARTITION, month_of("date_id")).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["date_id", fact.columns[0]]
+    given = [c for c in fact.columns if c != "total_amount"]
+    moved = fact.select(*given).repartitionByRange(*order).withColumn(FACT_PARTITION, month_of("date_id"))
+    rows = moved.sortWithinPartitions(FACT_PARTITION, *order)
+    if "total_amount" in fact.columns:
+        rows = rows.withColumn("total_amount", _total_amount())
+    return rows.select(*fact.columns, FACT_PARTITION)
 
 
 def dim_user(t: Tables) -> DataFrame:
@@ -222,8 +235,7 @@ def fact_sales(t: Tables, first_id: int = 1, rows: DataFrame | None = None) -> D
     rows = fact_sales_rows(t) if rows is None else rows
     # The amount follows from price and quantity, so it needn't be moved and written with the keys.
     keyed = assign_dense_ids(rows.drop("total_amount"), ["order_id", "product_id"], "sales_id", start=first_id)
-    amount = line_amount(F.col("unit_price"), F.col("quantity")).cast("decimal(21,2)")
-    return keyed.withColumn("total_amount", amount).select(*FACT_SALES_COLUMNS)
+    return keyed.withColumn("total_amount", _total_amount()).select(*FACT_SALES_COLUMNS)
 
 
 def with_paid_amounts(t: Tables, payments: DataFrame) -> DataFrame:
@@ -248,11 +260,15 @@ def fact_payment(t: Tables, payment_types: DataFrame | None = None, payment_stat
     """Payments with lookup keys; dated and valued (order total) once paid."""
     payment_types = dim_payment_type(t) if payment_types is None else payment_types
     payment_statuses = dim_payment_status(t) if payment_statuses is None else payment_statuses
-    keyed = assign_dense_ids(t.payments, ["payment_id"], "payment_fact_id")
+    # Lookups have a few rows, and their keys are shorter to move than names.
+    payments = (
+        t.payments.join(F.broadcast(payment_types), F.col("payment_type") == F.col("payment_type_name"), "left")
+        .join(F.broadcast(payment_statuses), F.col("payment_status") == F.col("payment_status_name"), "left")
+        .select("payment_id", "order_id", "payment_type_id", "payment_status_id", "paid_at")
+    )
+    keyed = assign_dense_ids(payments, ["payment_id"], "payment_fact_id")
     return (
         with_paid_amounts(t, keyed)
-        .join(payment_types, F.col("payment_type") == F.col("payment_type_name"), "left")
-        .join(payment_statuses, F.col("payment_status") == F.col("payment_status_name"), "left")
         .select(
             "payment_fact_id", "payment_id", "order_id", "payment_type_id", "payment_status_id", "date_id", "paid_amount"
         )
@@ -273,12 +289,12 @@ def with_delivery_days(t: Tables, shipments: DataFrame) -> DataFrame:
 def fact_shipment(t: Tables, shipment_statuses: DataFrame | None = None) -> DataFrame:
     """Shipments with a status key, dispatch date and days from order to dispatch."""
     shipment_statuses = dim_shipment_status(t) if shipment_statuses is None else shipment_statuses
-    shipments = t.shipments.select("shipment_id", "order_id", "shipment_status", "shipped_at")
+    shipments = t.shipments.join(
+        F.broadcast(shipment_statuses), F.col("shipment_status") == F.col("shipment_status_name"), "left"
+    ).select("shipment_id", "order_id", "shipment_status_id", "shipped_at")
     keyed = assign_dense_ids(shipments, ["shipment_id"], "shipment_fact_id")
-    return (
-        with_delivery_days(t, keyed)
-        .join(shipment_statuses, F.col("shipment_status") == F.col("shipment_status_name"), "left")
-        .select("shipment_fact_id", "shipment_id", "order_id", "shipment_status_id", "date_id", "delivery_days")
+    return with_delivery_days(t, keyed).select(
+        "shipment_fact_id", "shipment_id", "order_id", "shipment_status_id", "date_id", "delivery_days"
     )
 
 
@@ -342,10 +358,15 @@ def warehouse_integrity(tables: dict[str, DataFrame]) -> DataFrame:
             row_key = F.concat(F.col("order_id").cast("string"), F.lit(","), F.col("product_id").cast("string"))
         else:
             row_key = F.col(KEYS[name]).cast("string")
+        if name in FACTS and dim in GROWING:
+            # Only keys are moved.  Those missing are stored first, as Spark then sees how few they are.
+            keys = df.select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+            missing = cut_lineage(keys.join(parent, F.col("_key") == F.col("_parent"), "left_anti"))
+            dangling = df.join(missing, F.col(column) == F.col("_key"), "left_semi")
+        else:
+            dangling = df.filter(F.col(column).isNotNull()).join(parent, F.col(column) == F.col("_parent"), "left_anti")
         frames.append(
-            df.filter(F.col(column).isNotNull())
-            .join(parent, F.col(column) == F.col("_parent"), "left_anti")
-            .select(
+            dangling.select(
                 F.lit(name).alias("table_name"),
                 F.lit(f"foreign_key:{column}").alias("rule"),
                 row_key.alias("row_key"),

@@ -59,3 +59,26 @@ def test_sales_are_numbered_without_their_amount(spark, sf_dir, monkeypatch):
 def test_shipments_are_numbered_without_tracking_numbers(spark, sf_dir, monkeypatch):
     columns = _columns_to_number(monkeypatch, lambda: warehouse.fact_shipment(read_tables(spark, sf_dir)))
     assert "shipped_at" in columns and "tracking_number" not in columns
+
+
+def test_facts_are_written_without_moving_what_follows_from_other_columns(spark, sf_dir, capsys):
+    fact = warehouse.fact_sales(read_tables(spark, sf_dir))
+    warehouse.for_writing(fact).explain()
+    dealt = re.search(r"rangepartitioning\((.*?)\), REPARTITION_BY_COL", capsys.readouterr().out)
+    assert "date_id" in dealt[1] and warehouse.FACT_PARTITION not in dealt[1]
+
+
+def test_dangling_references_are_found_without_moving_the_facts(spark, capsys):
+    # Made-up facts; the last refers to no user.
+    columns = "sales_id long, order_id long, product_id long, user_id long"
+    sales = spark.createDataFrame([(i, i, 1, i % 50) for i in range(200)] + [(200, 200, 1, 7777), (201, 201, 1, None)], columns)
+    tables = {"fact_sales": sales, "dim_user": spark.range(5000).toDF("user_id")}
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        found = warehouse.warehouse_integrity(tables)
+        found.explain()
+        assert [tuple(r) for r in found.collect()] == [("fact_sales", "foreign_key:user_id", "200,1")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "SortMergeJoin" not in capsys.readouterr().out
