@@ -9,6 +9,7 @@ assigned with a chunked numbering, never a single-partition window.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -300,7 +301,8 @@ def fact_shipment(t: Tables, shipment_statuses: DataFrame | None = None) -> Data
 
 def build_warehouse(t: Tables, names: list[str] | None = None) -> dict[str, DataFrame]:
     """The named tables (default: all eleven).  Facts use the same lookup
-    frames as the dimensions built beside them, so their keys agree."""
+    frames as the dimensions built beside them, so their keys agree.
+    Facts are numbered side by side."""
     payment_types = dim_payment_type(t)
     payment_statuses = dim_payment_status(t)
     shipment_statuses = dim_shipment_status(t)
@@ -317,7 +319,9 @@ def build_warehouse(t: Tables, names: list[str] | None = None) -> dict[str, Data
         "fact_payment": lambda: fact_payment(t, payment_types, payment_statuses),
         "fact_shipment": lambda: fact_shipment(t, shipment_statuses),
     }
-    return {name: builders[name]() for name in (names or WAREHOUSE_TABLES)}
+    names = names or WAREHOUSE_TABLES
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(names, pool.map(lambda name: builders[name](), names)))
 
 
 def with_referenced(table: str) -> list[str]:

@@ -1,9 +1,12 @@
 """Publishing several tables together, and what a stopped run leaves behind."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
 from bazaarflow.operators import baskets
+from bazaarflow.plans import storage
 from bazaarflow.plans.storage import fresh_folder, publish, read_published
 
 
@@ -37,3 +40,10 @@ def test_pairs_of_wide_baskets_are_counted_directly(spark):
     lines = spark.range(5).select(F.col("id").alias("order_id"), F.explode(F.sequence(F.lit(1), F.lit(40))).alias("product_id"))
     pairs = baskets.product_co_purchase_pairs(lines)
     assert pairs.count() == 780 and pairs.filter("orders_together != 5").isEmpty()
+
+
+def test_tables_are_published_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=20)  # each write waits for the other to begin
+    monkeypatch.setattr(storage, "write_table", lambda *_: both.wait())
+    paths = storage.publish(spark, storage.fresh_folder(spark, "test-side-by-side"), {"a": spark.range(1), "b": spark.range(1)})
+    assert set(paths) == {"a", "b"}
