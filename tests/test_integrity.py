@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bazaarflow import jobs
 from bazaarflow.operators import deletes, integrity, reviews
 from bazaarflow.sources.reader import Tables
-from bazaarflow.sources.schemas import SPECS
+from bazaarflow.sources.schemas import SPECS, Reference
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -39,6 +39,26 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(rows_of_spark(job(spark, odd_dir)), rows_of_duck(duck_odd, sql))
 
 
+def test_references_to_large_tables_are_judged_without_sorting(spark, monkeypatch, capsys):
+    # Made-up rows: one shopper and one order have many, some refer to nothing, and parents repeat or lack their key.
+    monkeypatch.setattr(integrity, "LARGE_BYTES", -1)
+    rows = spark.createDataFrame([(i, 7 if i < 50 else i) for i in range(60)] + [(60, None), (61, 58)], "row_id long, key long")
+    parents = spark.createDataFrame([(7,), (7,), (None,), *[(i,) for i in range(50, 57)]], "key long")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for parent in ("shoppers", "shop_orders"):
+            found = integrity.without_parent(rows, Reference("key", parent, "key"), parents)
+            found.explain()
+            assert sorted(tuple(r) for r in found.collect()) == [(57, 57), (58, 58), (59, 59), (61, 58)]
+            missing = integrity.missing_parents(rows, Reference("key", parent, "key"), parents)
+            assert sorted(r.key for r in missing.collect()) == [57, 58, 59]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    plans = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plans and "SortMergeJoin" not in plans
+
+
 def test_audit_is_sum_of_audits(spark, sf_dir):
     t = Tables(spark, sf_dir)
     combined = sorted(rows_of_spark(jobs.audit_integrity(spark, sf_dir)))
